@@ -31,7 +31,8 @@ def source_province(geometry_ref) -> Column:
     """
     ref = _col(geometry_ref)
     code = F.substring_index(F.regexp_replace(ref, "^gadm_", ""), "_", 1)
-    return F.when(ref.isNotNull() & (F.trim(ref) != ""), code)
+    blank = F.regexp_replace(F.coalesce(ref, F.lit("")), r"^\s+|\s+$", "") == ""
+    return F.when(~blank, code)
 
 
 def district_province(code) -> Column:

@@ -140,11 +140,12 @@ def emission_type_members(fao_staging: DataFrame) -> DataFrame:
     order (exact text breaks ties).
     """
     spark = fao_staging.sparkSession
+    name = F.col("nombre_tipo_emision")
+    # A null name has no place in the order, so it is never chosen over a name.
+    name_order = F.when(name.isNotNull(), F.struct(F.lower(name), name))
     named = (fao_staging.filter(clean_key("codigo_tipo_emision") != "")
              .groupBy(F.col("codigo_tipo_emision").alias("tipo_emision_codigo"))
-             .agg(F.min_by(F.col("nombre_tipo_emision"),
-                           F.struct(F.lower("nombre_tipo_emision"), F.col("nombre_tipo_emision")))
-                  .alias("tipo_emision_nombre")))
+             .agg(F.min_by(F.col("nombre_tipo_emision"), name_order).alias("tipo_emision_nombre")))
     default = spark.createDataFrame([K.DEFAULT_EMISSION_TYPE],
                                     "tipo_emision_codigo string, tipo_emision_nombre string")
     default = default.join(named.select("tipo_emision_codigo"), "tipo_emision_codigo", "left_anti")
