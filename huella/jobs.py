@@ -19,7 +19,7 @@ from huella.plans import dimensions as D
 from huella.plans import facts as FX
 from huella.plans import reports as R
 from huella.plans.context import Build, build_from_inputs
-from huella.schemas import ACTIVITY_COLUMNS, EMISSIONS_COLUMNS, EMISSIONS_GRAIN
+from huella.schemas import EMISSIONS_COLUMNS, EMISSIONS_GRAIN
 from huella.sources import staging as S
 from huella.sources.inputs import Inputs
 
@@ -108,7 +108,7 @@ def ct_sector_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unified sector member and tier of each distinct Climate Trace sector pair."""
     b = _build(spark, input_dir)
     pairs = b.stg_ct.select("sector", "subsector").distinct()
-    out = b.sector_resolver("CT").resolve(pairs, F.col("sector"), F.col("subsector"), "_r_")
+    out = b.sectors.resolve(pairs, K.ORIGIN["CT"], F.col("sector"), F.col("subsector"), "_r_")
     return out.select("sector", "subsector", F.col("_r_tier").cast("int").alias("tier"),
                       F.col("_r_sector").alias("sector_unificado"),
                       F.col("_r_subsector").alias("subsector_unificado"))
@@ -139,7 +139,7 @@ def emissions_faostat(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def emissions_fact(build: Build) -> DataFrame:
     """The emissions fact of a build, natural keys."""
-    return FX.loaded(FX.settle(FX.observations(build)))
+    return build.emissions
 
 
 def fact_emissions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -149,11 +149,11 @@ def fact_emissions(spark: SparkSession, input_dir: str) -> DataFrame:
 def reject_account(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows of each source by outcome: filtered, rejected by reason, collided, loaded."""
     b = _build(spark, input_dir)
-    return FX.account(FX.settle(FX.observations(b))).unionByName(FX.edgar_filtered(b))
+    return FX.account(b.settled_emissions).unionByName(FX.edgar_filtered(b))
 
 
 def activity_fact(build: Build) -> DataFrame:
-    return FX.loaded(FX.settle_activity(FX.activity_observations(build)), ACTIVITY_COLUMNS)
+    return build.activity
 
 
 def fact_activity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def fact_activity(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def activity_reject_account(spark: SparkSession, input_dir: str) -> DataFrame:
     b = _build(spark, input_dir)
-    acc = FX.account(FX.settle_activity(FX.activity_observations(b)), "cantidad_actividad")
+    acc = FX.account(b.settled_activity, "cantidad_actividad")
     return acc.select("outcome", "filas")
 
 

@@ -43,88 +43,81 @@ def lookup_key(df: DataFrame, dim: DataFrame, code_col: str, dim_code: str, sk:
 
 
 class SectorResolver:
-    """Crosswalk from a source's sector names to unified sector members.
+    """Crosswalk from source sector names to unified sector members.
 
     Matching compares stripped, lower-cased names (null read as blank)
-    against crosswalk rows of one source classification, in three tiers:
+    against crosswalk rows of the row's source classification, in three
+    tiers:
 
     1. a row with the same sector and subsector (largest ``map_order``);
     2. a row with the same sector and a blank subsector (largest ``map_order``);
     3. the row of that sector with the smallest ``map_order``.
 
-    The chosen row's unified names select a member of the sector dimension
-    (stripped, case-sensitive), falling back to the member with a blank
-    subsector. Two small tables result -- one keyed by (sector, subsector),
-    one by sector -- so resolving a fact row costs two broadcast lookups.
+    The first tier that has a crosswalk row decides. The chosen row's unified
+    names select a member of the sector dimension (stripped, case-sensitive),
+    falling back to the member with a blank subsector. All classifications
+    resolve through two small tables -- one keyed by (classification, sector,
+    subsector), one by (classification, sector) -- so resolving a fact row
+    costs two broadcast lookups.
     """
 
-    def __init__(self, crosswalk: DataFrame, dim_sector: DataFrame, origin: str):
-        rows = (crosswalk.filter(F.col("clasificacion_origen") == origin)
-                .select(clean_key("sector_original", "lower").alias("_s"),
-                        clean_key("subsector_original", "lower").alias("_ss"),
-                        strip(F.col("sector_unificado")).alias("_us"),
-                        clean_key("subsector_unificado").alias("_uss"),
-                        F.col("map_order")))
-        members = (dim_sector.filter(F.col("clasificacion_origen") == origin)
-                   .select(strip(F.col("sector")).alias("_us"),
-                           clean_key("subsector").alias("_uss"),
-                           F.col("sector_sk"), F.col("sector").alias("m_sector"),
-                           F.col("subsector").alias("m_subsector")))
-        members = (members.groupBy("_us", "_uss")
-                   .agg(F.max_by(F.struct("m_sector", "m_subsector"), "sector_sk").alias("m")))
-
-        def to_member(chosen: DataFrame, key: Sequence[str]) -> DataFrame:
-            exact = members.withColumnRenamed("m", "_m1")
-            blank = (members.filter(F.col("_uss") == "").drop("_uss")
-                     .withColumnRenamed("m", "_m2"))
-            out = (chosen.join(exact, ["_us", "_uss"], "left")
-                   .join(blank, ["_us"], "left"))
+    def __init__(self, crosswalk: DataFrame, dim_sector: DataFrame,
+                 materialize=lambda df: df):
+        rows = crosswalk.select(
+            F.col("clasificacion_origen").alias("_o"),
+            clean_key("sector_original", "lower").alias("_s"),
+            clean_key("subsector_original", "lower").alias("_ss"),
+            F.struct(strip(F.col("sector_unificado")).alias("us"),
+                     clean_key("subsector_unificado").alias("uss")).alias("u"),
+            F.col("map_order"))
+        members = (dim_sector.groupBy(
+                       F.col("clasificacion_origen").alias("_o"),
+                       strip(F.col("sector")).alias("us"),
+                       clean_key("subsector").alias("uss"))
+                   .agg(F.max_by(F.struct("sector", "subsector"), "sector_sk").alias("m")))
+        exact = members.select("_o", "us", "uss", F.col("m").alias("_m1"))
+        blank = members.filter(F.col("uss") == "").select("_o", "us", F.col("m").alias("_m2"))
+
+        def to_member(chosen: DataFrame, key: list[str], names: tuple[str, ...]) -> DataFrame:
+            out = (chosen.select(*key, "_tier", "u.us", "u.uss")
+                   .join(exact, ["_o", "us", "uss"], "left")
+                   .join(blank, ["_o", "us"], "left"))
             m = F.coalesce(F.col("_m1"), F.col("_m2"))
-            return out.select(*key, F.when(m.isNotNull(), F.col("_tier")).alias("_tier"),
-                              F.lit(True).alias("_chosen"),
-                              m.getField("m_sector").alias("_sector"),
-                              m.getField("m_subsector").alias("_subsector"))
-
-        tier1 = (rows.groupBy("_s", "_ss")
-                 .agg(F.max_by(F.struct("_us", "_uss"), "map_order").alias("c"))
-                 .select("_s", "_ss", F.lit(1).alias("_tier"), "c._us", "c._uss"))
-        tier2 = (rows.filter(F.col("_ss") == "").groupBy("_s")
-                 .agg(F.max_by(F.struct("_us", "_uss"), "map_order").alias("c2")))
-        tier3 = (rows.groupBy("_s")
-                 .agg(F.min_by(F.struct("_us", "_uss"), "map_order").alias("c3")))
-        by_sector = (tier3.join(tier2, "_s", "left")
-                     .select("_s",
-                             F.when(F.col("c2").isNotNull(), F.lit(2)).otherwise(F.lit(3))
-                              .alias("_tier"),
-                             F.coalesce("c2", "c3").alias("c"))
-                     .select("_s", "_tier", "c._us", "c._uss"))
-        self.by_pair = to_member(tier1, ["_s", "_ss"])
-        self.by_sector = to_member(by_sector, ["_s"])
-
-    def resolve(self, df: DataFrame, sector: Column, subsector: Column,
+            tier, sector, subsector = names
+            return out.select(*key, F.when(m.isNotNull(), F.col("_tier")).alias(tier),
+                              m.getField("sector").alias(sector),
+                              m.getField("subsector").alias(subsector))
+
+        tier1 = (rows.groupBy("_o", "_s", "_ss")
+                 .agg(F.max_by("u", "map_order").alias("u"))
+                 .select("_o", "_s", "_ss", F.lit(1).alias("_tier"), "u"))
+        by_sector = (rows.groupBy("_o", "_s").agg(
+            F.max_by(F.when(F.col("_ss") == "", F.col("u")),
+                     F.when(F.col("_ss") == "", F.col("map_order"))).alias("u2"),
+            F.min_by("u", "map_order").alias("u3")))
+        by_sector = by_sector.select(
+            "_o", "_s", F.when(F.col("u2").isNotNull(), F.lit(2)).otherwise(F.lit(3)).alias("_tier"),
+            F.coalesce("u2", "u3").alias("u"))
+        self.by_pair = materialize(
+            to_member(tier1, ["_o", "_s", "_ss"], ("_t1", "_sec1", "_sub1"))
+            .withColumn("_c1", F.lit(True)))
+        self.by_sector = materialize(
+            to_member(by_sector, ["_o", "_s"], ("_t2", "_sec2", "_sub2")))
+
+    def resolve(self, df: DataFrame, origin: str, sector: Column, subsector: Column,
                 prefix: str = "") -> DataFrame:
-        """Add ``{prefix}tier``, ``{prefix}sector`` and ``{prefix}subsector``;
-        all null when no crosswalk row or member matches."""
-        pair = self.by_pair.select(
-            "_s", "_ss", F.col("_chosen").alias("_c1"), F.col("_tier").alias("_t1"),
-            F.col("_sector").alias("_sec1"), F.col("_subsector").alias("_sub1"))
-        single = self.by_sector.select(
-            "_s", F.col("_tier").alias("_t2"),
-            F.col("_sector").alias("_sec2"), F.col("_subsector").alias("_sub2"))
-        out = (df.withColumn("_s", clean_key(sector, "lower"))
-                 .withColumn("_ss", clean_key(subsector, "lower"))
-                 .join(F.broadcast(pair), ["_s", "_ss"], "left")
-                 .join(F.broadcast(single), ["_s"], "left"))
-        # The first tier with a crosswalk row decides, even if its unified
-        # names have no member (then the row resolves to nothing).
+        """Add ``{prefix}tier``, ``{prefix}sector`` and ``{prefix}subsector`` for
+        names of the ``origin`` classification; all null when nothing matches."""
+        out = (df.select("*", F.lit(origin).alias("_o"), clean_key(sector, "lower").alias("_s"),
+                         clean_key(subsector, "lower").alias("_ss"))
+                 .join(F.broadcast(self.by_pair), ["_o", "_s", "_ss"], "left")
+                 .join(F.broadcast(self.by_sector), ["_o", "_s"], "left"))
         first = F.col("_c1").isNotNull()
-        return (out.withColumn(f"{prefix}tier",
-                               F.when(first, F.col("_t1")).otherwise(F.col("_t2")))
-                   .withColumn(f"{prefix}sector",
-                               F.when(first, F.col("_sec1")).otherwise(F.col("_sec2")))
-                   .withColumn(f"{prefix}subsector",
-                               F.when(first, F.col("_sub1")).otherwise(F.col("_sub2")))
-                   .drop("_s", "_ss", "_c1", "_t1", "_sec1", "_sub1", "_t2", "_sec2", "_sub2"))
+        return out.select(
+            *df.columns,
+            F.when(first, F.col("_t1")).otherwise(F.col("_t2")).alias(f"{prefix}tier"),
+            F.when(first, F.col("_sec1")).otherwise(F.col("_sec2")).alias(f"{prefix}sector"),
+            F.when(first, F.col("_sub1")).otherwise(F.col("_sub2")).alias(f"{prefix}subsector"))
 
 
 def code_set(df: DataFrame, col: str) -> DataFrame:
@@ -134,11 +127,10 @@ def code_set(df: DataFrame, col: str) -> DataFrame:
 
 def has_member(df: DataFrame, codes: DataFrame, code: Column, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``code`` is one of ``codes`` (broadcast)."""
-    table = codes.select(F.col("_member"), F.lit(True).alias(flag))
-    return (df.withColumn("_probe", code)
-              .join(F.broadcast(table), F.col("_probe") == F.col("_member"), "left")
-              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-              .drop("_probe", "_member"))
+    table = codes.select(F.col("_member"), F.lit(True).alias("_found"))
+    out = (df.select("*", code.alias("_probe"))
+             .join(F.broadcast(table), F.col("_probe") == F.col("_member"), "left"))
+    return out.select(*df.columns, F.coalesce(F.col("_found"), F.lit(False)).alias(flag))
 
 
 def rank_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -59,12 +59,12 @@ def nearest_in_province(df: DataFrame, candidates: DataFrame, geometry_ref: str,
     table = _checked(candidates, BROADCAST_MAX_ROWS)
     la, lo = F.col(lat), F.col(lon)
     no_point = la.isNull() | lo.isNull() | (la == 0) | (lo == 0)
-    joined = (df.withColumn("_province", source_province(F.col(geometry_ref)))
+    joined = (df.select("*", source_province(F.col(geometry_ref)).alias("_province"))
                 .join(table, "_province", "left"))
     code = (F.when(F.col("_cands").isNull(), F.lit(national_code))
              .when(no_point, F.col("_cands")[0]["code"])
              .otherwise(_argmin(F.col("_cands"), la, lo)["code"]))
-    return joined.withColumn(out, code).drop("_province", "_cands")
+    return joined.select(*df.columns, code.alias(out))
 
 
 def nearest_overall(points: DataFrame, districts: DataFrame, lat: str = "lat",

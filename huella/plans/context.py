@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from huella import constants as K
 from huella.operators.lookups import SectorResolver, code_set
+from huella.session import checkpoint_dir
 from huella.operators.nearest import province_candidates
 from huella.plans import dimensions as D
 from huella.sources import staging as S
@@ -22,11 +23,56 @@ from huella.sources.inputs import Inputs
 
 
 class Build:
-    """Staging and dimensions for one build over ``inputs``."""
+    """Staging and dimensions for one build over ``inputs``.
 
-    def __init__(self, inputs: Inputs):
+    Dimensions and lookup tables are small; each is computed once and
+    checkpointed to the cluster's checkpoint folder, so the fact plans that
+    use them start from a short scan instead of re-deriving (and
+    re-analysing) their whole lineage. Without a checkpoint folder they stay
+    lazy.
+    """
+
+    def __init__(self, inputs: Inputs, materialize: bool = True):
         self.inputs = inputs
         self.spark: SparkSession = inputs.spark
+        self._materialize = materialize and _has_checkpoint_dir(self.spark)
+
+    def small(self, df: DataFrame) -> DataFrame:
+        """Compute a small table once and cut its lineage."""
+        return df.checkpoint(eager=True) if self._materialize else df
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """Compute a fact-sized table once into the checkpoint folder.
+
+        Reports read the stored table instead of recomputing the load; the
+        write is to the shared folder, so it survives a lost executor.
+        """
+        return df.checkpoint(eager=True) if self._materialize else df
+
+    # settled facts ---------------------------------------------------------------
+    @cached_property
+    def settled_emissions(self) -> DataFrame:
+        """Fact rows and reject groups of the emissions load (see ``facts.settle``)."""
+        from huella.plans import facts
+        return self.stored(facts.settle(facts.observations(self)))
+
+    @cached_property
+    def emissions(self) -> DataFrame:
+        """The emissions fact, natural keys."""
+        from huella.plans import facts
+        return facts.loaded(self.settled_emissions)
+
+    @cached_property
+    def settled_activity(self) -> DataFrame:
+        from huella.plans import facts
+        return self.stored(facts.settle_activity(facts.activity_observations(self)))
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The activity fact, natural keys."""
+        from huella.plans import facts
+        from huella.schemas import ACTIVITY_COLUMNS
+        return facts.loaded(self.settled_activity, ACTIVITY_COLUMNS)
 
     # staging (positions kept) ------------------------------------------------
     @cached_property
@@ -60,23 +106,24 @@ class Build:
     # dimensions ----------------------------------------------------------------
     @cached_property
     def dim_time(self) -> DataFrame:
-        return D.dim_time(self.stg_ct, self.stg_edgar, self.stg_cw, self.stg_fao)
+        return self.small(D.dim_time(self.stg_ct, self.stg_edgar, self.stg_cw, self.stg_fao))
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return D.dim_geography(self.stg_gadm)
+        return self.small(D.dim_geography(self.stg_gadm))
 
     @cached_property
     def dim_sector(self) -> DataFrame:
-        return D.dim_sector(self.sector_map)
+        return self.small(D.dim_sector(self.sector_map))
 
     @cached_property
     def dim_unit(self) -> DataFrame:
-        return D.dim_unit(self.unit_map, self.stg_ct, self.stg_edgar, self.stg_cw, self.stg_fao)
+        return self.small(D.dim_unit(self.unit_map, self.stg_ct, self.stg_edgar, self.stg_cw,
+                                     self.stg_fao))
 
     @cached_property
     def dim_emission_type(self) -> DataFrame:
-        return D.dim_emission_type(self.stg_fao)
+        return self.small(D.dim_emission_type(self.stg_fao))
 
     @cached_property
     def dim_gas(self) -> DataFrame:
@@ -96,15 +143,12 @@ class Build:
 
     @cached_property
     def province_candidates(self) -> DataFrame:
-        return province_candidates(self.districts)
-
-    def sector_resolver(self, source: str) -> SectorResolver:
-        return self._resolvers.setdefault(
-            source, SectorResolver(self.sector_map, self.dim_sector, K.ORIGIN[source]))
+        return self.small(province_candidates(self.districts))
 
     @cached_property
-    def _resolvers(self) -> dict:
-        return {}
+    def sectors(self) -> SectorResolver:
+        """Sector crosswalk resolution for every source classification."""
+        return SectorResolver(self.sector_map, self.dim_sector, self.small)
 
     @cached_property
     def unit_codes(self) -> DataFrame:
@@ -115,7 +159,31 @@ class Build:
         return code_set(self.dim_emission_type, "tipo_emision_codigo")
 
 
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_dir(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
+_BUILDS: dict[tuple, Build] = {}
+
+
 def build_from_inputs(spark: SparkSession, input_dir: str,
                       ct_max_load: int | None = None) -> Build:
-    """A lazy build over the input tables in ``input_dir``."""
-    return Build(Inputs(spark, input_dir, ct_max_load))
+    """The build over the input tables in ``input_dir`` for this session.
+
+    Builds are reused within a session, keyed by input folder and delivery
+    limit, so jobs run one after another share dimensions, lookups and
+    settled facts. Call :func:`forget_builds` after input tables change.
+    """
+    key = (id(spark), input_dir, ct_max_load)
+    if key not in _BUILDS:
+        _BUILDS[key] = Build(Inputs(spark, input_dir, ct_max_load))
+    return _BUILDS[key]
+
+
+def forget_builds() -> None:
+    """Drop the builds kept for reuse."""
+    _BUILDS.clear()

@@ -47,15 +47,19 @@ def file_order(df: DataFrame) -> Column:
                     F.col("_file").alias("file"), F.col("_row").alias("row"))
 
 
-def _observation(source: str, reason: Column, anio, mes, place, gas, sector, subsector,
-                 tipo, unidad, value, co2e, order: Column) -> list[Column]:
-    """Columns of the common observation schema; keys are null on rejected rows."""
-    ok = reason.isNull()
+def _observation(df: DataFrame, source: str, reason: Column, anio, mes, place, gas, sector,
+                 subsector, tipo, unidad, value, co2e, order: Column) -> DataFrame:
+    """Project ``df`` to the common observation schema.
+
+    The reason is computed once; keys and measures are null on rejected rows.
+    """
+    df = df.select("*", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
 
     def keep(c):
         return F.when(ok, c)
 
-    return [
+    return df.select(
         F.lit(source).alias("fuente_datos_codigo"),
         keep(anio).cast("int").alias("anio"),
         keep(mes).cast("int").alias("mes"),
@@ -67,9 +71,9 @@ def _observation(source: str, reason: Column, anio, mes, place, gas, sector, sub
         keep(unidad).alias("unidad_codigo"),
         keep(round_measure(value)).alias("cantidad_emisiones"),
         keep(round_measure(co2e)).alias("cantidad_emisiones_co2eq"),
-        reason.alias("reject_reason"),
+        F.col("reject_reason"),
         F.when(ok, order).cast(ORDER_TYPE).alias("_order"),
-    ]
+    )
 
 
 # -- per-source observations ---------------------------------------------------
@@ -82,7 +86,7 @@ def climate_trace_located(build: Build, ct_staging: DataFrame | None = None) ->
                    clean_key("gas", "upper").alias("_gas"))
     df = nearest_in_province(df, build.province_candidates, "geometry_ref", "lat", "lon",
                              "_place", K.NATIONAL_MEMBER[0])
-    return build.sector_resolver("CT").resolve(df, F.col("sector"), F.col("subsector"), "_r_")
+    return build.sectors.resolve(df, K.ORIGIN["CT"], F.col("sector"), F.col("subsector"), "_r_")
 
 
 def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
@@ -91,8 +95,7 @@ def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None
     Rejects, in order: sin_valor, tiempo, ubigeo, gas, sector.
     """
     df = climate_trace_located(build, ct_staging)
-    value = parse_decimal(F.col("emissions_quantity"))
-    df = df.withColumn("_value", value)
+    df = df.select("*", parse_decimal(F.col("emissions_quantity")).alias("_value"))
     reason = first_failure([
         ("sin_valor", F.col("_value").isNull()),
         ("tiempo", F.col("_anio").isNull()),
@@ -100,12 +103,12 @@ def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None
         ("gas", ~F.col("_gas").isin(GASES)),
         ("sector", F.col("_r_sector").isNull()),
     ])
-    return df.select(*_observation(
+    return _observation(df,
         "CT", reason, F.col("_anio"), F.col("_mes"), F.col("_place"), F.col("_gas"),
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.lit(K.CT_UNIT), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["CT"]),
-        delivery_order(df)))
+        delivery_order(df))
 
 
 EDGAR_SUBSTANCES = ("CO2", "CH4", "N2O", "CO2bio")
@@ -126,18 +129,18 @@ def edgar_observations(build: Build) -> DataFrame:
     df = df.select("*", month_number(F.col("mes")).alias("_mes"),
                    normalize_gas(F.col("gas")).alias("_gas"),
                    F.coalesce(F.col("emision_gg"), F.lit(0)).cast(PARSE_TYPE).alias("_value"))
-    df = build.sector_resolver("EDGAR").resolve(
-        df, F.col("codigo_fuente_emisora"), F.col("nombre_fuente_emisora"), "_r_")
+    df = build.sectors.resolve(df, K.ORIGIN["EDGAR"], F.col("codigo_fuente_emisora"),
+                               F.col("nombre_fuente_emisora"), "_r_")
     reason = first_failure([
         ("tiempo", F.col("_mes").isNull() | F.col("anio").isNull()),
         ("sector", F.col("_r_sector").isNull()),
     ])
-    return df.select(*_observation(
+    return _observation(df,
         "EDGAR", reason, F.col("anio"), F.col("_mes"), F.lit(K.COUNTRY), F.col("_gas"),
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.lit(K.EDGAR_UNIT), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["EDGAR"]),
-        file_order(df)))
+        file_order(df))
 
 
 def climate_watch_observations(build: Build) -> DataFrame:
@@ -151,7 +154,7 @@ def climate_watch_observations(build: Build) -> DataFrame:
         F.when(clean_key("unidad") == "", F.lit(K.CW_DEFAULT_UNIT))
          .otherwise(strip(F.col("unidad"))).alias("_unit"),
         F.col("valor").cast(PARSE_TYPE).alias("_value"))
-    df = build.sector_resolver("CW").resolve(df, F.col("fuente_emisora"), F.lit(""), "_r_")
+    df = build.sectors.resolve(df, K.ORIGIN["CW"], F.col("fuente_emisora"), F.lit(""), "_r_")
     df = has_member(df, build.unit_codes, F.col("_unit"), "_unit_ok")
     reason = first_failure([
         ("sin_valor", F.col("_value").isNull() | (F.col("_value") == 0)),
@@ -160,12 +163,12 @@ def climate_watch_observations(build: Build) -> DataFrame:
         ("sector", F.col("_r_sector").isNull()),
         ("unidad", ~F.col("_unit_ok")),
     ])
-    return df.select(*_observation(
+    return _observation(df,
         "CW", reason, F.col("anio"), F.lit(0), F.lit(K.COUNTRY), F.col("_gas"),
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.col("_unit"), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["CW"], use_gwp=False),
-        file_order(df)))
+        file_order(df))
 
 
 def faostat_observations(build: Build) -> DataFrame:
@@ -181,9 +184,9 @@ def faostat_observations(build: Build) -> DataFrame:
         F.when(clean_key("unidad") == "", F.lit(K.FAOSTAT_DEFAULT_UNIT))
          .otherwise(strip(F.col("unidad"))).alias("_unit"),
         F.col("valor").cast(PARSE_TYPE).alias("_value"))
-    resolver = build.sector_resolver("FAOSTAT")
-    df = resolver.resolve(df, F.col("nombre_fuente_emision"), F.lit(""), "_n_")
-    df = resolver.resolve(df, F.col("codigo_fuente_emision"), F.lit(""), "_c_")
+    origin = K.ORIGIN["FAOSTAT"]
+    df = build.sectors.resolve(df, origin, F.col("nombre_fuente_emision"), F.lit(""), "_n_")
+    df = build.sectors.resolve(df, origin, F.col("codigo_fuente_emision"), F.lit(""), "_c_")
     by_name = F.col("_n_sector").isNotNull()
     df = df.select("*",
                    F.when(by_name, F.col("_n_sector")).otherwise(F.col("_c_sector")).alias("_sector"),
@@ -199,11 +202,11 @@ def faostat_observations(build: Build) -> DataFrame:
         ("sector", F.col("_sector").isNull()),
         ("unidad", ~F.col("_unit_ok")),
     ])
-    return df.select(*_observation(
+    return _observation(df,
         "FAOSTAT", reason, F.col("anio"), F.lit(0), F.lit(K.COUNTRY), F.col("_gas"),
         F.col("_sector"), F.col("_subsector"), F.col("_tipo"), F.col("_unit"), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["FAOSTAT"]),
-        file_order(df)))
+        file_order(df))
 
 
 OBSERVATIONS = {
@@ -328,7 +331,8 @@ def activity_observations(build: Build, ct_staging: DataFrame | None = None) ->
         ("sector", F.col("_r_sector").isNull()),
         ("unidad", F.col("_af").isNull()),
     ])
-    ok = reason.isNull()
+    df = df.select("*", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
 
     def keep(c):
         return F.when(ok, c)
@@ -345,7 +349,7 @@ def activity_observations(build: Build, ct_staging: DataFrame | None = None) ->
         keep(round_measure(F.col("_cap") * F.coalesce(F.col("_cf"), F.lit(1))))
         .alias("cantidad_capacidad_base"),
         keep(round_measure(F.col("_ef"))).alias("factor_emision_valor"),
-        reason.alias("reject_reason"),
+        F.col("reject_reason"),
         F.when(ok, delivery_order(df)).cast(ORDER_TYPE).alias("_order"))
 
 
