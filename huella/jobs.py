@@ -293,3 +293,139 @@ def roll_forward(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# -- series and forecasts ------------------------------------------------------------
+
+def monthly_series(spark, input_dir):
+    from huella.plans.series import monthly_series as ms
+    return ms(_build(spark, input_dir).emissions)
+
+
+def annual_series(spark, input_dir):
+    from huella.plans.series import annual_series as an
+    return an(_build(spark, input_dir).emissions)
+
+
+def monthly_series_grid(spark, input_dir):
+    from huella.plans.series import monthly_grid, monthly_series as ms
+    return monthly_grid(ms(_build(spark, input_dir).emissions))
+
+
+def longest_series(spark, input_dir):
+    from huella.plans.series import longest_series as ls, monthly_series as ms
+    return ls(ms(_build(spark, input_dir).emissions), K.ARIMA_SERIES)
+
+
+def forecast_annual_linear(spark, input_dir):
+    from huella.plans.forecast import forecast_annual_linear as fal
+    from huella.plans.series import annual_series as an
+    return fal(an(_build(spark, input_dir).emissions))
+
+
+def forecast_monthly_linear(spark, input_dir):
+    from huella.plans.forecast import forecast_monthly_linear as fml
+    return fml(monthly_series_grid(spark, input_dir))
+
+
+def forecast_sarima(spark, input_dir):
+    """Seasonal ARIMA forecasts of the five longest monthly series."""
+    from huella.plans.forecast import forecast_sarima as fs
+    return fs(monthly_series_grid(spark, input_dir), longest_series(spark, input_dir))
+
+
+def forecast_monthly(spark, input_dir):
+    from huella.plans.forecast import forecast_monthly as fm
+    return fm(monthly_series_grid(spark, input_dir), longest_series(spark, input_dir))
+
+
+def forecasts(build: Build, run_time=None) -> DataFrame:
+    """History and forecasts of every series of a build, series without a
+    sector member dropped (their sector never resolved, so they are absent)."""
+    from huella.plans import forecast as FC
+    from huella.plans import series as SR
+    monthly = SR.monthly_series(build.emissions)
+    annual = SR.annual_series(build.emissions)
+    grid = SR.monthly_grid(monthly)
+    chosen = SR.longest_series(monthly, K.ARIMA_SERIES)
+    return FC.fact_forecasts(monthly, annual, FC.forecast_monthly(grid, chosen),
+                             FC.forecast_annual_linear(annual), run_time)
+
+
+def fact_forecasts(spark, input_dir):
+    return forecasts(_build(spark, input_dir))
+
+
+def forecast_summary(spark, input_dir):
+    from huella.plans.forecast import forecast_summary as fsum
+    return fsum(forecasts(_build(spark, input_dir)))
+
+
+# -- mining ---------------------------------------------------------------------------
+
+def _mining_series(b: Build) -> DataFrame:
+    from huella.plans.series import mining_series as ms
+    return ms(b.emissions)
+
+
+def mining_series(spark, input_dir):
+    return _mining_series(_build(spark, input_dir))
+
+
+def series_profile(spark, input_dir):
+    from huella.plans.mining import series_profile as sp
+    return sp(_mining_series(_build(spark, input_dir)))
+
+
+def standardize_profiles(spark, input_dir):
+    from huella.plans.mining import series_profile as sp, standardize
+    z = standardize(sp(_mining_series(_build(spark, input_dir))))
+    return z.select("fuente_datos_codigo", "gas_codigo", "sector", "subsector",
+                    "z_media", "z_tendencia")
+
+
+def mining_clusters(spark, input_dir):
+    """Three emission profiles by k-means on standardized level and trend."""
+    from huella.plans.mining import cluster_series, series_profile as sp, standardize
+    return cluster_series(standardize(sp(_mining_series(_build(spark, input_dir)))))
+
+
+def mining_features(spark, input_dir):
+    from huella.plans.mining import label_by_median
+    return label_by_median(_mining_series(_build(spark, input_dir)))
+
+
+def _tree(spark, input_dir):
+    from huella.plans.mining import label_by_median, train_tree, with_feature_keys
+    b = _build(spark, input_dir)
+    keyed = with_feature_keys(label_by_median(_mining_series(b)), b.dim_gas, b.dim_sector)
+    return train_tree(keyed)
+
+
+def classify_emission_level(spark, input_dir):
+    """Depth-4 tree of ALTO/BAJO on gas, sector and year; training accuracy."""
+    from huella.plans.mining import classification_report
+    model, accuracy, rows = _tree(spark, input_dir)
+    return classification_report(spark, model, accuracy, rows)
+
+
+def tree_rules(spark, input_dir):
+    from huella.plans.mining import rules_table
+    model, accuracy, _ = _tree(spark, input_dir)
+    return rules_table(spark, model, accuracy)
+
+
+def feature_importance(spark, input_dir):
+    from huella.plans.mining import importance_table
+    model, _, _ = _tree(spark, input_dir)
+    return importance_table(spark, model)
+
+
+def mining_anomalies(spark, input_dir):
+    from huella.plans.mining import detect_anomalies
+    return detect_anomalies(_mining_series(_build(spark, input_dir)))
+
+
+def anomaly_summary(spark, input_dir):
+    from huella.plans.mining import anomaly_summary as summary
+    return summary(mining_anomalies(spark, input_dir))
