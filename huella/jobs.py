@@ -429,3 +429,63 @@ def mining_anomalies(spark, input_dir):
 def anomaly_summary(spark, input_dir):
     from huella.plans.mining import anomaly_summary as summary
     return summary(mining_anomalies(spark, input_dir))
+
+
+# -- loads ------------------------------------------------------------------------------
+
+def _scratch_warehouse(spark: SparkSession) -> str:
+    """A new warehouse folder under the cluster's checkpoint folder."""
+    import uuid
+    from huella.session import checkpoint_dir
+    return f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+
+
+def _last_delivery(spark: SparkSession, input_dir: str) -> int:
+    return Inputs(spark, input_dir).ct.agg(F.max("load_no")).first()[0]
+
+
+def full_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild a warehouse from the inputs; the emissions fact it stores."""
+    from huella.plans.loads import full_load as load
+    return load(spark, input_dir, warehouse_dir or _scratch_warehouse(spark))
+
+
+def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None,
+                     load_no: int | None = None) -> DataFrame:
+    """Apply the last Climate Trace delivery to a warehouse holding the earlier ones.
+
+    Without a warehouse, one is first built from every earlier delivery, so
+    the result can be compared with a full load through the same delivery.
+    """
+    from huella.plans.loads import full_load as load, incremental_load as apply
+    n = load_no if load_no is not None else _last_delivery(spark, input_dir)
+    if warehouse_dir is None:
+        warehouse_dir = _scratch_warehouse(spark)
+        load(spark, input_dir, warehouse_dir, ct_max_load=n - 1, forecast=False)
+    return apply(spark, input_dir, warehouse_dir, n)
+
+
+def _audited(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The audit log of a warehouse after a full load and one incremental load."""
+    from huella.plans.loads import Warehouse
+    root = _scratch_warehouse(spark)
+    n = _last_delivery(spark, input_dir)
+    from huella.plans.loads import full_load as load, incremental_load as apply
+    load(spark, input_dir, root, ct_max_load=n - 1)
+    apply(spark, input_dir, root, n)
+    return Warehouse(spark, root).read("etl_audit_log")
+
+
+def audit_load(spark, input_dir):
+    """Audit rows of a full load followed by an incremental load."""
+    return _audited(spark, input_dir)
+
+
+def audit_report(spark, input_dir, load_type: str = "FULL"):
+    from huella.plans.loads import audit_report as report
+    return report(_audited(spark, input_dir), load_type)
+
+
+def compare_loads(spark, input_dir):
+    from huella.plans.loads import compare_loads as compare
+    return compare(_audited(spark, input_dir))

@@ -1,21 +1,42 @@
 """Loads of the warehouse: full and incremental, with an audit log.
 
-Tables are Parquet folders under a warehouse root. A table that a load
-rewrites is written as a new version folder and then made current, because
-Parquet cannot be overwritten while it is being read. Climate Trace
-staging is partitioned by ``load_no``: applying a delivery overwrites just
-its partition, so applying it twice, or again after a stop part-way, leaves
-staging as if it was applied once.
+The warehouse is a folder of Parquet tables (see :class:`Warehouse`).
+
+* A **full load** rebuilds staging from the inputs, merges all seven
+  dimensions (stored members keep their keys), replaces both facts, the
+  reject account and the forecasts, extends the calendar over the forecast
+  horizon, and appends one audit row per step.
+* An **incremental load** applies one Climate Trace delivery: it replaces
+  that delivery's staging partition, merges dimension members, and appends
+  to both facts only grains that are not stored yet (a row whose grain is
+  already stored is a collision and changes nothing). Each step is
+  idempotent, so applying a delivery twice, or again after a stop part-way,
+  leaves the warehouse as one application does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+from contextlib import contextmanager
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from huella import constants as K
+from huella.plans import dimensions as D
+from huella.plans.context import Build
+from huella.schemas import ACTIVITY_COLUMNS, ACTIVITY_GRAIN, EMISSIONS_COLUMNS, EMISSIONS_GRAIN
 from huella.schemas import INPUT_SCHEMAS
-from huella.sources.inputs import read_table
+from huella.sources import sinks
+from huella.sources import staging as S
+from huella.sources.inputs import Inputs, read_table
+
+AUDIT_SCHEMA = ("audit_id string, load_type string, job_name string, step_name string, "
+                "status string, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
+                "rows_skipped bigint, duration_sec decimal(10,2), error_message string, "
+                "started_at timestamp_ntz, finished_at timestamp_ntz")
 
 
 def table_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,3 +69,289 @@ def roll_forward(cw: DataFrame, rate: float = K.GROWTH_RATE) -> DataFrame:
                     F.round(F.col("valor").cast("decimal(34,18)") * factor, 4)
                     .cast("decimal(38,4)").alias("valor"),
                     "unidad"))
+
+
+# -- the warehouse -----------------------------------------------------------------
+
+class Warehouse:
+    """Paths of the warehouse tables under one root folder."""
+
+    STAGING = {"ct": "stg_climate_trace", "edgar": "stg_edgar", "cw": "stg_climate_watch",
+               "fao": "stg_faostat", "gadm": "stg_gadm", "sector_map": "mapeo_sector",
+               "unit_map": "mapeo_unidad"}
+    DIMENSIONS = {"dim_time": ("dim_tiempo", ["anio", "mes"], "id_tiempo"),
+                  "dim_geography": ("dim_ubigeo", ["codigo_ubigeo"], "id_ubigeo"),
+                  "dim_gas": ("dim_gas", ["gas_codigo"], "gas_sk"),
+                  "dim_sector": ("dim_sector", ["clasificacion_origen", "sector", "subsector"],
+                                 "sector_sk"),
+                  "dim_source": ("dim_fuente_datos", ["fuente_datos_codigo"], "fuente_datos_sk"),
+                  "dim_emission_type": ("dim_tipo_emision", ["tipo_emision_codigo"],
+                                        "tipo_emision_sk"),
+                  "dim_unit": ("dim_unidad", ["unidad_codigo"], "unidad_sk")}
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def read(self, table: str) -> DataFrame | None:
+        return sinks.read_table(self.spark, self.path(table))
+
+
+class StagingBuild(Build):
+    """A build over the stored staging tables and mappings; dimensions are
+    derived afresh from them (the members a merge brings in)."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(Inputs(warehouse.spark, warehouse.root))
+        self.warehouse = warehouse
+        for attr, table in Warehouse.STAGING.items():
+            if attr not in ("sector_map", "unit_map"):
+                self.__dict__[f"stg_{attr}"] = warehouse.read(table)
+
+    @property
+    def sector_map(self) -> DataFrame:
+        return self.warehouse.read("mapeo_sector")
+
+    @property
+    def unit_map(self) -> DataFrame:
+        return self.warehouse.read("mapeo_unidad")
+
+
+class StoredBuild(StagingBuild):
+    """A build over stored staging and the stored (merged) dimensions."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        for attr, (table, _, _) in Warehouse.DIMENSIONS.items():
+            self.__dict__[attr] = warehouse.read(table)
+
+
+# -- audit --------------------------------------------------------------------------
+
+class Audit:
+    """Collects one audit row per load step and appends them to the log."""
+
+    def __init__(self, warehouse: Warehouse, load_type: str, job_name: str):
+        self.warehouse = warehouse
+        self.load_type = load_type
+        self.job_name = job_name
+        self.rows: list[tuple] = []
+
+    @contextmanager
+    def step(self, name: str):
+        counts = {"read": 0, "inserted": 0, "updated": 0, "skipped": 0}
+        started = datetime.now()
+        t0 = time.monotonic()
+        status, error = "OK", None
+        try:
+            yield counts
+        except Exception as exc:
+            status, error = "ERROR", str(exc)[:2000]
+            raise
+        finally:
+            from decimal import Decimal
+            self.rows.append((uuid.uuid4().hex, self.load_type, self.job_name, name, status,
+                              int(counts["read"]), int(counts["inserted"]),
+                              int(counts["updated"]), int(counts["skipped"]),
+                              Decimal(f"{time.monotonic() - t0:.2f}"), error, started,
+                              datetime.now()))
+            self.flush()
+
+    def flush(self) -> None:
+        if self.rows:
+            df = self.warehouse.spark.createDataFrame(self.rows, AUDIT_SCHEMA)
+            sinks.append_table(df, self.warehouse.path("etl_audit_log"))
+            self.rows = []
+
+
+def _write_counted(df: DataFrame, write) -> int:
+    """Write ``df`` with ``write`` and return the rows written (counted in the same pass)."""
+    obs = Observation()
+    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
+    return int(obs.get["n"])
+
+
+# -- steps -----------------------------------------------------------------------------
+
+def _stage_all(wh: Warehouse, inputs: Inputs, audit: Audit) -> None:
+    stagers = {"ct": lambda: S.stage_climate_trace(inputs.ct),
+               "edgar": lambda: S.stage_edgar(inputs.edgar),
+               "cw": lambda: S.stage_climate_watch(inputs.cw),
+               "fao": lambda: S.stage_faostat(inputs.fao),
+               "gadm": lambda: S.stage_districts(inputs.gadm),
+               "sector_map": lambda: inputs.sector_map,
+               "unit_map": lambda: inputs.unit_map}
+    for key, make in stagers.items():
+        table = Warehouse.STAGING[key]
+        with audit.step(f"stage {table}") as c:
+            part = ["load_no"] if key == "ct" else None
+            c["inserted"] = _write_counted(
+                make(), lambda d: sinks.replace_table(d, wh.path(table), part))
+            c["read"] = c["inserted"]
+
+
+def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit) -> None:
+    """Merge every dimension built from staging into the stored one."""
+    from huella.operators.merge import assign_surrogate_keys, insert_if_absent, upsert
+    for attr, (table, keys, sk) in Warehouse.DIMENSIONS.items():
+        with audit.step(f"merge {table}") as c:
+            members = getattr(fresh, attr).drop(sk)
+            stored = wh.read(table)
+            if stored is None:
+                merged = assign_surrogate_keys(members, keys, sk)
+                c["inserted"] = merged.count()
+            else:
+                insert_only = attr in ("dim_emission_type", "dim_source")
+                merged = (insert_if_absent(stored, members, keys, sk) if insert_only
+                          else upsert(stored, members, keys, sk))
+                merged = merged.checkpoint(eager=True)
+                before = stored.count()
+                c["inserted"] = merged.count() - before
+                c["updated"] = 0 if insert_only else members.join(
+                    stored.select(*keys), keys).count()
+            c["read"] = members.count()
+            sinks.replace_table(merged, wh.path(table))
+
+
+def keyed_fact(fact: DataFrame, build: Build, grain) -> DataFrame:
+    """A fact with ``fact_id`` (hash of its grain) and the members' surrogate keys."""
+    from huella.plans.reports import attach_keys
+    keyed = attach_keys(fact, build)
+    return keyed.select(F.xxhash64(*grain).alias("fact_id"), *keyed.columns)
+
+
+def _write_facts(wh: Warehouse, build: Build, audit: Audit, mode: str,
+                 delta: DataFrame | None = None) -> None:
+    """Replace (full) or extend (incremental) both facts and the reject account."""
+    from huella.plans import facts as FX
+    specs = [
+        ("fact_emisiones", EMISSIONS_COLUMNS, EMISSIONS_GRAIN,
+         lambda obs: FX.settle(obs), FX.observations if delta is None
+         else (lambda b: FX.climate_trace_observations(b, delta)),
+         ["fuente_datos_codigo", "anio"], "cantidad_emisiones_co2eq"),
+        ("fact_actividad_emisora", ACTIVITY_COLUMNS, ACTIVITY_GRAIN,
+         lambda obs: FX.settle_activity(obs),
+         (lambda b: FX.activity_observations(b, delta)),
+         ["anio"], "cantidad_actividad"),
+    ]
+    for table, columns, grain, settle, observe, parts, measure in specs:
+        with audit.step(f"load {table}") as c:
+            settled = settle(observe(build)).checkpoint(eager=True)
+            fact = FX.loaded(settled, columns)
+            if table == "fact_actividad_emisora":
+                fact = fact.withColumn("fuente_datos_codigo", F.lit("CT"))
+            account = FX.account(settled, measure)
+            c["read"] = settled.agg(F.sum("_rows")).first()[0] or 0
+            stored = wh.read(table)
+            if mode == "full" or stored is None:
+                keyed = keyed_fact(fact, build, grain)
+                c["inserted"] = _write_counted(
+                    keyed, lambda d: sinks.replace_table(d, wh.path(table), parts))
+                c["skipped"] = c["read"] - c["inserted"]
+            else:
+                fresh = fact.join(stored.select(*grain), list(grain), "left_anti")
+                keyed = keyed_fact(fresh, build, grain)
+                c["inserted"] = _write_counted(
+                    keyed, lambda d: sinks.append_table(d, wh.path(table), parts))
+                c["skipped"] = c["read"] - c["inserted"]
+            if table == "fact_emisiones":
+                acct = account.withColumn("load_mode", F.lit(mode))
+                if mode == "full":
+                    acct = acct.unionByName(FX.edgar_filtered(build)
+                                            .withColumn("load_mode", F.lit(mode)))
+                    sinks.replace_table(acct, wh.path("cuenta_rechazos"))
+                else:
+                    sinks.append_table(acct, wh.path("cuenta_rechazos"))
+
+
+def _write_forecasts(wh: Warehouse, build: Build, audit: Audit) -> None:
+    from huella.jobs import forecasts
+    from huella.plans.forecast import forecast_periods
+    with audit.step("load fact_predicciones") as c:
+        fc = forecasts(build).checkpoint(eager=True)
+        c["inserted"] = _write_counted(fc, lambda d: sinks.replace_table(d, wh.path("fact_predicciones")))
+    with audit.step("extend dim_tiempo") as c:
+        stored = wh.read("dim_tiempo")
+        periods = (D.calendar_extension(wh.spark)
+                   .unionByName(forecast_periods(fc)).distinct())
+        merged = D.extend_calendar(stored, periods).checkpoint(eager=True)
+        c["inserted"] = merged.count() - stored.count()
+        sinks.replace_table(merged, wh.path("dim_tiempo"))
+
+
+def _stored_fact(wh: Warehouse) -> DataFrame:
+    return wh.read("fact_emisiones").select(*EMISSIONS_COLUMNS)
+
+
+def full_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
+              ct_max_load: int | None = None, forecast: bool = True) -> DataFrame:
+    """Rebuild the warehouse from the inputs; returns the emissions fact (natural keys)."""
+    wh = Warehouse(spark, warehouse_dir)
+    audit = Audit(wh, "FULL", "full_load")
+    inputs = Inputs(spark, input_dir, ct_max_load)
+    _stage_all(wh, inputs, audit)
+    _merge_dimensions(wh, StagingBuild(wh), audit)
+    _write_facts(wh, StoredBuild(wh), audit, "full")
+    if forecast:
+        build = StoredBuild(wh)
+        build.__dict__["emissions"] = _stored_fact(wh)
+        _write_forecasts(wh, build, audit)
+    return _stored_fact(wh)
+
+
+def applied_loads(wh: Warehouse) -> set[int]:
+    stored = wh.read("cargas_aplicadas")
+    if stored is None:
+        return set()
+    return {r[0] for r in stored.select("load_no").distinct().collect()}
+
+
+def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
+                     load_no: int) -> DataFrame:
+    """Apply Climate Trace delivery ``load_no``; returns the emissions fact afterwards."""
+    wh = Warehouse(spark, warehouse_dir)
+    audit = Audit(wh, "INCREMENTAL", "incremental_load")
+    if load_no in applied_loads(wh):
+        with audit.step(f"delivery {load_no} already applied") as c:
+            c["skipped"] = 0
+        return _stored_fact(wh)
+    inputs = Inputs(spark, input_dir)
+    delivery = S.stage_climate_trace(inputs.ct.filter(F.col("load_no") == load_no))
+    with audit.step(f"stage delivery {load_no}") as c:
+        c["inserted"] = _write_counted(
+            delivery, lambda d: sinks.replace_partitions(d, wh.path("stg_climate_trace"),
+                                                          ["load_no"]))
+        c["read"] = c["inserted"]
+    _merge_dimensions(wh, StagingBuild(wh), audit)
+    build = StoredBuild(wh)
+    staged = build.stg_ct.filter(F.col("load_no") == load_no)
+    _write_facts(wh, build, audit, "incremental", delta=staged)
+    with audit.step(f"record delivery {load_no}"):
+        sinks.append_table(
+            spark.createDataFrame([(load_no, datetime.now())],
+                                  "load_no int, applied_at timestamp_ntz"),
+            wh.path("cargas_aplicadas"))
+    return _stored_fact(wh)
+
+
+def audit_report(log: DataFrame, load_type: str) -> DataFrame:
+    """Steps of one load type in order, with the running and total duration."""
+    from pyspark.sql import Window
+    steps = log.filter(F.col("load_type") == load_type)
+    w = Window.orderBy("started_at", "audit_id")
+    whole = Window.partitionBy()
+    return steps.select(
+        F.row_number().over(w).alias("orden"), "job_name", "step_name", "status",
+        "rows_read", "rows_inserted", "rows_updated", "rows_skipped", "duration_sec",
+        F.sum("duration_sec").over(whole).alias("duracion_total"), "started_at")
+
+
+def compare_loads(log: DataFrame) -> DataFrame:
+    """Steps, rows inserted and duration by load type and status."""
+    return log.groupBy("load_type", "status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pasos"),
+        F.sum("rows_inserted").cast("bigint").alias("filas_insertadas"),
+        F.sum("duration_sec").alias("duracion_total"))
