@@ -65,7 +65,7 @@ periods AS (
 
 DIM_TIME = f"""
 WITH {PERIODS}
-SELECT anio, mes,
+SELECT CAST(row_number() OVER (ORDER BY anio, mes) AS INTEGER) AS id_tiempo, anio, mes,
   CASE WHEN mes > 0 THEN 'month' ELSE 'year' END AS granularidad,
   CAST(mes > 0 AS INTEGER) AS flag_mensual,
   CAST(CASE WHEN mes > 0 THEN (mes - 1) // 3 + 1 ELSE 0 END AS INTEGER) AS trimestre,
@@ -78,8 +78,18 @@ WITH {PERIODS},
 ext AS (
   SELECT y AS anio, m AS mes FROM range(2025, 2035) t(y), range(0, 13) u(m)
 ),
-allp AS (SELECT anio, mes FROM periods UNION SELECT anio, mes FROM ext)
-SELECT anio, mes,
+keyed AS (
+  SELECT CAST(row_number() OVER (ORDER BY anio, mes) AS INTEGER) AS id_tiempo, anio, mes
+  FROM periods
+),
+allp AS (
+  SELECT * FROM keyed
+  UNION ALL
+  SELECT CAST((SELECT count(*) FROM keyed) + row_number() OVER (ORDER BY anio, mes) AS INTEGER),
+         anio, mes
+  FROM (SELECT anio, mes FROM ext EXCEPT SELECT anio, mes FROM periods)
+)
+SELECT id_tiempo, anio, mes,
   CASE WHEN mes > 0 THEN 'month' ELSE 'year' END AS granularidad,
   CAST(mes > 0 AS INTEGER) AS flag_mensual,
   CAST(CASE WHEN mes > 0 THEN (mes - 1) // 3 + 1 ELSE 0 END AS INTEGER) AS trimestre,
@@ -116,7 +126,8 @@ members AS (
          'Nacional', 0
   WHERE NOT EXISTS (SELECT 1 FROM districts WHERE codigo_ubigeo = 'PER')
 )
-SELECT codigo_ubigeo, departamento, provincia, distrito, lat, lon, nivel_geografico,
+SELECT CAST(row_number() OVER (ORDER BY codigo_ubigeo) AS INTEGER) AS id_ubigeo,
+       codigo_ubigeo, departamento, provincia, distrito, lat, lon, nivel_geografico,
        CAST(flag_detalle_geografico AS INTEGER) AS flag_detalle_geografico
 FROM members
 """
@@ -227,7 +238,10 @@ dim_sector_rows AS (
 
 DIM_SECTOR = f"""
 WITH {DIM_SECTOR_ROWS}
-SELECT clasificacion_origen, sector, subsector, codigo_origen FROM dim_sector_rows
+SELECT CAST(row_number() OVER (ORDER BY clasificacion_origen, sector NULLS FIRST, subsector)
+            AS INTEGER) AS sector_sk,
+       clasificacion_origen, sector, subsector, codigo_origen
+FROM dim_sector_rows
 """
 
 CT_SECTOR_RESOLUTION = f"""
@@ -238,7 +252,7 @@ SELECT s_raw AS sector, ss_raw AS subsector, CAST(tier AS INTEGER) AS tier,
 FROM ct_sec
 """
 
-DIM_EMISSION_TYPE = f"""
+EMISSION_TYPE_ROWS = f"""
 SELECT tipo_emision_codigo, tipo_emision_nombre FROM (
   SELECT element_code AS tipo_emision_codigo,
          min_by(element, {{'a': lower(element), 'b': element}}) AS tipo_emision_nombre
@@ -249,6 +263,12 @@ SELECT tipo_emision_codigo, tipo_emision_nombre FROM (
 )
 """
 
+DIM_EMISSION_TYPE = f"""
+SELECT CAST(row_number() OVER (ORDER BY tipo_emision_codigo) AS INTEGER) AS tipo_emision_sk,
+       tipo_emision_codigo, tipo_emision_nombre
+FROM ({EMISSION_TYPE_ROWS})
+"""
+
 UNIT_ROWS = f"""
 mapped AS (
   SELECT {_strip('unidad_codigo')} AS unidad_codigo, unidad_nombre, unidad_categoria,
@@ -279,7 +299,8 @@ units AS (
 
 DIM_UNIT = f"""
 WITH {UNIT_ROWS}
-SELECT unidad_codigo, unidad_nombre, unidad_categoria,
+SELECT CAST(row_number() OVER (ORDER BY unidad_codigo) AS INTEGER) AS unidad_sk,
+       unidad_codigo, unidad_nombre, unidad_categoria,
        CAST(factor_conversion AS DECIMAL(38,18)) AS factor_conversion, unidad_base
 FROM units
 """
@@ -474,8 +495,8 @@ SELECT gas_codigo, CASE gas_codigo WHEN 'CO2' THEN 'Dióxido de carbono' WHEN 'C
 FROM fact GROUP BY 1""")
 EMISSION_TYPE_USAGE = _fact_query(f"""
 SELECT f.tipo_emision_codigo, t.tipo_emision_nombre, CAST(count(*) AS BIGINT) AS filas
-FROM fact f LEFT JOIN ({DIM_EMISSION_TYPE}) t USING (tipo_emision_codigo) GROUP BY 1, 2""")
-LIST_EMISSION_TYPES = DIM_EMISSION_TYPE
+FROM fact f LEFT JOIN ({EMISSION_TYPE_ROWS}) t USING (tipo_emision_codigo) GROUP BY 1, 2""")
+LIST_EMISSION_TYPES = EMISSION_TYPE_ROWS
 SECTORS_BY_ORIGIN = f"""
 WITH {DIM_SECTOR_ROWS}
 SELECT clasificacion_origen, CAST(count(*) AS BIGINT) AS miembros FROM dim_sector_rows GROUP BY 1

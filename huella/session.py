@@ -34,14 +34,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     Read from ``spark.checkpoint.dir``; jobs that write intermediate tables
-    put them under it so they survive the loss of an executor.
+    put them under it so they survive the loss of an executor. Only a
+    local-mode session with no folder set gets a fresh temporary one; on a
+    cluster an unset folder is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+            "spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            import tempfile
+            path = tempfile.mkdtemp(prefix="huella-checkpoints-")
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path
