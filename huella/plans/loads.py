@@ -303,28 +303,37 @@ def full_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
 
 
 def applied_loads(wh: Warehouse) -> set[int]:
+    """Delivery numbers recorded as applied."""
     stored = wh.read("cargas_aplicadas")
     if stored is None:
         return set()
     return {r[0] for r in stored.select("load_no").distinct().collect()}
 
 
-def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
-                     load_no: int) -> DataFrame:
-    """Apply Climate Trace delivery ``load_no``; returns the emissions fact afterwards."""
-    wh = Warehouse(spark, warehouse_dir)
-    audit = Audit(wh, "INCREMENTAL", "incremental_load")
-    if load_no in applied_loads(wh):
-        with audit.step(f"delivery {load_no} already applied") as c:
-            c["skipped"] = 0
-        return _stored_fact(wh)
-    inputs = Inputs(spark, input_dir)
-    delivery = S.stage_climate_trace(inputs.ct.filter(F.col("load_no") == load_no))
+def apply_delivery(wh: Warehouse, rows: DataFrame, load_no: int, job: str = "incremental_load",
+                   audit: Audit | None = None) -> None:
+    """Apply staged-shape Climate Trace rows of delivery ``load_no``.
+
+    The delivery's staging partition becomes its stored rows plus ``rows``,
+    without repeating a file position, so a delivery may arrive in parts and
+    a part may be applied again. Facts gain only grains not stored yet.
+    Deliveries are expected in ``load_no`` order, as they are issued.
+    """
+    spark = wh.spark
+    audit = audit or Audit(wh, "INCREMENTAL", job)
     with audit.step(f"stage delivery {load_no}") as c:
-        c["inserted"] = _write_counted(
-            delivery, lambda d: sinks.replace_partitions(d, wh.path("stg_climate_trace"),
-                                                          ["load_no"]))
-        c["read"] = c["inserted"]
+        stored = wh.read("stg_climate_trace")
+        part = rows.filter(F.col("load_no") == load_no)
+        c["read"] = part.count()
+        if stored is not None:
+            part = part.unionByName(stored.filter(F.col("load_no") == load_no)
+                                    .select(*part.columns))
+        part = part.dropDuplicates(["_file", "_row"]).checkpoint(eager=True)
+        before = 0 if stored is None else stored.filter(F.col("load_no") == load_no).count()
+        after = _write_counted(part, lambda d: sinks.replace_partitions(
+            d, wh.path("stg_climate_trace"), ["load_no"]))
+        c["inserted"] = after - before
+        c["skipped"] = c["read"] - c["inserted"]
     _merge_dimensions(wh, StagingBuild(wh), audit)
     build = StoredBuild(wh)
     staged = build.stg_ct.filter(F.col("load_no") == load_no)
@@ -334,6 +343,16 @@ def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
             spark.createDataFrame([(load_no, datetime.now())],
                                   "load_no int, applied_at timestamp_ntz"),
             wh.path("cargas_aplicadas"))
+
+
+def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
+                     load_no: int) -> DataFrame:
+    """Apply Climate Trace delivery ``load_no`` from the inputs; returns the
+    emissions fact afterwards. Applying it again changes nothing."""
+    wh = Warehouse(spark, warehouse_dir)
+    inputs = Inputs(spark, input_dir)
+    apply_delivery(wh, S.stage_climate_trace(inputs.ct.filter(F.col("load_no") == load_no)),
+                   load_no)
     return _stored_fact(wh)
 
 
