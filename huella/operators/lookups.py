@@ -2,12 +2,13 @@
 
 Lookup tables here come from the sector crosswalk, the unit crosswalk, the
 calendar and the boundary file: their size does not grow with the facts.
-They are still counted before being broadcast; above the limit the join is
+Each is counted once before it is broadcast; above the limit the join is
 left to the planner (a shuffle join, with adaptive execution).
 """
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,13 +20,22 @@ from huella.functions.text import clean_key, strip
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The count runs the (small) plan once; callers pass dimension-sized
-    tables only.
+    Above the limit the planner picks the join (a shuffle join under
+    adaptive execution), so a lookup that outgrows memory still runs. The
+    count runs once per DataFrame object; callers pass dimension-sized,
+    usually checkpointed, tables.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if max_rows != BROADCAST_MAX_ROWS:
+        return F.broadcast(df) if df.count() <= max_rows else df
+    if df not in _CHECKED:
+        _CHECKED[df] = F.broadcast(df) if df.count() <= max_rows else df
+    return _CHECKED[df]
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, code_col: str, dim_code: str, sk: str,
@@ -39,7 +49,7 @@ def lookup_key(df: DataFrame, dim: DataFrame, code_col: str, dim_code: str, sk:
                 .filter(F.col("_code") != "")
                 .groupBy("_code").agg(F.max(sk).alias(out or sk)))
     return (df.withColumn("_code", strip(F.col(code_col)))
-              .join(F.broadcast(table), "_code", "left").drop("_code"))
+              .join(bounded_broadcast(table), "_code", "left").drop("_code"))
 
 
 class SectorResolver:
@@ -98,11 +108,11 @@ class SectorResolver:
         by_sector = by_sector.select(
             "_o", "_s", F.when(F.col("u2").isNotNull(), F.lit(2)).otherwise(F.lit(3)).alias("_tier"),
             F.coalesce("u2", "u3").alias("u"))
-        self.by_pair = materialize(
+        self.by_pair = bounded_broadcast(materialize(
             to_member(tier1, ["_o", "_s", "_ss"], ("_t1", "_sec1", "_sub1"))
-            .withColumn("_c1", F.lit(True)))
-        self.by_sector = materialize(
-            to_member(by_sector, ["_o", "_s"], ("_t2", "_sec2", "_sub2")))
+            .withColumn("_c1", F.lit(True))))
+        self.by_sector = bounded_broadcast(materialize(
+            to_member(by_sector, ["_o", "_s"], ("_t2", "_sec2", "_sub2"))))
 
     def resolve(self, df: DataFrame, origin: str, sector: Column, subsector: Column,
                 prefix: str = "") -> DataFrame:
@@ -110,8 +120,8 @@ class SectorResolver:
         names of the ``origin`` classification; all null when nothing matches."""
         out = (df.select("*", F.lit(origin).alias("_o"), clean_key(sector, "lower").alias("_s"),
                          clean_key(subsector, "lower").alias("_ss"))
-                 .join(F.broadcast(self.by_pair), ["_o", "_s", "_ss"], "left")
-                 .join(F.broadcast(self.by_sector), ["_o", "_s"], "left"))
+                 .join(self.by_pair, ["_o", "_s", "_ss"], "left")
+                 .join(self.by_sector, ["_o", "_s"], "left"))
         first = F.col("_c1").isNotNull()
         return out.select(
             *df.columns,
@@ -129,7 +139,7 @@ def has_member(df: DataFrame, codes: DataFrame, code: Column, flag: str) -> Data
     """Add boolean ``flag``: whether ``code`` is one of ``codes`` (broadcast)."""
     table = codes.select(F.col("_member"), F.lit(True).alias("_found"))
     out = (df.select("*", code.alias("_probe"))
-             .join(F.broadcast(table), F.col("_probe") == F.col("_member"), "left"))
+             .join(bounded_broadcast(table), F.col("_probe") == F.col("_member"), "left"))
     return out.select(*df.columns, F.coalesce(F.col("_found"), F.lit(False)).alias(flag))
 
 

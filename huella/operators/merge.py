@@ -35,10 +35,10 @@ def assign_surrogate_keys(new: DataFrame, keys: Sequence[str], sk: str,
         return new.select(F.row_number().over(w).cast("int").alias(sk), *new.columns)
     stored = existing.select(sk, *keys)
     matched = new.join(stored, list(keys), "left")
-    base = existing.agg(F.coalesce(F.max(sk), F.lit(0)).alias("_base"))
-    fresh = matched.filter(F.col(sk).isNull()).drop(sk).crossJoin(F.broadcast(base))
+    base = existing.agg(F.max(sk)).first()[0] or 0
+    fresh = matched.filter(F.col(sk).isNull()).drop(sk)
     w = Window.orderBy(*order)
-    fresh = fresh.select((F.col("_base") + F.row_number().over(w)).cast("int").alias(sk),
+    fresh = fresh.select((F.lit(base) + F.row_number().over(w)).cast("int").alias(sk),
                          *new.columns)
     kept = matched.filter(F.col(sk).isNotNull()).select(sk, *new.columns)
     return kept.unionByName(fresh)

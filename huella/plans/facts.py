@@ -23,7 +23,7 @@ from huella import constants as K
 from huella.functions.emissions import gwp, infer_gas, normalize_gas, round_measure, to_co2e
 from huella.functions.periods import month_number, parse_period
 from huella.functions.text import PARSE_TYPE, clean_key, parse_decimal, strip
-from huella.operators.lookups import has_member
+from huella.operators.lookups import bounded_broadcast, has_member
 from huella.operators.nearest import nearest_in_province
 from huella.operators.rejects import first_failure
 from huella.plans.context import Build
@@ -318,7 +318,7 @@ def activity_observations(build: Build, ct_staging: DataFrame | None = None) ->
         F.coalesce(parse_decimal(F.col("emissions_factor")), zero).alias("_ef"),
         strip(F.col("activity_units")).alias("_aunit"),
         strip(F.col("capacity_units")).alias("_cunit"))
-    factors = F.broadcast(_unit_factors(build))
+    factors = bounded_broadcast(_unit_factors(build))
     df = (df.join(factors.withColumnRenamed("_factor", "_af"),
                   F.col("_aunit") == F.col("_member"), "left").drop("_member")
             .join(factors.withColumnRenamed("_factor", "_cf"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huella import constants as K
+from huella.operators.lookups import bounded_broadcast
 from huella.plans.series import ANNUAL_KEY, with_positions
 
 LABELS = ("ALTO", "BAJO")  # class 0 and class 1 of the classifier
@@ -36,15 +37,15 @@ def series_profile(series: DataFrame, min_points: int = K.MIN_ANNUAL_POINTS) ->
 
 def standardize(profiles: DataFrame, cols=("media", "tendencia")) -> DataFrame:
     """z-scores using the population standard deviation (0 taken as 1)."""
+    # Mean and deviation are scalars: fetched once, applied as literals.
     stats = profiles.agg(*[F.avg(c).alias(f"_m_{c}") for c in cols],
-                         *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols])
-    # ``stats`` is a single row: joining it on no key attaches it to each profile.
-    out = profiles.join(F.broadcast(stats), how="inner")
+                         *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols]).first()
     zs = []
     for c in cols:
-        sd = F.when(F.col(f"_s_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{c}"))
-        zs.append(((F.col(c) - F.col(f"_m_{c}")) / sd).alias(f"z_{c}"))
-    return out.select(*[c for c in profiles.columns], *zs)
+        mean, sd = stats[f"_m_{c}"], stats[f"_s_{c}"]
+        sd = 1.0 if sd == 0 else sd
+        zs.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).cast("double").alias(f"z_{c}"))
+    return profiles.select(*profiles.columns, *zs)
 
 
 def cluster_series(standardized: DataFrame, k: int = K.KMEANS_K, starts: int = K.KMEANS_STARTS,
@@ -64,23 +65,26 @@ def cluster_series(standardized: DataFrame, k: int = K.KMEANS_K, starts: int = K
     if feats.count() < k:
         feats.unpersist()
         return spark.createDataFrame([], schema)
-    best = None
-    for i in range(starts):
+    def fit(i):
         model = KMeans(k=k, seed=seed + i, maxIter=100, tol=1e-9).fit(feats)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    assigned = best[1].transform(feats).drop("features")
+        return model.summary.trainingCost, i, model
+
+    # The starts are independent jobs; submitting them together lets the
+    # scheduler overlap them. The lowest cost wins, the earliest seed on ties.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=starts) as pool:
+        fits = list(pool.map(fit, range(starts)))
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    assigned = best[2].transform(feats).drop("features")
     feats.unpersist()
     clusters = assigned.groupBy("prediction").agg(F.avg("media").alias("_cm"),
                                                   F.avg("tendencia").alias("_ct"))
     ranked = clusters.select("prediction", "_cm", "_ct",
                              (F.rank().over(_order_all("_cm")) - 1).cast("int").alias("cluster_id"))
-    median = clusters.agg(F.median("_cm").alias("_med"))
-    ranked = ranked.join(F.broadcast(median), how="inner")
+    median = clusters.agg(F.median("_cm")).first()[0]
     label = (F.when(F.col("_ct") > K.TREND_HIGH, "CRECIMIENTO ALTO")
               .when(F.col("_ct") < -K.TREND_HIGH, "DECRECIENTE")
-              .when(F.col("_cm") > F.col("_med"), "ESTABLE ALTO")
+              .when(F.col("_cm") > F.lit(median), "ESTABLE ALTO")
               .otherwise("ESTABLE BAJO"))
     ranked = ranked.select("prediction", "cluster_id", label.alias("cluster_label"))
     return assigned.join(F.broadcast(ranked), "prediction").select(
@@ -100,12 +104,11 @@ def label_by_median(series: DataFrame, min_rows: int = K.MIN_LABEL_ROWS) -> Data
     The median is exact (mean of the two middle values for an even count);
     fewer than ``min_rows`` points give no rows.
     """
-    stats = series.agg(F.count(F.lit(1)).alias("_n"),
-                       F.median(F.col("co2eq").cast("double")).alias("_med"))
-    out = series.join(F.broadcast(stats), how="inner").filter(F.col("_n") >= min_rows)
+    n, median = series.agg(F.count(F.lit(1)), F.median(F.col("co2eq").cast("double"))).first()
+    out = series.filter(F.lit(n >= min_rows))
     return out.select(
         *ANNUAL_KEY, "anio", F.col("co2eq").cast("decimal(18,6)").alias("emision_co2eq"),
-        F.when(F.col("co2eq").cast("double") > F.col("_med"), F.lit(LABELS[0]))
+        F.when(F.col("co2eq").cast("double") > F.lit(median), F.lit(LABELS[0]))
          .otherwise(F.lit(LABELS[1])).alias("nivel_emision"))
 
 
@@ -115,9 +118,9 @@ def with_feature_keys(features: DataFrame, dim_gas: DataFrame, dim_sector: DataF
     sectors = dim_sector.select(F.col("clasificacion_origen").alias("_origin"), "sector",
                                 "subsector", "sector_sk")
     return (features
-            .join(F.broadcast(dim_gas.select("gas_codigo", "gas_sk")), "gas_codigo", "left")
+            .join(bounded_broadcast(dim_gas.select("gas_codigo", "gas_sk")), "gas_codigo", "left")
             .withColumn("_origin", F.try_element_at(origin, F.col("fuente_datos_codigo")))
-            .join(F.broadcast(sectors), ["_origin", "sector", "subsector"], "left")
+            .join(bounded_broadcast(sectors), ["_origin", "sector", "subsector"], "left")
             .drop("_origin"))
 
 

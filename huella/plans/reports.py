@@ -31,7 +31,7 @@ def attach_keys(fact: DataFrame, build: Build) -> DataFrame:
     the boundary file, constants and the crosswalk, and are broadcast.
     """
     def small(df):
-        return F.broadcast(df)
+        return bounded_broadcast(df)
 
     b = build
     out = (fact
@@ -145,7 +145,7 @@ def places_by_level(dim: DataFrame) -> DataFrame:
 def _usage(fact: DataFrame, code: str, dim: DataFrame, attrs: list[str]) -> DataFrame:
     counts = fact.groupBy(code).agg(F.count(F.lit(1)).cast("bigint").alias("filas"))
     names = dim.select(code, *attrs).dropDuplicates([code])
-    return counts.join(F.broadcast(names), code, "left").select(code, *attrs, "filas")
+    return counts.join(bounded_broadcast(names), code, "left").select(code, *attrs, "filas")
 
 
 def unit_usage(fact: DataFrame, dim_unit: DataFrame) -> DataFrame:

@@ -38,6 +38,22 @@ def read_table(spark: SparkSession, input_dir: str, name: str,
     return df
 
 
+def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over the cluster's task slots when its scan
+    yields fewer splits than there are slots.
+
+    A large table delivered as one unsplittable file (a single Parquet row
+    group, a gzip CSV) otherwise runs every per-row step in one task. Inputs
+    with at least one split per slot are returned unchanged, so on a cluster
+    reading many files this adds nothing. Position columns must already be
+    selected: they record file order before the rows move.
+    """
+    slots = slots or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def file_order() -> list[Column]:
     """Sort keys giving file order of rows read with positions."""
     return [F.col("_file"), F.col("_row")]
@@ -64,11 +80,11 @@ class Inputs:
         df = self.table("ct_source_emissions", with_position=True)
         if self.ct_max_load is not None:
             df = df.filter(F.col("load_no") <= F.lit(self.ct_max_load))
-        return df
+        return spread(df)
 
     @cached_property
     def edgar(self) -> DataFrame:
-        return self.table("edgar_monthly", with_position=True)
+        return spread(self.table("edgar_monthly", with_position=True))
 
     @cached_property
     def cw(self) -> DataFrame:
