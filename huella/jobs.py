@@ -199,6 +199,12 @@ def co2e_by_year(spark, input_dir):
     return R.co2e_by_year(fact_emissions(spark, input_dir))
 
 
+def emissions_by_department(spark, input_dir):
+    """Climate Trace CO2e per department and year, from the district-level fact."""
+    b = _build(spark, input_dir)
+    return R.emissions_by_department(emissions_fact(b), b.dim_geography)
+
+
 def top_subsectors(spark, input_dir):
     return R.top_subsectors(fact_emissions(spark, input_dir))
 

@@ -91,6 +91,22 @@ def co2e_by_year(fact: DataFrame) -> DataFrame:
     return fact.groupBy("anio").agg(total("cantidad_emisiones_co2eq", "total_co2eq"))
 
 
+def emissions_by_department(fact: DataFrame, dim_geography: DataFrame,
+                            source: str = "CT") -> DataFrame:
+    """Rows and tonnes CO2-equivalent of one source per department and year.
+
+    Each fact row's district gives its department; rows placed at the
+    national member (no usable province reference) have a null department,
+    so the departments of a year add up to the source's total for it.
+    """
+    places = dim_geography.select("codigo_ubigeo", "departamento")
+    rows = (fact.filter(F.col("fuente_datos_codigo") == source)
+            .join(bounded_broadcast(places), "codigo_ubigeo", "left"))
+    return rows.groupBy("departamento", "anio").agg(
+        F.count(F.lit(1)).cast("bigint").alias("filas"),
+        total("cantidad_emisiones_co2eq", "total_co2eq"))
+
+
 def top_subsectors(fact: DataFrame, k: int = 10) -> DataFrame:
     rows = fact.filter(F.trim(F.coalesce(F.col("subsector"), F.lit(""))) != "")
     agg = rows.groupBy("sector", "subsector").agg(total("cantidad_emisiones_co2eq", "total_co2eq"))

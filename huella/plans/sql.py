@@ -462,6 +462,12 @@ CO2E_BY_GAS_AND_SOURCE = _fact_query(
     "FROM fact GROUP BY 1, 2")
 CO2E_BY_YEAR = _fact_query(
     f"SELECT anio, {_total('cantidad_emisiones_co2eq', 'total_co2eq')} FROM fact GROUP BY 1")
+EMISSIONS_BY_DEPARTMENT = _fact_query(f"""
+SELECT g.departamento, f.anio, CAST(count(*) AS BIGINT) AS filas,
+       {_total('f.cantidad_emisiones_co2eq', 'total_co2eq')}
+FROM fact f LEFT JOIN ({DIM_GEOGRAPHY}) g USING (codigo_ubigeo)
+WHERE f.fuente_datos_codigo = 'CT'
+GROUP BY 1, 2""")
 TOP_SUBSECTORS = _fact_query(f"""
 SELECT sector, subsector, {_total('cantidad_emisiones_co2eq', 'total_co2eq')}
 FROM fact WHERE trim(coalesce(subsector, '')) <> ''

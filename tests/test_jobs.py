@@ -114,3 +114,16 @@ def test_clusters_are_labelled_by_trend_and_level(spark):
     labels = {r.sector[:2]: (r.cluster_id, r.cluster_label) for r in out.collect()}
     assert labels == {"s0": (0, "CRECIMIENTO ALTO"), "s1": (1, "ESTABLE BAJO"),
                       "s2": (2, "ESTABLE ALTO")}
+
+
+def test_departments_add_up_to_the_climate_trace_total(spark, smallest):
+    by_department = jobs.emissions_by_department(spark, smallest).groupBy("anio").agg(
+        F.sum("total_co2eq").alias("t"), F.sum("filas").alias("n"))
+    ct = jobs.fact_emissions(spark, smallest).filter(F.col("fuente_datos_codigo") == "CT")
+    per_year = ct.groupBy("anio").agg(F.count(F.lit(1)).alias("n"),
+                                      F.sum("cantidad_emisiones_co2eq").alias("exact"))
+    got = {r.anio: (r.n, r.t) for r in by_department.collect()}
+    for r in per_year.collect():
+        n, t = got[r.anio]
+        assert n == r.n
+        assert abs(t - r.exact) <= Decimal("0.005") * 40
