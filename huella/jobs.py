@@ -358,6 +358,12 @@ def forecasts(build: Build, run_time=None) -> DataFrame:
                              FC.forecast_annual_linear(annual), run_time)
 
 
+def forecast_backtest(spark, input_dir):
+    """Error of the monthly forecasts on the last 24 months of each EDGAR series, held out."""
+    from huella.plans.forecast import forecast_backtest as backtest
+    return backtest(monthly_series_grid(spark, input_dir))
+
+
 def fact_forecasts(spark, input_dir):
     return forecasts(_build(spark, input_dir))
 

@@ -152,3 +152,39 @@ def forecast_summary(forecasts: DataFrame) -> DataFrame:
 def forecast_periods(forecasts: DataFrame) -> DataFrame:
     """Distinct (anio, mes) periods of the forecast rows, for the calendar."""
     return forecasts.filter(~F.col("es_historico")).select("anio", "mes").distinct()
+
+
+def forecast_backtest(grid: DataFrame, holdout: int = 24, n_arima: int = K.ARIMA_SERIES) -> DataFrame:
+    """Held-out accuracy of the monthly forecasts.
+
+    The last ``holdout`` grid months of every series are hidden; the models
+    are chosen and fitted on the months before them exactly as for the real
+    forecast (seasonal ARIMA for the ``n_arima`` longest, linear for the
+    rest and for failed fits) and forecast the hidden months. Per series and
+    model: held-out months with a value, mean absolute error, root mean
+    squared error, mean absolute percentage error (months with a non-zero
+    value) and the share of values inside the 95% interval. The linear
+    model's interval bounds the mean line, so its coverage of single months
+    is low by design; the seasonal model's is a prediction interval. Series
+    with fewer than two training values are not scored.
+    """
+    from pyspark.sql import Window
+    from huella.plans.series import longest_series
+    whole = Window.partitionBy(*MONTHLY_KEY)
+    marked = grid.select("*", (F.col("posicion")
+                               > F.max("posicion").over(whole) - holdout).alias("_held"))
+    train = marked.filter(~F.col("_held")).drop("_held")
+    actual = (marked.filter(F.col("_held") & F.col("co2eq").isNotNull())
+              .select(*MONTHLY_KEY, "anio", "mes", F.col("co2eq").cast("double").alias("_y")))
+    observed = train.filter(F.col("co2eq").isNotNull())
+    chosen = longest_series(observed.select(*MONTHLY_KEY, "anio", "mes", "co2eq"), n_arima)
+    predicted = forecast_monthly(train, chosen, holdout)
+    scored = predicted.join(actual, [*MONTHLY_KEY, "anio", "mes"])
+    err = F.col("pronostico") - F.col("_y")
+    return scored.groupBy(*MONTHLY_KEY, "modelo").agg(
+        F.count(F.lit(1)).cast("bigint").alias("meses"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.when(F.col("_y") != 0, F.abs(err) / F.abs(F.col("_y")))).alias("mape"),
+        F.avg(F.col("_y").between(F.col("inferior"), F.col("superior")).cast("double"))
+        .alias("cobertura"))

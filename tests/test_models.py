@@ -34,3 +34,33 @@ def test_isolation_forest_flags_the_outlier():
     assert scores[-1] == scores.min()
     again = isolation_scores(values)
     assert np.array_equal(scores, again)
+
+
+def test_backtest_scores_held_out_months(spark):
+    from decimal import Decimal
+    from huella.plans.forecast import forecast_backtest
+    from huella.plans.series import monthly_grid
+    # Made-up monthly series: a noisy line, the same line with two missing
+    # held-out months, and a series with a single training month.
+    rng = np.random.default_rng(11)
+    rows = []
+    for m in range(48):
+        y = 1000 + 5 * m + float(rng.normal(0, 0.5))
+        year, month = 2000 + m // 12, m % 12 + 1
+        rows.append(("CO2", "line", year, month, Decimal(f"{y:.6f}")))
+        if m not in (40, 41):
+            rows.append(("CH4", "gappy", year, month, Decimal(f"{y:.6f}")))
+    for m in range(3):
+        rows.append(("N2O", "short", 2000, m + 1, Decimal("1.000000")))
+    series = spark.createDataFrame(
+        rows, "gas_codigo string, sector string, anio int, mes int, co2eq decimal(38,6)")
+    got = {(r.gas_codigo, r.sector): r for r in
+           forecast_backtest(monthly_grid(series), holdout=12, n_arima=0).collect()}
+    assert set(got) == {("CO2", "line"), ("CH4", "gappy")}
+    assert got[("CO2", "line")].meses == 12
+    assert got[("CH4", "gappy")].meses == 10
+    for r in got.values():
+        assert r.modelo == "LINEAL"
+        assert r.mae < 3 and r.rmse >= r.mae and r.mape < 0.01
+        # the linear band bounds the mean line, not single months
+        assert 0.0 <= r.cobertura <= 1.0
