@@ -478,14 +478,22 @@ def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str | N
 
 
 def _audited(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The audit log of a warehouse after a full load and one incremental load."""
+    """The audit log of a warehouse after a full load and one incremental load.
+
+    The loads run once per session and input folder; the audit reports of
+    that session all describe the same runs.
+    """
+    from huella.plans.context import AUDITED_RUNS
     from huella.plans.loads import Warehouse
-    root = _scratch_warehouse(spark)
-    n = _last_delivery(spark, input_dir)
     from huella.plans.loads import full_load as load, incremental_load as apply
-    load(spark, input_dir, root, ct_max_load=n - 1)
-    apply(spark, input_dir, root, n)
-    return Warehouse(spark, root).read("etl_audit_log")
+    key = (id(spark), input_dir)
+    if key not in AUDITED_RUNS:
+        root = _scratch_warehouse(spark)
+        n = _last_delivery(spark, input_dir)
+        load(spark, input_dir, root, ct_max_load=n - 1)
+        apply(spark, input_dir, root, n)
+        AUDITED_RUNS[key] = root
+    return Warehouse(spark, AUDITED_RUNS[key]).read("etl_audit_log")
 
 
 def audit_load(spark, input_dir):

@@ -169,6 +169,9 @@ def _has_checkpoint_dir(spark: SparkSession) -> bool:
 
 _BUILDS: dict[tuple, Build] = {}
 
+# Warehouses holding one audited full and incremental load, by (session, input folder).
+AUDITED_RUNS: dict[tuple, str] = {}
+
 
 def build_from_inputs(spark: SparkSession, input_dir: str,
                       ct_max_load: int | None = None) -> Build:
@@ -185,5 +188,6 @@ def build_from_inputs(spark: SparkSession, input_dir: str,
 
 
 def forget_builds() -> None:
-    """Drop the builds kept for reuse."""
+    """Drop the builds and audited load runs kept for reuse."""
     _BUILDS.clear()
+    AUDITED_RUNS.clear()

@@ -127,3 +127,20 @@ def test_departments_add_up_to_the_climate_trace_total(spark, smallest):
         n, t = got[r.anio]
         assert n == r.n
         assert abs(t - r.exact) <= Decimal("0.005") * 40
+
+
+def test_audit_reports_describe_the_same_runs(spark, smallest):
+    log = jobs.audit_load(spark, smallest).collect()
+    assert {r.load_type for r in log} == {"FULL", "INCREMENTAL"}
+    assert all(r.status == "OK" and r.error_message is None for r in log)
+    assert all(r.rows_inserted >= 0 and r.duration_sec >= 0 for r in log)
+    full = [r for r in log if r.load_type == "FULL"]
+    report = jobs.audit_report(spark, smallest, "FULL").collect()
+    assert [r.orden for r in report] == list(range(1, len(full) + 1))
+    assert {r.step_name for r in report} == {r.step_name for r in full}
+    assert report[0].duracion_total == sum(r.duration_sec for r in full)
+    compared = {(r.load_type, r.status): r for r in jobs.compare_loads(spark, smallest).collect()}
+    for load_type in ("FULL", "INCREMENTAL"):
+        rows = [r for r in log if r.load_type == load_type]
+        assert compared[(load_type, "OK")].pasos == len(rows)
+        assert compared[(load_type, "OK")].filas_insertadas == sum(r.rows_inserted for r in rows)
