@@ -152,6 +152,11 @@ def reject_account(spark: SparkSession, input_dir: str) -> DataFrame:
     return FX.account(b.settled_emissions).unionByName(FX.edgar_filtered(b))
 
 
+def collision_tonnes_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows and tonnes CO2e per source and year that lost their grain to an earlier row."""
+    return FX.collisions_by_year(_build(spark, input_dir).settled_emissions)
+
+
 def activity_fact(build: Build) -> DataFrame:
     return build.activity
 
@@ -298,9 +303,6 @@ def roll_forward(spark: SparkSession, input_dir: str) -> DataFrame:
     return project(Inputs(spark, input_dir).table("cw_annual"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-
-
 # -- series and forecasts ------------------------------------------------------------
 
 def monthly_series(spark, input_dir):
@@ -509,3 +511,6 @@ def audit_report(spark, input_dir, load_type: str = "FULL"):
 def compare_loads(spark, input_dir):
     from huella.plans.loads import compare_loads as compare
     return compare(_audited(spark, input_dir))
+
+
+__all__ = [n for n in dir() if not n.startswith("_")]

@@ -277,6 +277,20 @@ def account(settled: DataFrame, measure: str = "cantidad_emisiones_co2eq") -> Da
             .withColumn("filas", F.col("filas").cast("bigint")))
 
 
+def collisions_by_year(settled: DataFrame, measure: str = "cantidad_emisiones_co2eq") -> DataFrame:
+    """Rows and tonnes lost to grain collisions per source and year.
+
+    Only the first row of a grain is loaded; the others are counted here
+    with the tonnes CO2-equivalent they carried. Years without a collision
+    have no row.
+    """
+    ok = settled.filter(F.col("reject_reason").isNull() & (F.col("_rows") > 1))
+    return ok.groupBy("fuente_datos_codigo", "anio").agg(
+        F.sum(F.col("_rows") - 1).cast("bigint").alias("filas_colision"),
+        F.sum(F.col("_measure_total") - F.col(measure)).cast("decimal(38,6)")
+        .alias("toneladas_co2eq"))
+
+
 def edgar_filtered(build: Build) -> DataFrame:
     """EDGAR rows outside the load's country and substances, as an account row."""
     return (build.stg_edgar.filter(~F.coalesce(edgar_in_scope(build.stg_edgar), F.lit(False)))

@@ -445,6 +445,11 @@ WHERE NOT coalesce(country_code_a3 = 'PER' AND substance IN ('CO2','CH4','N2O','
 HAVING count(*) > 0
 """)
 
+COLLISION_TONNES_BY_SOURCE = _fact_query("""
+SELECT src AS fuente_datos_codigo, CAST(anio AS INTEGER) AS anio,
+       CAST(count(*) AS BIGINT) AS filas_colision, CAST(sum(co2eq) AS DECIMAL(38,6)) AS toneladas_co2eq
+FROM ranked WHERE rk > 1 GROUP BY 1, 2""")
+
 EMISSIONS_ROW_COUNT = _fact_query("SELECT CAST(count(*) AS BIGINT) AS filas FROM fact")
 ROWS_BY_SOURCE = _fact_query(
     "SELECT fuente_datos_codigo, CAST(count(*) AS BIGINT) AS filas FROM fact GROUP BY 1")
