@@ -206,7 +206,8 @@ def unit_members(unit_map: DataFrame, ct_staging: DataFrame, edgar_staging: Data
             F.lit(K.CT_UNIT),
             strip(F.col("activity_units")),
             F.when(F.col("capacity") > 0, strip(F.col("capacity_units"))))).alias("code"))
-    edgar_unit = edgar_staging.limit(1).select(F.lit(K.EDGAR_UNIT).alias("code"))
+    # EDGAR's unit is a member as soon as EDGAR has any row.
+    edgar_unit = edgar_staging.select(F.lit(K.EDGAR_UNIT).alias("code")).distinct()
     observed = union_all(
         ct_units.distinct(), edgar_unit,
         cw_staging.select(strip(F.col("unidad")).alias("code")).distinct(),
