@@ -157,6 +157,11 @@ def collision_tonnes_by_source(spark: SparkSession, input_dir: str) -> DataFrame
     return FX.collisions_by_year(_build(spark, input_dir).settled_emissions)
 
 
+def restatement_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per Climate Trace delivery: rows restating an already loaded grain, and by how much."""
+    return FX.restatements(FX.climate_trace_observations(_build(spark, input_dir)))
+
+
 def activity_fact(build: Build) -> DataFrame:
     return build.activity
 

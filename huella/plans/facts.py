@@ -291,6 +291,33 @@ def collisions_by_year(settled: DataFrame, measure: str = "cantidad_emisiones_co
         .alias("toneladas_co2eq"))
 
 
+def restatements(obs: DataFrame, grain=EMISSIONS_GRAIN,
+                 measure: str = "cantidad_emisiones_co2eq") -> DataFrame:
+    """Rows that arrived after the loaded row of their grain, per delivery.
+
+    Loading keeps the first row of each grain, so a later delivery that
+    restates a value is not in the fact. Per delivery number of the later
+    row: rows that repeated a loaded grain, those whose tonnes CO2e differ
+    from the loaded row's, and the sum of those differences. The loaded row
+    of each grain is found by an aggregate (one row per grain) and joined
+    back on the grain, null-safe; adaptive execution splits a grain that
+    holds a large share of the rows.
+    """
+    ok = obs.filter(F.col("reject_reason").isNull())
+    loaded_rows = ok.groupBy(*[F.col(k).alias(f"_g_{k}") for k in grain]).agg(
+        F.min(F.struct(F.col("_order"), F.col(measure).alias("m"))).alias("_w"))
+    on = None
+    for k in grain:
+        c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
+        on = c if on is None else on & c
+    later = ok.join(loaded_rows, on).filter(F.col("_order") != F.col("_w._order"))
+    diff = F.col(measure) - F.col("_w.m")
+    return later.groupBy(F.col("_order.load_no").alias("load_no")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("filas_posteriores"),
+        F.count(F.when(diff != 0, F.lit(1))).cast("bigint").alias("filas_reexpresadas"),
+        F.sum(F.when(diff != 0, diff)).cast("decimal(38,6)").alias("delta_co2eq"))
+
+
 def edgar_filtered(build: Build) -> DataFrame:
     """EDGAR rows outside the load's country and substances, as an account row."""
     return (build.stg_edgar.filter(~F.coalesce(edgar_in_scope(build.stg_edgar), F.lit(False)))

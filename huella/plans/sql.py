@@ -450,6 +450,21 @@ SELECT src AS fuente_datos_codigo, CAST(anio AS INTEGER) AS anio,
        CAST(count(*) AS BIGINT) AS filas_colision, CAST(sum(co2eq) AS DECIMAL(38,6)) AS toneladas_co2eq
 FROM ranked WHERE rk > 1 GROUP BY 1, 2""")
 
+RESTATEMENT_DRIFT = _fact_query("""
+SELECT l.o1 AS load_no, CAST(count(*) AS BIGINT) AS filas_posteriores,
+  CAST(count(*) FILTER (WHERE l.co2eq <> w.co2eq) AS BIGINT) AS filas_reexpresadas,
+  CAST(sum(l.co2eq - w.co2eq) FILTER (WHERE l.co2eq <> w.co2eq) AS DECIMAL(38,6)) AS delta_co2eq
+FROM ranked l JOIN ranked w
+  ON l.src = 'CT' AND w.src = 'CT' AND l.rk > 1 AND w.rk = 1
+  AND l.anio IS NOT DISTINCT FROM w.anio
+  AND l.mes IS NOT DISTINCT FROM w.mes
+  AND l.codigo_ubigeo IS NOT DISTINCT FROM w.codigo_ubigeo
+  AND l.gas IS NOT DISTINCT FROM w.gas
+  AND l.sector IS NOT DISTINCT FROM w.sector
+  AND l.subsector IS NOT DISTINCT FROM w.subsector
+  AND l.tipo IS NOT DISTINCT FROM w.tipo
+GROUP BY 1""")
+
 EMISSIONS_ROW_COUNT = _fact_query("SELECT CAST(count(*) AS BIGINT) AS filas FROM fact")
 ROWS_BY_SOURCE = _fact_query(
     "SELECT fuente_datos_codigo, CAST(count(*) AS BIGINT) AS filas FROM fact GROUP BY 1")
