@@ -21,7 +21,7 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huella import constants as K
@@ -167,11 +167,15 @@ class Audit:
             self.rows = []
 
 
-def _write_counted(df: DataFrame, write) -> int:
-    """Write ``df`` with ``write`` and return the rows written (counted in the same pass)."""
-    obs = Observation()
-    write(df.observe(obs, F.count(F.lit(1)).alias("n")))
-    return int(obs.get["n"])
+def _rows_at(spark: SparkSession, path: str, where=None) -> int:
+    """Rows stored at ``path`` (matching ``where``); 0 when there is no table.
+
+    Parquet keeps row counts in its file footers, so this reads no data.
+    """
+    stored = sinks.read_table(spark, path)
+    if stored is None:
+        return 0
+    return stored.filter(where).count() if where is not None else stored.count()
 
 
 # -- steps -----------------------------------------------------------------------------
@@ -188,8 +192,8 @@ def _stage_all(wh: Warehouse, inputs: Inputs, audit: Audit) -> None:
         table = Warehouse.STAGING[key]
         with audit.step(f"stage {table}") as c:
             part = ["load_no"] if key == "ct" else None
-            c["inserted"] = _write_counted(
-                make(), lambda d: sinks.replace_table(d, wh.path(table), part))
+            sinks.replace_table(make(), wh.path(table), part)
+            c["inserted"] = _rows_at(wh.spark, wh.path(table))
             c["read"] = c["inserted"]
 
 
@@ -248,14 +252,15 @@ def _write_facts(wh: Warehouse, build: Build, audit: Audit, mode: str,
             stored = wh.read(table)
             if mode == "full" or stored is None:
                 keyed = keyed_fact(fact, build, grain)
-                c["inserted"] = _write_counted(
-                    keyed, lambda d: sinks.replace_table(d, wh.path(table), parts))
+                sinks.replace_table(keyed, wh.path(table), parts)
+                c["inserted"] = _rows_at(wh.spark, wh.path(table))
                 c["skipped"] = c["read"] - c["inserted"]
             else:
                 fresh = fact.join(stored.select(*grain), list(grain), "left_anti")
                 keyed = keyed_fact(fresh, build, grain)
-                c["inserted"] = _write_counted(
-                    keyed, lambda d: sinks.append_table(d, wh.path(table), parts))
+                before = _rows_at(wh.spark, wh.path(table))
+                sinks.append_table(keyed, wh.path(table), parts)
+                c["inserted"] = _rows_at(wh.spark, wh.path(table)) - before
                 c["skipped"] = c["read"] - c["inserted"]
             if table == "fact_emisiones":
                 acct = account.withColumn("load_mode", F.lit(mode))
@@ -272,7 +277,8 @@ def _write_forecasts(wh: Warehouse, build: Build, audit: Audit) -> None:
     from huella.plans.forecast import forecast_periods
     with audit.step("load fact_predicciones") as c:
         fc = forecasts(build).checkpoint(eager=True)
-        c["inserted"] = _write_counted(fc, lambda d: sinks.replace_table(d, wh.path("fact_predicciones")))
+        sinks.replace_table(fc, wh.path("fact_predicciones"))
+        c["inserted"] = _rows_at(wh.spark, wh.path("fact_predicciones"))
     with audit.step("extend dim_tiempo") as c:
         stored = wh.read("dim_tiempo")
         periods = (D.calendar_extension(wh.spark)
@@ -330,8 +336,8 @@ def apply_delivery(wh: Warehouse, rows: DataFrame, load_no: int, job: str = "inc
                                     .select(*part.columns))
         part = part.dropDuplicates(["_file", "_row"]).checkpoint(eager=True)
         before = 0 if stored is None else stored.filter(F.col("load_no") == load_no).count()
-        after = _write_counted(part, lambda d: sinks.replace_partitions(
-            d, wh.path("stg_climate_trace"), ["load_no"]))
+        sinks.replace_partitions(part, wh.path("stg_climate_trace"), ["load_no"])
+        after = _rows_at(spark, wh.path("stg_climate_trace"), F.col("load_no") == load_no)
         c["inserted"] = after - before
         c["skipped"] = c["read"] - c["inserted"]
     _merge_dimensions(wh, StagingBuild(wh), audit)

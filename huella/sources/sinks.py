@@ -6,6 +6,12 @@
 * :func:`append_table` adds rows.
 * :func:`replace_partitions` overwrites only the partitions present in the
   data (dynamic partition overwrite): re-applying a delivery replaces it.
+
+Partitioned writes first rebalance the rows on the partition columns, so
+each partition value is written by as few tasks as its size needs:
+adaptive execution packs small values together and splits a large one
+(a big delivery, a busy year), instead of every task writing one small
+file per value it happens to hold.
 """
 
 from __future__ import annotations
@@ -24,12 +30,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _balanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   self_referencing: bool = False) -> DataFrame:
     """Overwrite the table at ``path`` with ``df``; returns the stored table."""
     if self_referencing:
         df = df.checkpoint(eager=True)
-    writer = df.write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,7 +47,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -45,5 +55,5 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
