@@ -340,7 +340,12 @@ def apply_delivery(wh: Warehouse, rows: DataFrame, load_no: int, job: str = "inc
         after = _rows_at(spark, wh.path("stg_climate_trace"), F.col("load_no") == load_no)
         c["inserted"] = after - before
         c["skipped"] = c["read"] - c["inserted"]
-    _merge_dimensions(wh, StagingBuild(wh), audit)
+    # Only this delivery can bring Climate Trace periods or units not stored
+    # yet, and a merge keeps every stored member, so the members are drawn
+    # from its partition alone rather than from the whole staging history.
+    fresh = StagingBuild(wh)
+    fresh.__dict__["stg_ct"] = fresh.stg_ct.filter(F.col("load_no") == load_no)
+    _merge_dimensions(wh, fresh, audit)
     build = StoredBuild(wh)
     staged = build.stg_ct.filter(F.col("load_no") == load_no)
     _write_facts(wh, build, audit, "incremental", delta=staged)
