@@ -256,7 +256,13 @@ def _write_facts(wh: Warehouse, build: Build, audit: Audit, mode: str,
                 c["inserted"] = _rows_at(wh.spark, wh.path(table))
                 c["skipped"] = c["read"] - c["inserted"]
             else:
-                fresh = fact.join(stored.select(*grain), list(grain), "left_anti")
+                # Only the partitions the delivery touches can hold its grains:
+                # its years (a calendar-bounded set) of Climate Trace.
+                years = [r[0] for r in fact.select("anio").distinct().collect()]
+                scope = stored.filter(F.col("anio").isin(years))
+                if "fuente_datos_codigo" in parts:
+                    scope = scope.filter(F.col("fuente_datos_codigo") == "CT")
+                fresh = fact.join(scope.select(*grain), list(grain), "left_anti")
                 keyed = keyed_fact(fresh, build, grain)
                 before = _rows_at(wh.spark, wh.path(table))
                 sinks.append_table(keyed, wh.path(table), parts)
