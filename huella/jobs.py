@@ -215,6 +215,11 @@ def emissions_by_department(spark, input_dir):
     return R.emissions_by_department(emissions_fact(b), b.dim_geography)
 
 
+def sector_share_by_year(spark, input_dir):
+    """Each unified sector's CO2e and share of its source's yearly total."""
+    return R.sector_share_by_year(fact_emissions(spark, input_dir))
+
+
 def top_subsectors(spark, input_dir):
     return R.top_subsectors(fact_emissions(spark, input_dir))
 

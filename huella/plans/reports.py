@@ -107,6 +107,23 @@ def emissions_by_department(fact: DataFrame, dim_geography: DataFrame,
         total("cantidad_emisiones_co2eq", "total_co2eq"))
 
 
+def sector_share_by_year(fact: DataFrame) -> DataFrame:
+    """Each unified sector's tonnes CO2e and share of its source's total per year.
+
+    Sums are exact; the share divides them as doubles and is null when the
+    year's total is zero. The window runs over the aggregated rows (sources x
+    years x sectors), never over fact rows.
+    """
+    from pyspark.sql import Window
+    sums = fact.groupBy("fuente_datos_codigo", "anio", "sector").agg(
+        F.sum("cantidad_emisiones_co2eq").alias("_s"))
+    year = F.sum("_s").over(Window.partitionBy("fuente_datos_codigo", "anio"))
+    share = F.col("_s").cast("double") / year.cast("double")
+    return sums.select("fuente_datos_codigo", "anio", "sector",
+                       F.round(F.col("_s"), 2).cast(MONEY).alias("total_co2eq"),
+                       F.when(year != 0, share).alias("participacion"))
+
+
 def top_subsectors(fact: DataFrame, k: int = 10) -> DataFrame:
     rows = fact.filter(F.trim(F.coalesce(F.col("subsector"), F.lit(""))) != "")
     agg = rows.groupBy("sector", "subsector").agg(total("cantidad_emisiones_co2eq", "total_co2eq"))

@@ -488,6 +488,13 @@ SELECT g.departamento, f.anio, CAST(count(*) AS BIGINT) AS filas,
 FROM fact f LEFT JOIN ({DIM_GEOGRAPHY}) g USING (codigo_ubigeo)
 WHERE f.fuente_datos_codigo = 'CT'
 GROUP BY 1, 2""")
+SECTOR_SHARE_BY_YEAR = _fact_query(f"""
+SELECT fuente_datos_codigo, anio, sector, {_total('cantidad_emisiones_co2eq', 'total_co2eq')},
+  CASE WHEN sum(sum(cantidad_emisiones_co2eq)) OVER (PARTITION BY fuente_datos_codigo, anio) <> 0
+    THEN CAST(sum(cantidad_emisiones_co2eq) AS DOUBLE)
+         / CAST(sum(sum(cantidad_emisiones_co2eq)) OVER (PARTITION BY fuente_datos_codigo, anio) AS DOUBLE)
+  END AS participacion
+FROM fact GROUP BY 1, 2, 3""")
 TOP_SUBSECTORS = _fact_query(f"""
 SELECT sector, subsector, {_total('cantidad_emisiones_co2eq', 'total_co2eq')}
 FROM fact WHERE trim(coalesce(subsector, '')) <> ''
