@@ -26,3 +26,16 @@ def test_broadcast_only_below_the_row_limit(spark):
     hinted = bounded_broadcast(small, max_rows=3)
     assert hinted is not small
     assert sorted(r.id for r in hinted.collect()) == [0, 1, 2]
+
+
+def test_command_line_stores_a_job_result(spark, smallest):
+    import os
+    import tempfile
+    from huella import jobs
+    from huella.__main__ import job_names, main
+    assert {"top_emitters", "fact_emissions", "full_load"} <= set(job_names())
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "top")
+    assert main(["top_emitters", smallest, out]) == 0
+    stored = spark.read.parquet(out)
+    assert Counter(map(tuple, stored.collect())) == Counter(
+        map(tuple, jobs.top_emitters(spark, smallest).collect()))
