@@ -107,3 +107,44 @@ def test_geojson_features_round_trip(spark, smallest):
              json.dumps(json.loads(r.coordinates)) if r.coordinates is not None else None)
             for r in df.collect())
     assert canonical(got) == canonical(gadm)
+
+
+def test_convert_inputs_writes_tables_the_jobs_read(spark, smallest):
+    from huella import jobs
+    root = tempfile.mkdtemp(prefix="run-")
+    ct = read_table(spark, smallest, "ct_source_emissions")
+    first, last = ct.agg(F.min("load_no"), F.max("load_no")).first()
+    deliveries = {}
+    for n in (first, last):
+        folder = _write_csv(ct.filter(F.col("load_no") == n).drop("load_no"), f"{root}/ct{n}/co2")
+        for name in os.listdir(folder):
+            if name.endswith(".csv"):
+                os.rename(os.path.join(folder, name),
+                          os.path.join(folder, "manufacturing_emissions_sources_v5_7_0.csv"))
+        deliveries[n] = f"{root}/ct{n}"
+    back = {v: k for k, v in files.FAOSTAT_HEADERS.items()}
+    gadm_path = os.path.join(root, "gadm.json")
+    features = [{"type": "Feature",
+                 "properties": {"GID_3": r.gid_3, "NAME_1": r.name_1, "NAME_2": r.name_2,
+                                "NAME_3": r.name_3, "TYPE_3": r.type_3},
+                 "geometry": {"type": r.geometry_type,
+                              "coordinates": json.loads(r.coordinates) if r.coordinates else None}}
+                for r in read_table(spark, smallest, "gadm_features").collect()]
+    with open(gadm_path, "w", encoding="utf-8") as fh:
+        json.dump({"type": "FeatureCollection", "features": features}, fh)
+    out = os.path.join(root, "inputs")
+    files.convert_inputs(
+        spark, out, climate_trace=deliveries,
+        edgar=_write_csv(read_table(spark, smallest, "edgar_monthly"), f"{root}/edgar"),
+        climate_watch=_write_csv(read_table(spark, smallest, "cw_annual"), f"{root}/cw"),
+        faostat=_write_csv(read_table(spark, smallest, "fao_emissions"), f"{root}/fao", back,
+                           bom=True),
+        gadm=gadm_path,
+        sector_crosswalk=_write_csv(read_table(spark, smallest, "sector_crosswalk"),
+                                    f"{root}/sectors"),
+        unit_crosswalk=_write_csv(read_table(spark, smallest, "unit_crosswalk"), f"{root}/units"))
+    got = {r.table_name: r.filas for r in jobs.table_counts(spark, out).collect()}
+    want = {r.table_name: r.filas for r in jobs.table_counts(spark, smallest).collect()}
+    want["ct_source_emissions"] = ct.filter(F.col("load_no").isin(first, last)).count()
+    assert got == want
+    assert jobs.top_emitters(spark, out).count() > 0
