@@ -36,18 +36,22 @@ def stage_climate_trace(spark: SparkSession, input_dir: str, max_load: int | Non
 
 
 def stage_edgar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The EDGAR monthly inventory under the warehouse's column names, all countries kept."""
     return S.without_positions(_build(spark, input_dir).stg_edgar)
 
 
 def stage_climate_watch(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Climate Watch annual totals under the warehouse's column names."""
     return S.without_positions(_build(spark, input_dir).stg_cw)
 
 
 def stage_faostat(spark: SparkSession, input_dir: str) -> DataFrame:
+    """FAOSTAT emissions, the eight renamed columns; areas are not filtered."""
     return S.without_positions(_build(spark, input_dir).stg_fao)
 
 
 def stage_districts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """District features with names and the polygon's first vertex as their point."""
     return S.without_positions(_build(spark, input_dir).stg_gadm)
 
 
@@ -60,6 +64,7 @@ def table_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 # -- dimensions --------------------------------------------------------------------
 
 def dim_time(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Time dimension: every month and year the sources report; annual periods are month 0."""
     return _build(spark, input_dir).dim_time
 
 
@@ -70,18 +75,22 @@ def extend_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def dim_geography(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Place dimension: one member per district of the boundary file plus the national member."""
     return _build(spark, input_dir).dim_geography
 
 
 def dim_sector(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sector dimension: distinct unified sectors per source classification."""
     return _build(spark, input_dir).dim_sector
 
 
 def dim_emission_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emission-type dimension: FAOSTAT elements plus the default total-emissions type."""
     return _build(spark, input_dir).dim_emission_type
 
 
 def dim_unit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Unit dimension: crosswalk units with their metadata plus every unit the sources use."""
     return _build(spark, input_dir).dim_unit
 
 
@@ -122,18 +131,22 @@ def _source_fact(spark, input_dir, source) -> DataFrame:
 
 
 def emissions_climate_trace(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Climate Trace rows of the emissions fact, at district level."""
     return _source_fact(spark, input_dir, "CT")
 
 
 def emissions_edgar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """EDGAR rows of the emissions fact (national, monthly)."""
     return _source_fact(spark, input_dir, "EDGAR")
 
 
 def emissions_climate_watch(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Climate Watch rows of the emissions fact (national, annual, already CO2e)."""
     return _source_fact(spark, input_dir, "CW")
 
 
 def emissions_faostat(spark: SparkSession, input_dir: str) -> DataFrame:
+    """FAOSTAT rows of the emissions fact (national, annual, with emission type)."""
     return _source_fact(spark, input_dir, "FAOSTAT")
 
 
@@ -143,6 +156,7 @@ def emissions_fact(build: Build) -> DataFrame:
 
 
 def fact_emissions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The emissions fact of all four sources: one row per grain, original units and tCO2e."""
     return emissions_fact(_build(spark, input_dir))
 
 
@@ -167,16 +181,19 @@ def activity_fact(build: Build) -> DataFrame:
 
 
 def fact_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The activity fact: Climate Trace activity, capacity and factor, raw and in base units."""
     return activity_fact(_build(spark, input_dir))
 
 
 def activity_reject_account(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Climate Trace rows offered to the activity fact: loaded, collided, rejected by reason."""
     b = _build(spark, input_dir)
     acc = FX.account(b.settled_activity, "cantidad_actividad")
     return acc.select("outcome", "filas")
 
 
 def fact_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Constraint violations of the emissions fact: missing keys or measures, repeated grains."""
     fact = fact_emissions(spark, input_dir)
     not_null = [c for c in EMISSIONS_COLUMNS if c != "subsector"]
     return check_constraints(fact, not_null, EMISSIONS_GRAIN)
@@ -185,27 +202,33 @@ def fact_constraint_check(spark: SparkSession, input_dir: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------------
 
 def emissions_row_count(spark, input_dir):
+    """Row count of the emissions fact."""
     return R.emissions_row_count(fact_emissions(spark, input_dir))
 
 
 def rows_by_source(spark, input_dir):
+    """Emissions fact rows per data source."""
     return R.rows_by_source(fact_emissions(spark, input_dir))
 
 
 def emissions_null_profile(spark, input_dir):
+    """Null counts of the emissions fact's seven member keys and two measures."""
     b = _build(spark, input_dir)
     return R.emissions_null_profile(R.attach_keys(emissions_fact(b), b))
 
 
 def co2e_by_source(spark, input_dir):
+    """Tonnes CO2e per data source."""
     return R.co2e_by_source(fact_emissions(spark, input_dir))
 
 
 def co2e_by_gas_and_source(spark, input_dir):
+    """Tonnes CO2e per gas and data source."""
     return R.co2e_by_gas_and_source(fact_emissions(spark, input_dir))
 
 
 def co2e_by_year(spark, input_dir):
+    """Tonnes CO2e per year over all sources; overlapping sources are added, as a load check."""
     return R.co2e_by_year(fact_emissions(spark, input_dir))
 
 
@@ -221,10 +244,12 @@ def sector_share_by_year(spark, input_dir):
 
 
 def top_subsectors(spark, input_dir):
+    """The ten unified sector and subsector pairs with the most CO2e, non-blank subsectors only."""
     return R.top_subsectors(fact_emissions(spark, input_dir))
 
 
 def top_emitters(spark, input_dir):
+    """The ten source, sector and gas combinations with the most CO2e."""
     return R.top_emitters(fact_emissions(spark, input_dir))
 
 
@@ -234,76 +259,93 @@ def _reconcile(spark, input_dir, fn):
 
 
 def reconcile_climate_trace(spark, input_dir):
+    """Climate Trace staging rows against Climate Trace fact rows."""
     return _reconcile(spark, input_dir, R.reconcile_climate_trace)
 
 
 def reconcile_edgar(spark, input_dir):
+    """EDGAR staging rows of the country and three gases against EDGAR fact rows."""
     return _reconcile(spark, input_dir, R.reconcile_edgar)
 
 
 def reconcile_climate_watch(spark, input_dir):
+    """Climate Watch staging rows against Climate Watch fact rows."""
     return _reconcile(spark, input_dir, R.reconcile_climate_watch)
 
 
 def reconcile_faostat(spark, input_dir):
+    """FAOSTAT staging rows against FAOSTAT fact rows."""
     return _reconcile(spark, input_dir, R.reconcile_faostat)
 
 
 def list_emission_types(spark, input_dir):
+    """The emission-type members in key order."""
     return R.list_emission_types(_build(spark, input_dir).dim_emission_type)
 
 
 def sectors_by_origin(spark, input_dir):
+    """Sector members per source classification."""
     return R.sectors_by_origin(_build(spark, input_dir).dim_sector)
 
 
 def places_by_level(spark, input_dir):
+    """Place members per geographic level."""
     return R.places_by_level(_build(spark, input_dir).dim_geography)
 
 
 def unit_usage(spark, input_dir):
+    """Emissions fact rows per unit."""
     b = _build(spark, input_dir)
     return R.unit_usage(emissions_fact(b), b.dim_unit)
 
 
 def gas_usage(spark, input_dir):
+    """Emissions fact rows per gas."""
     b = _build(spark, input_dir)
     return R.gas_usage(emissions_fact(b), b.dim_gas)
 
 
 def emission_type_usage(spark, input_dir):
+    """Emissions fact rows per emission type."""
     b = _build(spark, input_dir)
     return R.emission_type_usage(emissions_fact(b), b.dim_emission_type)
 
 
 def activity_row_count(spark, input_dir):
+    """Row count of the activity fact."""
     return R.activity_row_count(fact_activity(spark, input_dir))
 
 
 def activity_null_profile(spark, input_dir):
+    """Null counts of the activity fact's six member keys."""
     b = _build(spark, input_dir)
     fact = activity_fact(b).withColumn("fuente_datos_codigo", F.lit("CT"))
     return R.activity_null_profile(R.attach_keys(fact, b))
 
 
 def activity_sample(spark, input_dir):
+    """Five activity fact rows, the same five on every run (first in grain order)."""
     return R.activity_sample(fact_activity(spark, input_dir))
 
 
 def top_activity(spark, input_dir):
+    """The eight sector and subsector pairs with the largest activity in base units."""
     return R.top_activity(fact_activity(spark, input_dir))
 
 
 def top_capacity(spark, input_dir):
+    """The eight sector and subsector pairs with the largest capacity in base units."""
     return R.top_capacity(fact_activity(spark, input_dir))
 
 
 def activity_unit_usage(spark, input_dir):
+    """Activity fact rows per activity unit, with its name, category and base unit."""
     b = _build(spark, input_dir)
     return R.activity_unit_usage(activity_fact(b), b.dim_unit)
 
 
 def activity_by_year(spark, input_dir):
+    """Total activity in base units per year; unlike units are added, as a load check."""
     return R.activity_by_year(fact_activity(spark, input_dir))
 
 
@@ -316,32 +358,38 @@ def roll_forward(spark: SparkSession, input_dir: str) -> DataFrame:
 # -- series and forecasts ------------------------------------------------------------
 
 def monthly_series(spark, input_dir):
+    """Monthly EDGAR CO2e per gas and unified sector, subsectors pooled."""
     from huella.plans.series import monthly_series as ms
     return ms(_build(spark, input_dir).emissions)
 
 
 def annual_series(spark, input_dir):
+    """Climate Watch and FAOSTAT CO2e per source, gas, sector, subsector and year."""
     from huella.plans.series import annual_series as an
     return an(_build(spark, input_dir).emissions)
 
 
 def monthly_series_grid(spark, input_dir):
+    """Each monthly EDGAR series on a regular month grid, gaps left empty."""
     from huella.plans.series import monthly_grid, monthly_series as ms
     return monthly_grid(ms(_build(spark, input_dir).emissions))
 
 
 def longest_series(spark, input_dir):
+    """The five monthly EDGAR series with the most observations."""
     from huella.plans.series import longest_series as ls, monthly_series as ms
     return ls(ms(_build(spark, input_dir).emissions), K.ARIMA_SERIES)
 
 
 def forecast_annual_linear(spark, input_dir):
+    """Ten-year linear forecasts with 95% intervals for annual series of five or more points."""
     from huella.plans.forecast import forecast_annual_linear as fal
     from huella.plans.series import annual_series as an
     return fal(an(_build(spark, input_dir).emissions))
 
 
 def forecast_monthly_linear(spark, input_dir):
+    """120-month linear forecasts with 95% intervals for every monthly EDGAR series."""
     from huella.plans.forecast import forecast_monthly_linear as fml
     return fml(monthly_series_grid(spark, input_dir))
 
@@ -353,6 +401,7 @@ def forecast_sarima(spark, input_dir):
 
 
 def forecast_monthly(spark, input_dir):
+    """120-month forecasts of each monthly EDGAR series: seasonal ARIMA for the longest, else linear."""
     from huella.plans.forecast import forecast_monthly as fm
     return fm(monthly_series_grid(spark, input_dir), longest_series(spark, input_dir))
 
@@ -377,10 +426,12 @@ def forecast_backtest(spark, input_dir):
 
 
 def fact_forecasts(spark, input_dir):
+    """History and forecasts of every series in one table: model, source, period, gas, sector."""
     return forecasts(_build(spark, input_dir))
 
 
 def forecast_summary(spark, input_dir):
+    """Forecast rows and total CO2e per source, model and history flag."""
     from huella.plans.forecast import forecast_summary as fsum
     return fsum(forecasts(_build(spark, input_dir)))
 
@@ -393,15 +444,18 @@ def _mining_series(b: Build) -> DataFrame:
 
 
 def mining_series(spark, input_dir):
+    """Annual CO2e per source, gas, sector and year from annual fact rows only."""
     return _mining_series(_build(spark, input_dir))
 
 
 def series_profile(spark, input_dir):
+    """Mean level and relative linear trend of each annual series of five or more points."""
     from huella.plans.mining import series_profile as sp
     return sp(_mining_series(_build(spark, input_dir)))
 
 
 def standardize_profiles(spark, input_dir):
+    """z-scores of each series profile's mean level and trend (population deviation)."""
     from huella.plans.mining import series_profile as sp, standardize
     z = standardize(sp(_mining_series(_build(spark, input_dir))))
     return z.select("fuente_datos_codigo", "gas_codigo", "sector", "subsector",
@@ -415,6 +469,7 @@ def mining_clusters(spark, input_dir):
 
 
 def mining_features(spark, input_dir):
+    """Each annual series point labelled ALTO or BAJO against the median of all points."""
     from huella.plans.mining import label_by_median
     return label_by_median(_mining_series(_build(spark, input_dir)))
 
@@ -434,23 +489,27 @@ def classify_emission_level(spark, input_dir):
 
 
 def tree_rules(spark, input_dir):
+    """The fitted decision tree as one row of readable rules, with its accuracy."""
     from huella.plans.mining import rules_table
     model, accuracy, _ = _tree(spark, input_dir)
     return rules_table(spark, model, accuracy)
 
 
 def feature_importance(spark, input_dir):
+    """Importance of gas, sector and year in the fitted decision tree."""
     from huella.plans.mining import importance_table
     model, _, _ = _tree(spark, input_dir)
     return importance_table(spark, model)
 
 
 def mining_anomalies(spark, input_dir):
+    """Isolation-forest score and flag of every point of each eligible annual series."""
     from huella.plans.mining import detect_anomalies
     return detect_anomalies(_mining_series(_build(spark, input_dir)))
 
 
 def anomaly_summary(spark, input_dir):
+    """Points scored, anomalies flagged and their percentage."""
     from huella.plans.mining import anomaly_summary as summary
     return summary(mining_anomalies(spark, input_dir))
 
@@ -514,11 +573,13 @@ def audit_load(spark, input_dir):
 
 
 def audit_report(spark, input_dir, load_type: str = "FULL"):
+    """Steps of one load type in order, with their total duration."""
     from huella.plans.loads import audit_report as report
     return report(_audited(spark, input_dir), load_type)
 
 
 def compare_loads(spark, input_dir):
+    """Steps, rows inserted and duration per load type and status."""
     from huella.plans.loads import compare_loads as compare
     return compare(_audited(spark, input_dir))
 
