@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from huella.llm.bpe import byte_symbols
 from huella.llm.tables import map_tasks, stored
 
 #: How byte-level BPE of this family splits a text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words and space-separated parts whose ids a task keeps at hand.
-CACHED = 300_000
+CACHED = 500_000
 _ID_BYTES = 4
 
 
@@ -57,13 +58,23 @@ class TextIds:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        words = _Ids(self.whole)
+        special = regex.compile("|".join(
+            regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        symbols = str.maketrans({chr(b): c for b, c in byte_symbols().items()})
+        pieces_of = self.tokenizer.model.tokenize
+
+        def word(text: str) -> bytes:
+            text = text.encode("utf-8").decode("latin-1").translate(symbols)
+            return array.array("I", [piece.id for piece in pieces_of(text)]).tobytes()
+
+        words = _Ids(word)
 
         def part(text: str) -> bytes:
+            if text.isalpha():
+                return words[" " + text]
             if not text or text[0].isspace() or text[-1].isspace():
                 raise ValueError("white space beside a space")
-            if any(s in text for s in self.special):
+            if special.search(text):
                 return self.whole(" " + text)
             return b"".join(map(words.__getitem__, WORDS.findall(" " + text)))
 
