@@ -142,8 +142,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     Documents whose ``crc32(id as text) mod folds`` is 0 are held out: their
     labels teach nothing. Remainder 1 calibrates the score (on at most
     ``CALIBRATION_ROWS`` documents), all others are counted by the two models.
-    Null texts are empty; rows without an id are left out and repeated ids are
-    one document; labels that are null, or repeated with different values, are
+    Null texts are empty, and empty and blank ones score the
+    share of toxic documents. Rows without an id are left out and repeated ids are one
+    document; labels that are null, or repeated with different values, are
     read as absent and as the highest. Without labels of both classes every
     score is 0.
     """
@@ -168,7 +169,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
 
     def judge(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            yield (doc_id, *map(float, evidence(text, ratios.value)))
+            found = map(float, evidence(text, ratios.value)) if text.strip() else (None,) * 3
+            yield (doc_id, *found)
 
     found = stored(map_tasks(texts, judge, "doc_id long, overall double, passage double, "
                                            "passages double"), "toxic-evidence")
@@ -176,6 +178,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     sample = (found.join(marks.filter("fold = 1"), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS)
               .select(*evidences, "toxic").toPandas())
+    usual = float(sample["toxic"].mean()) if len(sample) else 0.0
+    sample = sample.dropna()
     if sample["toxic"].nunique() < 2:
         slopes, intercept = np.array([0.0, 10.0, 0.0]), -10.0
     else:
@@ -184,5 +188,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     for name, slope in zip(evidences, slopes, strict=True):
         total = total + F.col(name) * F.lit(float(slope))
     return found.select("doc_id", (fold == 0).alias("held_out"),
-                        (1 / (1 + F.exp(-total))).alias("score")).withColumn(
+                        F.coalesce(1 / (1 + F.exp(-total)), F.lit(usual)).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
