@@ -86,21 +86,23 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     for ``texts`` of ``doc_id, text``."""
     found = map_arrays(texts, _stretches,
                        "bucket long, content long, doc_id long, first int, size int")
-    buckets = stored(found.groupBy("bucket").count().filter("count > 1").select("bucket"),
-                     "buckets")
-    shared = stored(found.join(bounded_broadcast(buckets, SENT_ROWS), "bucket", "left_semi"),
-                    "members")
+    # A bucket whose members have equal surroundings is settled by itself.
+    buckets = stored(found.groupBy("bucket").agg(
+        F.count("*").alias("number"), (F.min("content") == F.max("content")).alias("equal"))
+        .filter("number > 1").drop("number"), "buckets")
+    shared = stored(found.join(bounded_broadcast(buckets, SENT_ROWS), "bucket"), "members")
+    mixed = shared.filter("not equal")
 
     # First refinement: by all that the strings around a gram cover.
-    contents = stored(shared.groupBy("bucket", "content").agg(
+    contents = stored(mixed.groupBy("bucket", "content").agg(
         F.count("*").alias("number"), F.min(F.struct("doc_id", "first", "size")).alias("one")),
         "contents")
-    settled = shared.join(bounded_broadcast(stored(
-        contents.filter("number > 1").select("bucket", "content"), "settled"), SENT_ROWS),
-        ["bucket", "content"], "left_semi").select("doc_id", "first", "size")
-    mixed = stored(contents.groupBy("bucket").count().filter("count > 1").select("bucket"), "mixed")
-    asked = stored(contents.join(bounded_broadcast(mixed, SENT_ROWS), "bucket", "left_semi")
-                   .groupBy("one.doc_id").agg(F.collect_list("one").alias("places")), "open")
+    repeated = stored(contents.filter("number > 1").select("bucket", "content"), "settled")
+    settled = shared.filter("equal").drop("equal").union(
+        mixed.drop("equal").join(bounded_broadcast(repeated, SENT_ROWS), ["bucket", "content"],
+                                 "left_semi")).select("doc_id", "first", "size")
+    asked = stored(contents.groupBy("one.doc_id").agg(F.collect_list("one").alias("places")),
+                   "open")
     chosen = texts.join(bounded_broadcast(asked.select("doc_id"), SENT_ROWS), "doc_id", "left_semi")
     around = stored(map_tasks(packed(chosen).join(asked, "doc_id"), _surroundings,
                               "doc_id long, stretch int, text binary"), "surroundings")
