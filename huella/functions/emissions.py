@@ -37,7 +37,10 @@ def gwp(gas, table: dict[str, int] | None = None) -> Column:
 
 
 def round_measure(c, scale: int = 6) -> Column:
-    """Half-up rounding to ``scale`` decimals, stored as decimal(18, scale)."""
+    """Half-up rounding to ``scale`` decimals, stored as decimal(18, scale).
+
+    A value that does not fit is an error, not a null.
+    """
     return F.round(_col(c), scale).cast(f"decimal(18,{scale})")
 
 
@@ -51,7 +54,7 @@ def to_co2e(value, gas, tonnes_per_unit: int, use_gwp: bool = True,
     factor = F.lit(tonnes_per_unit)
     if use_gwp:
         factor = factor * gwp(gas, table)
-    return _col(value).cast(PARSE_TYPE) * factor.cast("decimal(7,0)")
+    return _col(value).cast(PARSE_TYPE) * factor.cast(PARSE_TYPE)
 
 
 def upper_gas(c) -> Column:

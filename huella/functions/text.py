@@ -10,10 +10,9 @@ _EDGE_SPACE = r"^\s+|\s+$"
 # A plain decimal number with optional sign and exponent; rejects NaN,
 # Infinity, hexadecimal and Java-style suffixes such as "1.5d".
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Exact decimal for measures read from text or raw columns: 12 integer digits
-# and 18 decimals, so that a product with a 7-digit integer factor still fits
-# in 38 digits and is rounded only once.
-PARSE_TYPE = "decimal(30,18)"
+# Exact decimal for measures read from text or raw columns, as wide as Spark has.
+# The product of two such numbers keeps six decimals and is rounded once.
+PARSE_TYPE = "decimal(38,18)"
 
 
 def _col(c) -> Column:
@@ -41,9 +40,14 @@ def is_blank(c) -> Column:
 
 
 def parse_decimal(c) -> Column:
-    """Exact value of a numeric text, or null when blank, malformed or not finite."""
+    """Exact value of a numeric text, or null when blank, malformed or not finite.
+
+    A finite number of more than 20 integer digits stops the job: reading it as
+    missing would change results without a word.
+    """
     text = strip(_col(c))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(PARSE_TYPE))
+    too_large = F.raise_error(F.concat(F.lit("number too large to hold: "), text)).cast(PARSE_TYPE)
+    return F.when(text.rlike(NUMBER_PATTERN), F.coalesce(text.try_cast(PARSE_TYPE), too_large))
 
 
 def parse_number(c, default=None) -> Column:

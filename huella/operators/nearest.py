@@ -14,17 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from huella.functions.geo import district_province, source_province
-from huella.operators.lookups import BROADCAST_MAX_ROWS
+from huella.operators.lookups import bounded_broadcast
 
-# Largest number of districts compared per point.
-MAX_DISTRICTS = 200_000
-
-
-def _checked(df: DataFrame, limit: int) -> DataFrame:
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{n} candidate rows exceed the broadcast limit of {limit}")
-    return F.broadcast(df)
+# Districts, at most, that travel to the points at once.
+DISTRICTS_AT_ONCE = 200_000
 
 
 def province_candidates(districts: DataFrame) -> DataFrame:
@@ -56,7 +49,7 @@ def nearest_in_province(df: DataFrame, candidates: DataFrame, geometry_ref: str,
     zero coordinate gives the province's district with the smallest code.
     Districts of other provinces are never chosen, even when nearer.
     """
-    table = _checked(candidates, BROADCAST_MAX_ROWS)
+    table = bounded_broadcast(candidates)
     la, lo = F.col(lat), F.col(lon)
     no_point = la.isNull() | lo.isNull() | (la == 0) | (lo == 0)
     joined = (df.select("*", source_province(F.col(geometry_ref)).alias("_province"))
@@ -68,25 +61,26 @@ def nearest_in_province(df: DataFrame, candidates: DataFrame, geometry_ref: str,
 
 
 def nearest_overall(points: DataFrame, districts: DataFrame, lat: str = "lat",
-                    lon: str = "lon") -> DataFrame:
+                    lon: str = "lon", at_once: int = DISTRICTS_AT_ONCE) -> DataFrame:
     """Add ``codigo_ubigeo`` and ``distance_sq``: the nearest of all districts.
 
-    All districts travel as one array in a one-row broadcast table joined
-    on a constant, so each point is one row and its minimum is computed in
-    place.
+    Districts travel as an array in a one-row broadcast table joined on a
+    constant, so each point is one row and its minimum is computed in place.
+    More than ``at_once`` of them travel in several such tables, one after
+    another, and each point keeps the best so far.
     """
     cand = F.struct(F.col("codigo_ubigeo").alias("code"),
                     F.col("lat").cast("double").alias("lat"),
                     F.col("lon").cast("double").alias("lon"))
-    n = districts.count()
-    if n > MAX_DISTRICTS:
-        raise ValueError(f"{n} districts exceed the limit of {MAX_DISTRICTS}")
-    table = (districts.agg(F.array_sort(F.collect_list(cand)).alias("_cands"))
-             .withColumn("_one", F.lit(1)))
-    best = _argmin(F.col("_cands"), F.col(lat), F.col(lon))
-    return (points.withColumn("_one", F.lit(1))
-            .join(F.broadcast(table), "_one")
-            .withColumn("_best", F.when(F.size("_cands") > 0, best))
-            .select(*points.columns,
-                    F.col("_best.code").alias("codigo_ubigeo"),
-                    F.col("_best.d").alias("distance_sq")))
+    parts = max(1, -(-districts.count() // at_once))
+    found = points.withColumns({"_one": F.lit(1),
+                                "_best": F.lit(None).cast("struct<d:double,code:string>")})
+    for part in range(parts):
+        table = (districts.filter(F.pmod(F.hash("codigo_ubigeo"), F.lit(parts)) == part)
+                 .agg(F.array_sort(F.collect_list(cand)).alias("_cands")).withColumn("_one", F.lit(1)))
+        best = _argmin(F.col("_cands"), F.col(lat), F.col(lon))
+        found = found.join(F.broadcast(table), "_one").withColumn(
+            "_best", F.least("_best", best) if part else best).drop("_cands")
+    return found.select(*points.columns,
+                        F.col("_best.code").alias("codigo_ubigeo"),
+                        F.col("_best.d").alias("distance_sq"))

@@ -28,14 +28,16 @@ class Build:
     Dimensions and lookup tables are small; each is computed once and
     checkpointed to the cluster's checkpoint folder, so the fact plans that
     use them start from a short scan instead of re-deriving (and
-    re-analysing) their whole lineage. Without a checkpoint folder they stay
-    lazy.
+    re-analysing) their whole lineage. On a cluster without a checkpoint folder
+    that is an error.
     """
 
     def __init__(self, inputs: Inputs, materialize: bool = True):
         self.inputs = inputs
         self.spark: SparkSession = inputs.spark
-        self._materialize = materialize and _has_checkpoint_dir(self.spark)
+        self._materialize = materialize
+        if materialize:
+            checkpoint_dir(self.spark)
 
     def small(self, df: DataFrame) -> DataFrame:
         """Compute a small table once and cut its lineage."""
@@ -159,14 +161,6 @@ class Build:
         return code_set(self.dim_emission_type, "tipo_emision_codigo")
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        checkpoint_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 _BUILDS: dict[tuple, Build] = {}
 
 # Warehouses holding one audited full and incremental load, by (session, input folder).

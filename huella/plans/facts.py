@@ -339,7 +339,7 @@ def _unit_factors(build: Build) -> DataFrame:
     f = F.col("factor_conversion")
     return build.dim_unit.select(
         F.col("unidad_codigo").alias("_member"),
-        F.when(f.isNull() | (f == 0), F.lit(1)).otherwise(f).cast("decimal(20,10)").alias("_factor"))
+        F.when(f.isNull() | (f == 0), F.lit(1)).otherwise(f).cast(PARSE_TYPE).alias("_factor"))
 
 
 def activity_observations(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
@@ -387,7 +387,7 @@ def activity_observations(build: Build, ct_staging: DataFrame | None = None) ->
         keep(round_measure(F.col("_act"))).alias("cantidad_actividad"),
         keep(round_measure(F.col("_act") * F.col("_af"))).alias("cantidad_actividad_base"),
         keep(round_measure(F.col("_cap"))).alias("cantidad_capacidad"),
-        keep(round_measure(F.col("_cap") * F.coalesce(F.col("_cf"), F.lit(1))))
+        keep(round_measure(F.col("_cap") * F.coalesce(F.col("_cf"), F.lit(1).cast(PARSE_TYPE))))
         .alias("cantidad_capacidad_base"),
         keep(round_measure(F.col("_ef"))).alias("factor_emision_valor"),
         F.col("reject_reason"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from huella.session import checkpoint_dir
 from huella import constants as K
 from huella.functions.stats import t975
 from huella.plans.series import ANNUAL_KEY, MONTHLY_KEY, month_index
@@ -102,7 +103,8 @@ def forecast_sarima(grid: DataFrame, chosen: DataFrame,
 def forecast_monthly(grid: DataFrame, chosen: DataFrame,
                      horizon: int = K.FORECAST_MONTHS) -> DataFrame:
     """Seasonal ARIMA for the chosen series, linear for the rest and for failed fits."""
-    arima = forecast_sarima(grid, chosen, horizon)
+    checkpoint_dir(grid.sparkSession)
+    arima = forecast_sarima(grid, chosen, horizon).checkpoint()  # used twice, fitted once
     fitted = arima.select(*MONTHLY_KEY).distinct()
     linear = (forecast_monthly_linear(grid, horizon)
               .join(F.broadcast(fitted), MONTHLY_KEY, "left_anti"))

@@ -45,15 +45,11 @@ def table_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     for name in INPUT_SCHEMAS:
         try:
             df = read_table(spark, input_dir, name)
-            df.schema  # resolves the files now, so a missing table is caught here
-            part = df.agg(F.count(F.lit(1)).cast("bigint").alias("filas"))
+            rows = df.count()  # here, so that missing and broken files are both caught
         except Exception:  # an unreadable table is reported, not fatal
-            part = spark.range(1).select(F.lit(None).cast("bigint").alias("filas"))
-        parts.append(part.select(F.lit(name).alias("table_name"), "filas"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rows = None
+        parts.append((name, rows))
+    return spark.createDataFrame(parts, "table_name string, filas bigint")
 
 
 def roll_forward(cw: DataFrame, rate: float = K.GROWTH_RATE) -> DataFrame:
@@ -149,7 +145,7 @@ class Audit:
         try:
             yield counts
         except Exception as exc:
-            status, error = "ERROR", str(exc)[:2000]
+            status, error = "ERROR", str(exc)
             raise
         finally:
             from decimal import Decimal
@@ -194,7 +190,8 @@ def _stage_all(wh: Warehouse, inputs: Inputs, audit: Audit) -> None:
             part = ["load_no"] if key == "ct" else None
             sinks.replace_table(make(), wh.path(table), part)
             c["inserted"] = _rows_at(wh.spark, wh.path(table))
-            c["read"] = c["inserted"]
+            c["read"] = getattr(inputs, key).count()
+            c["skipped"] = c["read"] - c["inserted"]
 
 
 def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit) -> None:
@@ -214,8 +211,8 @@ def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit) -> None:
                 merged = merged.checkpoint(eager=True)
                 before = stored.count()
                 c["inserted"] = merged.count() - before
-                c["updated"] = 0 if insert_only else members.join(
-                    stored.select(*keys), keys).count()
+                c["updated"] = 0 if insert_only else stored.exceptAll(
+                    merged.select(stored.columns)).count()
             c["read"] = members.count()
             sinks.replace_table(merged, wh.path(table))
 

@@ -110,13 +110,17 @@ def _filter_residuals(w, mu, ar_lags, ar, ma_lags, ma):
     return e[start:], e
 
 
-def fit(w: np.ndarray, p: int, q: int, P: int, Q: int, constant: bool):
-    """Hannan-Rissanen estimates; returns (aic, params) or None."""
+def fit(w: np.ndarray, p: int, q: int, P: int, Q: int, constant: bool, first_scored: int):
+    """Hannan-Rissanen estimates; returns (aic, params) or None.
+
+    The score counts residuals from ``first_scored`` on. It is the same for all
+    candidates of a series, so their scores compare whatever the unit.
+    """
     ar_lags, ma_lags = _lags(p, P), _lags(q, Q)
     n = len(w)
     k = len(ar_lags) + len(ma_lags) + int(constant)
     start = max(ar_lags + ma_lags + [0])
-    if n - start <= k + 5:
+    if start > first_scored or n - first_scored <= k + 5:
         return None
     mu = w.mean() if constant else 0.0
     x = w - mu
@@ -147,7 +151,7 @@ def fit(w: np.ndarray, p: int, q: int, P: int, Q: int, constant: bool):
         return None
     if ma_lags and not _stable(ma_lags, -ma):
         return None
-    resid, _ = _filter_residuals(w, mu, ar_lags, ar, ma_lags, ma)
+    resid = _filter_residuals(w, mu, ar_lags, ar, ma_lags, ma)[1][first_scored:]
     sse = float(np.dot(resid, resid))
     m_eff = len(resid)
     if not np.isfinite(sse) or sse <= 0 or m_eff <= k:
@@ -171,6 +175,7 @@ def _stable(lags, coefs) -> bool:
 def stepwise(w: np.ndarray, constant: bool, seasonal: bool):
     """Hyndman-Khandakar stepwise search over (p, q, P, Q)."""
     seen: dict[tuple, object] = {}
+    first_scored = max(_lags(MAX_P, MAX_SP) + _lags(MAX_Q, MAX_SQ)) if seasonal else max(MAX_P, MAX_Q)
 
     def score(order):
         if order in seen:
@@ -178,7 +183,7 @@ def stepwise(w: np.ndarray, constant: bool, seasonal: bool):
         p, q, P, Q = order
         ok = (0 <= p <= MAX_P and 0 <= q <= MAX_Q and 0 <= P <= MAX_SP and 0 <= Q <= MAX_SQ
               and (seasonal or (P == 0 and Q == 0)))
-        seen[order] = fit(w, p, q, P, Q, constant) if ok else None
+        seen[order] = fit(w, p, q, P, Q, constant, first_scored) if ok else None
         return seen[order]
 
     starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,11 +88,21 @@ def read_climate_trace_csv(spark: SparkSession, roots: str | Sequence[str], load
                            glob: str = CLIMATE_TRACE_GLOB, multi_line: bool = False) -> DataFrame:
     """One Climate Trace delivery: every matching CSV under ``roots``, recursively.
 
-    ``load_no`` numbers the delivery; it is what orders restated rows.
+    ``load_no`` numbers the delivery; it is what orders restated rows. Files may
+    have their columns in different orders: those with the same header are read
+    together, and each group is bound by its own.
     """
-    raw = _csv(spark, roots, multi_line, recursive=True, glob=glob)
-    without_load = [f for f in schemas.CT_SOURCE_EMISSIONS.fields if f.name != "load_no"]
-    rows = bind_by_name(raw, T.StructType(without_load))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", glob).load(roots if isinstance(roots, str) else list(roots))
+             .select("path").orderBy("path"))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for (path,) in files.toLocalIterator():  # names only; a delivery is some tens of files
+        by_header.setdefault(tuple(_csv(spark, path, multi_line).columns), []).append(path)
+    without_load = T.StructType([f for f in schemas.CT_SOURCE_EMISSIONS.fields
+                                 if f.name != "load_no"])
+    groups = [bind_by_name(_csv(spark, paths, multi_line), without_load)
+              for paths in by_header.values()]
+    rows = reduce(DataFrame.unionByName, groups) if groups else spark.createDataFrame([], without_load)
     return rows.withColumn("load_no", F.lit(load_no).cast("int"))
 
 

@@ -39,7 +39,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Overwrite the table at ``path`` with ``df``; returns the stored table."""
     if self_referencing:
         df = df.checkpoint(eager=True)
-    writer = _balanced(df, partition_by).write.mode("overwrite")
+    # Static: partitions that the new content lacks go, whatever the session's setting.
+    writer = (_balanced(df, partition_by).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
