@@ -18,6 +18,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict, deque
 from collections.abc import Iterable
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
             for piece, (start, stop) in enumerate(zip(edges, edges[1:])):
                 part = ids[start * _ID_BYTES:stop * _ID_BYTES]
                 row = doc_id, piece, start, stop - start, zlib.crc32(part)
-                yield (*row, part.cast("I").tolist()) if with_ids else row
+                yield (*row, np.frombuffer(part, dtype=np.int32)) if with_ids else row
 
     return map_tasks(docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text"),
                      cut, "doc_id long, piece int, start long, length long, ids_crc32 long"

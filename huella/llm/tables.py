@@ -72,7 +72,7 @@ def map_tasks(df: DataFrame, rows_of: Callable[[Iterator[tuple]], Iterable[tuple
         waiting: list[tuple] = []
         for row in rows_of(_rows(batches)):
             waiting.append(row)
-            if len(waiting) == 4096:
+            if len(waiting) == 1024:
                 yield _batch(waiting, arrow)
                 waiting = []
         if waiting:
