@@ -17,8 +17,9 @@ from huella.operators.constraints import check_constraints
 from huella.operators.nearest import nearest_overall
 from huella.plans import dimensions as D
 from huella.plans import facts as FX
+from huella.plans import quality as Q
 from huella.plans import reports as R
-from huella.plans.context import Build, build_from_inputs
+from huella.plans.context import Build, build_from_inputs, reused
 from huella.schemas import EMISSIONS_COLUMNS, EMISSIONS_GRAIN
 from huella.sources import staging as S
 from huella.sources.inputs import Inputs
@@ -176,6 +177,26 @@ def restatement_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return FX.restatements(FX.climate_trace_observations(_build(spark, input_dir)))
 
 
+def unplaced_by_reason(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Climate Trace rows and tonnes that no district rollup has, by why they were not placed."""
+    return Q.unplaced_by_reason(_build(spark, input_dir))
+
+
+def unmapped_sectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Source sectors that the crosswalk does not resolve, with the rows and tonnes they cost."""
+    return Q.unmapped_sectors(FX.observations(_build(spark, input_dir)))
+
+
+def emission_factor_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emissions per unit of activity that Climate Trace rows imply, beside the factors they state."""
+    return Q.emission_factor_check(_build(spark, input_dir))
+
+
+def source_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far two sources agree on a sector and gas over the years that both report."""
+    return Q.source_agreement(fact_emissions(spark, input_dir))
+
+
 def activity_fact(build: Build) -> DataFrame:
     return build.activity
 
@@ -554,17 +575,17 @@ def _audited(spark: SparkSession, input_dir: str) -> DataFrame:
     The loads run once per session and input folder; the audit reports of
     that session all describe the same runs.
     """
-    from huella.plans.context import AUDITED_RUNS
     from huella.plans.loads import Warehouse
     from huella.plans.loads import full_load as load, incremental_load as apply
-    key = (id(spark), input_dir)
-    if key not in AUDITED_RUNS:
+
+    def run() -> str:
         root = _scratch_warehouse(spark)
         n = _last_delivery(spark, input_dir)
         load(spark, input_dir, root, ct_max_load=n - 1)
         apply(spark, input_dir, root, n)
-        AUDITED_RUNS[key] = root
-    return Warehouse(spark, AUDITED_RUNS[key]).read("etl_audit_log")
+        return root
+
+    return Warehouse(spark, reused(spark, input_dir, "audited", run)).read("etl_audit_log")
 
 
 def audit_load(spark, input_dir):

@@ -9,15 +9,19 @@ they are broadcast.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from huella import constants as K
 from huella.operators.lookups import SectorResolver, code_set
 from huella.session import checkpoint_dir
 from huella.operators.nearest import province_candidates
 from huella.plans import dimensions as D
+from huella.schemas import INPUT_SCHEMAS
 from huella.sources import staging as S
 from huella.sources.inputs import Inputs
 
@@ -44,12 +48,18 @@ class Build:
         return df.checkpoint(eager=True) if self._materialize else df
 
     def stored(self, df: DataFrame) -> DataFrame:
-        """Compute a fact-sized table once into the checkpoint folder.
+        """Compute a fact-sized table once, as Parquet by source in the checkpoint folder.
 
-        Reports read the stored table instead of recomputing the load; the
-        write is to the shared folder, so it survives a lost executor.
+        Reports read the columns and sources they need of the stored table instead
+        of recomputing the load; the folder is shared, so the table survives a lost
+        executor.
         """
-        return df.checkpoint(eager=True) if self._materialize else df
+        if not self._materialize:
+            return df
+        path = f"{checkpoint_dir(self.spark).rstrip('/')}/settled-{uuid.uuid4().hex}"
+        (df.hint("rebalance", "fuente_datos_codigo").write.partitionBy("fuente_datos_codigo")
+         .parquet(path))
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     # settled facts ---------------------------------------------------------------
     @cached_property
@@ -161,27 +171,42 @@ class Build:
         return code_set(self.dim_emission_type, "tipo_emision_codigo")
 
 
-_BUILDS: dict[tuple, Build] = {}
+# What each session has built: builds by input folder and delivery limit, and
+# warehouses holding one audited full and incremental load by input folder. Each
+# entry keeps the state of the input files it was made from.
+_BUILDS: WeakKeyDictionary[SparkSession, dict] = WeakKeyDictionary()
+
+
+def input_state(spark: SparkSession, input_dir: str) -> frozenset:
+    """Path, size and modification time of every file of the input tables."""
+    tables = ",".join(INPUT_SCHEMAS)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{input_dir.rstrip('/')}/{{{tables}}}.parquet")
+             .select("path", "length", F.unix_micros("modificationTime")))
+    return frozenset(map(tuple, files.collect()))
+
 
-# Warehouses holding one audited full and incremental load, by (session, input folder).
-AUDITED_RUNS: dict[tuple, str] = {}
+def reused(spark: SparkSession, input_dir: str, what: object, make):
+    """What ``make()`` returned for these inputs in this session; it is called again
+    when an input file has changed since."""
+    state = input_state(spark, input_dir)
+    kept = _BUILDS.setdefault(spark, {})
+    if (input_dir, what) not in kept or kept[input_dir, what][0] != state:
+        kept[input_dir, what] = state, make()
+    return kept[input_dir, what][1]
 
 
 def build_from_inputs(spark: SparkSession, input_dir: str,
                       ct_max_load: int | None = None) -> Build:
     """The build over the input tables in ``input_dir`` for this session.
 
-    Builds are reused within a session, keyed by input folder and delivery
-    limit, so jobs run one after another share dimensions, lookups and
-    settled facts. Call :func:`forget_builds` after input tables change.
+    Jobs run one after another share its dimensions, lookups and settled facts for
+    as long as the input files stay the same.
     """
-    key = (id(spark), input_dir, ct_max_load)
-    if key not in _BUILDS:
-        _BUILDS[key] = Build(Inputs(spark, input_dir, ct_max_load))
-    return _BUILDS[key]
+    return reused(spark, input_dir, ("build", ct_max_load),
+                  lambda: Build(Inputs(spark, input_dir, ct_max_load)))
 
 
 def forget_builds() -> None:
     """Drop the builds and audited load runs kept for reuse."""
     _BUILDS.clear()
-    AUDITED_RUNS.clear()

@@ -16,6 +16,8 @@ grain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,18 +50,29 @@ def file_order(df: DataFrame) -> Column:
 
 
 def _observation(df: DataFrame, source: str, reason: Column, anio, mes, place, gas, sector,
-                 subsector, tipo, unidad, value, co2e, order: Column) -> DataFrame:
+                 subsector, tipo, unidad, value, co2e, order: Column, names: tuple[str, str | None],
+                 extra: Sequence[str] = ()) -> DataFrame:
     """Project ``df`` to the common observation schema.
 
-    The reason is computed once; keys and measures are null on rejected rows.
+    The reason is computed once; keys and measures are null on rejected rows. Rows
+    rejected for their sector keep the source's own ``names`` of it and the tonnes
+    they would have had, for the list of unmapped sectors. ``extra`` columns stay as
+    they are. What a job does not use is pruned from its plan.
     """
     df = df.select("*", reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
 
+    unmapped = F.col("reject_reason") == "sector"
+
     def keep(c):
         return F.when(ok, c)
 
     return df.select(
+        *extra,
+        F.when(unmapped, clean_key(names[0], "lower")).alias("sector_original"),
+        F.when(unmapped, clean_key(names[1], "lower") if names[1] else F.lit(""))
+        .alias("detalle_original"),
+        F.when(unmapped, round_measure(co2e)).alias("toneladas_sin_sector"),
         F.lit(source).alias("fuente_datos_codigo"),
         keep(anio).cast("int").alias("anio"),
         keep(mes).cast("int").alias("mes"),
@@ -89,8 +102,10 @@ def climate_trace_located(build: Build, ct_staging: DataFrame | None = None) ->
     return build.sectors.resolve(df, K.ORIGIN["CT"], F.col("sector"), F.col("subsector"), "_r_")
 
 
-def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
-    """Climate Trace rows as district-level observations in tonnes.
+def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None,
+                               extra: Sequence[str] = ()) -> DataFrame:
+    """Climate Trace rows as district-level observations in tonnes, with ``extra``
+    columns of the staging table.
 
     Rejects, in order: sin_valor, tiempo, ubigeo, gas, sector.
     """
@@ -108,7 +123,7 @@ def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.lit(K.CT_UNIT), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["CT"]),
-        delivery_order(df))
+        delivery_order(df), ("sector", "subsector"), extra)
 
 
 EDGAR_SUBSTANCES = ("CO2", "CH4", "N2O", "CO2bio")
@@ -140,7 +155,7 @@ def edgar_observations(build: Build) -> DataFrame:
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.lit(K.EDGAR_UNIT), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["EDGAR"]),
-        file_order(df))
+        file_order(df), ("codigo_fuente_emisora", "nombre_fuente_emisora"))
 
 
 def climate_watch_observations(build: Build) -> DataFrame:
@@ -168,7 +183,7 @@ def climate_watch_observations(build: Build) -> DataFrame:
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.col("_unit"), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["CW"], use_gwp=False),
-        file_order(df))
+        file_order(df), ("fuente_emisora", None))
 
 
 def faostat_observations(build: Build) -> DataFrame:
@@ -206,7 +221,7 @@ def faostat_observations(build: Build) -> DataFrame:
         "FAOSTAT", reason, F.col("anio"), F.lit(0), F.lit(K.COUNTRY), F.col("_gas"),
         F.col("_sector"), F.col("_subsector"), F.col("_tipo"), F.col("_unit"), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["FAOSTAT"]),
-        file_order(df))
+        file_order(df), ("nombre_fuente_emision", "codigo_fuente_emision"))
 
 
 OBSERVATIONS = {
@@ -233,7 +248,8 @@ def settle(obs: DataFrame, grain=EMISSIONS_GRAIN, payload=MEASURES,
     """One row per grain of accepted rows, plus one row per (source, reason).
 
     Columns: the grain, ``reject_reason``, the winning row's payload,
-    ``_rows`` (rows in the group) and ``_measure_total``. Rejected rows carry
+    its delivery ``load_no`` (0 for national sources), ``_rows`` (rows in the group)
+    and ``_measure_total``. Rejected rows carry
     null grains, so they collapse into one group per reason in the same
     aggregation that picks each grain's first row.
     """
@@ -242,7 +258,7 @@ def settle(obs: DataFrame, grain=EMISSIONS_GRAIN, payload=MEASURES,
     agg = obs.groupBy(*keys).agg(pick.alias("_first"), F.count(F.lit(1)).alias("_rows"),
                                  F.sum(measure).alias("_measure_total"))
     return agg.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload],
-                      "_rows", "_measure_total")
+                      F.col("_first._order.load_no").alias("load_no"), "_rows", "_measure_total")
 
 
 def loaded(settled: DataFrame, columns=EMISSIONS_COLUMNS) -> DataFrame:
@@ -250,21 +266,25 @@ def loaded(settled: DataFrame, columns=EMISSIONS_COLUMNS) -> DataFrame:
     return settled.filter(F.col("reject_reason").isNull()).select(*columns)
 
 
-def account(settled: DataFrame, measure: str = "cantidad_emisiones_co2eq") -> DataFrame:
+def account(settled: DataFrame, measure: str = "cantidad_emisiones_co2eq",
+            won: Column | None = None) -> DataFrame:
     """Rows per (source, outcome): rejects by reason, collisions and loaded rows.
 
-    ``toneladas_co2eq`` sums the measure of collided and loaded rows.
+    ``toneladas_co2eq`` sums the measure of collided and loaded rows. ``won`` tells
+    whether a grain's first row is loaded (always, unless given); where it is not,
+    all rows of the grain are collisions.
     """
+    won = F.lit(True) if won is None else won
     ok = settled.filter(F.col("reject_reason").isNull())
     rejected = (settled.filter(F.col("reject_reason").isNotNull())
                 .groupBy("fuente_datos_codigo", F.col("reject_reason").alias("outcome"))
                 .agg(F.sum("_rows").alias("filas"))
                 .withColumn("toneladas_co2eq", F.lit(None).cast("decimal(38,6)")))
     sums = ok.groupBy("fuente_datos_codigo").agg(
-        F.sum(F.col("_rows") - 1).alias("_collided"),
-        F.sum(F.col("_measure_total") - F.col(measure)).alias("_collided_t"),
-        F.count(F.lit(1)).alias("_loaded"),
-        F.sum(measure).alias("_loaded_t"))
+        F.sum(F.col("_rows") - F.when(won, 1).otherwise(0)).alias("_collided"),
+        F.sum(F.col("_measure_total") - F.when(won, F.col(measure)).otherwise(0)).alias("_collided_t"),
+        F.count_if(won).alias("_loaded"),
+        F.sum(F.when(won, F.col(measure))).alias("_loaded_t"))
     outcomes = sums.select(
         "fuente_datos_codigo",
         F.explode(F.array(
@@ -342,8 +362,9 @@ def _unit_factors(build: Build) -> DataFrame:
         F.when(f.isNull() | (f == 0), F.lit(1)).otherwise(f).cast(PARSE_TYPE).alias("_factor"))
 
 
-def activity_observations(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
-    """Climate Trace activity, capacity and emission factor rows.
+def activity_rows(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
+    """Located Climate Trace rows with their activity, capacity and emission factor
+    read as numbers, their units' factors and ``reject_reason``.
 
     Numbers that are null, blank or unparsable count as 0. Rejects, in
     order: sin_datos (all three 0), tiempo, ubigeo, gas, sector, unidad (the
@@ -372,7 +393,12 @@ def activity_observations(build: Build, ct_staging: DataFrame | None = None) ->
         ("sector", F.col("_r_sector").isNull()),
         ("unidad", F.col("_af").isNull()),
     ])
-    df = df.select("*", reason.alias("reject_reason"))
+    return df.select("*", reason.alias("reject_reason"))
+
+
+def activity_observations(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
+    """Climate Trace rows as observations of the activity fact (see :func:`activity_rows`)."""
+    df = activity_rows(build, ct_staging)
     ok = F.col("reject_reason").isNull()
 
     def keep(c):

@@ -330,7 +330,10 @@ ct_obs AS (
   SELECT 'CT' AS src, c.p_anio AS anio, c.p_mes AS mes, pl.codigo_ubigeo,
     upper({_key('c.gas')}) AS gas, s.r_sector AS sector, s.r_subsector AS subsector,
     'EMISIONES' AS tipo, 'T' AS unidad, {_parse('c.emissions_quantity')} AS v,
-    1 AS scale, c.load_no AS o1, c.created_date AS o2, c.source_id AS o3, c._pos AS o4
+    1 AS scale, c.load_no AS o1, c.created_date AS o2, c.source_id AS o3, c._pos AS o4,
+    c.sector AS own_sector, c.subsector AS own_detail, c.geometry_ref,
+    {_parse('c.activity')} AS act, {_parse('c.emissions_factor')} AS ef,
+    {_strip('c.activity_units')} AS act_unit
   FROM ct_period c
   LEFT JOIN places pl ON pl.geometry_ref IS NOT DISTINCT FROM c.geometry_ref
     AND pl.lat IS NOT DISTINCT FROM c.lat AND pl.lon IS NOT DISTINCT FROM c.lon
@@ -350,7 +353,8 @@ ed_obs AS (
     CASE WHEN {_strip('e.substance')} = 'CO2bio' THEN 'CO2' ELSE {_strip('e.substance')} END AS gas,
     s.r_sector AS sector, s.r_subsector AS subsector, 'EMISIONES' AS tipo, 'Gg' AS unidad,
     CAST(coalesce(e.emission_gg, 0) AS DECIMAL(30,18)) AS v, 1000 AS scale,
-    0 AS o1, NULL AS o2, 0 AS o3, e._pos AS o4
+    0 AS o1, NULL AS o2, 0 AS o3, e._pos AS o4, e.ipcc_code AS own_sector,
+    e.ipcc_code_name AS own_detail
   FROM ed_pos e
   LEFT JOIN ed_sec s ON s.s_raw IS NOT DISTINCT FROM e.ipcc_code
     AND s.ss_raw IS NOT DISTINCT FROM e.ipcc_code_name
@@ -366,7 +370,7 @@ cw_obs AS (
     s.r_sector AS sector, s.r_subsector AS subsector, 'EMISIONES' AS tipo,
     CASE WHEN {_key('w.unidad')} = '' THEN 'MtCO2e' ELSE {_strip('w.unidad')} END AS unidad,
     CAST(w.valor AS DECIMAL(30,18)) AS v, 1000000 AS scale,
-    0 AS o1, NULL AS o2, 0 AS o3, w._pos AS o4
+    0 AS o1, NULL AS o2, 0 AS o3, w._pos AS o4, w.fuente AS own_sector, '' AS own_detail
   FROM cw_pos w
   LEFT JOIN cw_sec s ON s.s_raw IS NOT DISTINCT FROM w.fuente AND s.ss_raw = ''
 ),
@@ -388,7 +392,8 @@ fao_obs AS (
     {_strip('f.element_code')} AS tipo,
     CASE WHEN {_key('f.unit')} = '' THEN 'kt' ELSE {_strip('f.unit')} END AS unidad,
     CAST(f.value AS DECIMAL(30,18)) AS v, 1000 AS scale,
-    0 AS o1, NULL AS o2, 0 AS o3, f._pos AS o4
+    0 AS o1, NULL AS o2, 0 AS o3, f._pos AS o4, f.item AS own_sector,
+    f.item_code AS own_detail
   FROM fao_pos f
   LEFT JOIN fao_sec sn ON sn.s_raw IS NOT DISTINCT FROM f.item AND sn.ss_raw = ''
   LEFT JOIN fao_sec sc ON sc.s_raw IS NOT DISTINCT FROM f.item_code AND sc.ss_raw = ''
@@ -465,6 +470,50 @@ FROM ranked l JOIN ranked w
   AND l.tipo IS NOT DISTINCT FROM w.tipo
 GROUP BY 1""")
 
+UNPLACED_BY_REASON = _fact_query(f"""
+SELECT CASE WHEN geometry_ref IS NULL THEN 'sin_referencia'
+            WHEN {_strip('geometry_ref')} = '' THEN 'referencia_vacia'
+            ELSE 'provincia_desconocida' END AS motivo,
+  CAST(count(*) AS BIGINT) AS filas, CAST(sum(co2eq) AS DECIMAL(38,6)) AS toneladas_co2eq,
+  CAST(count(*) FILTER (WHERE rk = 1) AS BIGINT) AS filas_cargadas,
+  CAST(coalesce(sum(co2eq) FILTER (WHERE rk = 1), 0) AS DECIMAL(38,6)) AS toneladas_cargadas
+FROM ranked WHERE src = 'CT' AND codigo_ubigeo = 'PER' GROUP BY 1""")
+
+UNMAPPED_SECTORS = _fact_query(f"""
+SELECT src AS fuente_datos_codigo, lower({_key('own_sector')}) AS sector_original,
+  lower({_key('own_detail')}) AS detalle_original, CAST(count(*) AS BIGINT) AS filas,
+  CAST(sum(co2eq) AS DECIMAL(38,6)) AS toneladas_co2eq
+FROM obs WHERE reason = 'sector' GROUP BY 1, 2, 3""")
+
+# Sums turn into doubles by way of text, which rounds them once.
+EMISSION_FACTOR_CHECK = _fact_query("""
+SELECT * EXCLUDE (declared), toneladas / actividad AS factor_implicito, declared / actividad AS factor_declarado
+FROM (
+  SELECT sector, subsector, gas AS gas_codigo, act_unit AS unidad_codigo,
+    CAST(count(*) AS BIGINT) AS filas, CAST(CAST(sum(act) AS VARCHAR) AS DOUBLE) AS actividad,
+    CAST(CAST(sum(v) AS VARCHAR) AS DOUBLE) AS toneladas,
+    sum(CAST(act AS DOUBLE) * CAST(ef AS DOUBLE)) AS declared
+  FROM obs
+  WHERE src = 'CT' AND reason IS NULL AND act > 0 AND ef > 0
+    AND act_unit IN (SELECT unidad_codigo FROM units)
+  GROUP BY 1, 2, 3, 4)""")
+
+SOURCE_AGREEMENT = _fact_query("""
+, yearly AS (
+  SELECT fuente_datos_codigo AS src, sector, gas_codigo, anio,
+    CAST(sum(cantidad_emisiones_co2eq) AS DECIMAL(38,6)) AS total
+  FROM fact GROUP BY 1, 2, 3, 4
+)
+SELECT a.sector, a.gas_codigo, a.src AS fuente_a, b.src AS fuente_b,
+  CAST(count(*) AS BIGINT) AS anios_comunes, CAST(sum(a.total) AS DECIMAL(38,6)) AS total_a,
+  CAST(sum(b.total) AS DECIMAL(38,6)) AS total_b,
+  CASE WHEN sum(b.total) <> 0 THEN CAST(sum(a.total) AS DOUBLE) / CAST(sum(b.total) AS DOUBLE) END AS razon,
+  CASE WHEN min(a.total) < max(a.total) AND min(b.total) < max(b.total)
+       THEN corr(CAST(a.total AS DOUBLE), CAST(b.total AS DOUBLE)) END AS correlacion
+FROM yearly a JOIN yearly b
+  ON a.sector = b.sector AND a.gas_codigo = b.gas_codigo AND a.anio = b.anio AND a.src < b.src
+GROUP BY 1, 2, 3, 4""")
+
 EMISSIONS_ROW_COUNT = _fact_query("SELECT CAST(count(*) AS BIGINT) AS filas FROM fact")
 ROWS_BY_SOURCE = _fact_query(
     "SELECT fuente_datos_codigo, CAST(count(*) AS BIGINT) AS filas FROM fact GROUP BY 1")

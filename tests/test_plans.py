@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import shutil
 
 from huella import jobs
 from huella.plans import facts
 from huella.plans.context import build_from_inputs
+from huella.schemas import INPUT_SCHEMAS
 
 
 def _plan(df, capsys) -> str:
@@ -31,8 +33,20 @@ def test_climate_trace_load_is_one_shuffle_with_broadcast_lookups(spark, smalles
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
 
 
-def test_reports_read_the_stored_fact(spark, smallest, capsys):
-    jobs.fact_emissions(spark, smallest)
-    plan = _plan(jobs.top_emitters(spark, smallest), capsys)
-    assert "Scan parquet" not in plan
-    assert "TakeOrderedAndProject" in plan
+def test_reports_read_only_their_columns_of_the_stored_fact(spark, smallest, capsys):
+    plan = _plan(jobs.co2e_by_year(spark, smallest), capsys)
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert read and all(set(re.findall(r"(\w+):", r)) == {
+        "anio", "reject_reason", "cantidad_emisiones_co2eq"} for r in read)
+    assert "TakeOrderedAndProject" in _plan(jobs.top_emitters(spark, smallest), capsys)
+
+
+def test_changed_inputs_change_the_results(spark, smallest, tmp_path):
+    for table in INPUT_SCHEMAS:
+        shutil.copy(f"{smallest}/{table}.parquet", tmp_path)
+    before = jobs.rows_by_source(spark, str(tmp_path)).collect()
+    assert build_from_inputs(spark, str(tmp_path)) is build_from_inputs(spark, str(tmp_path))
+    (tmp_path / "cw_annual.parquet").unlink()
+    spark.createDataFrame([], INPUT_SCHEMAS["cw_annual"]).write.parquet(f"{tmp_path}/cw_annual.parquet")
+    after = jobs.rows_by_source(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in after} == {tuple(r) for r in before if r["fuente_datos_codigo"] != "CW"}
