@@ -20,6 +20,7 @@ from huella.plans import facts as FX
 from huella.plans import quality as Q
 from huella.plans import reports as R
 from huella.plans.context import Build, build_from_inputs, reused
+from huella.plans.loads import Warehouse
 from huella.schemas import EMISSIONS_COLUMNS, EMISSIONS_GRAIN
 from huella.sources import staging as S
 from huella.sources.inputs import Inputs
@@ -569,40 +570,74 @@ def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str | N
     return apply(spark, input_dir, warehouse_dir, n)
 
 
-def _audited(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The audit log of a warehouse after a full load and one incremental load.
+def national_release_load(spark: SparkSession, input_dir: str,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """Add the latest year of EDGAR, Climate Watch and FAOSTAT to a warehouse holding the rest.
 
-    The loads run once per session and input folder; the audit reports of
-    that session all describe the same runs.
+    Without a warehouse, one is first built from all earlier rows, so the result can
+    be compared with a full load.
+    """
+    from huella.plans.loads import full_load as load, national_release_load as apply
+    inputs = Inputs(spark, input_dir)
+    earlier, releases = {}, {}
+    for source, table, rows, year in (("EDGAR", "edgar", inputs.edgar, "year"),
+                                      ("CW", "cw", inputs.cw, "anio"),
+                                      ("FAOSTAT", "fao", inputs.fao, "year")):
+        latest = F.lit(rows.agg(F.max(year)).first()[0])
+        earlier[table], releases[source] = rows.filter(F.col(year) < latest), rows.filter(
+            F.col(year) == latest)
+    if warehouse_dir is None:
+        warehouse_dir = _scratch_warehouse(spark)
+        load(spark, input_dir, warehouse_dir, forecast=False, inputs=inputs.replacing(**earlier))
+    return apply(spark, releases, warehouse_dir)
+
+
+def mining_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the clusters, anomalies, labelled points and tree rules of the annual series."""
+    from huella.plans.loads import mining_load as load
+    return load(_build(spark, input_dir),
+                Warehouse(spark, warehouse_dir or _scratch_warehouse(spark)))
+
+
+def _audited(spark: SparkSession, input_dir: str) -> Warehouse:
+    """A warehouse after a full load and one incremental load.
+
+    The loads run once per session and state of the inputs; the reports on them all
+    describe the same runs.
     """
-    from huella.plans.loads import Warehouse
     from huella.plans.loads import full_load as load, incremental_load as apply
 
-    def run() -> str:
+    def run() -> Warehouse:
         root = _scratch_warehouse(spark)
         n = _last_delivery(spark, input_dir)
         load(spark, input_dir, root, ct_max_load=n - 1)
         apply(spark, input_dir, root, n)
-        return root
+        return Warehouse(spark, root)
+
+    return reused(spark, input_dir, "audited", run)
+
 
-    return Warehouse(spark, reused(spark, input_dir, "audited", run)).read("etl_audit_log")
+def foreign_key_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, members in use and orphaned rows of the stored facts and forecasts, per dimension."""
+    from huella.plans.loads import foreign_key_check as check
+    return check(_audited(spark, input_dir))
 
 
 def audit_load(spark, input_dir):
     """Audit rows of a full load followed by an incremental load."""
-    return _audited(spark, input_dir)
+    return _audited(spark, input_dir).read("etl_audit_log")
 
 
 def audit_report(spark, input_dir, load_type: str = "FULL"):
     """Steps of one load type in order, with their total duration."""
     from huella.plans.loads import audit_report as report
-    return report(_audited(spark, input_dir), load_type)
+    return report(audit_load(spark, input_dir), load_type)
 
 
 def compare_loads(spark, input_dir):
     """Steps, rows inserted and duration per load type and status."""
     from huella.plans.loads import compare_loads as compare
-    return compare(_audited(spark, input_dir))
+    return compare(audit_load(spark, input_dir))
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def check_references(fact: DataFrame, members: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Whether the fact's keys refer to dimension members.
+
+    ``members`` has each dimension's table and key column, which the fact has too. One
+    row per dimension: ``dimension``, ``filas`` (fact rows), ``miembros`` (members that
+    rows refer to) and ``huerfanas`` (rows whose key is null or no member's). Each check
+    reads one column of the fact and counts its keys before it looks them up.
+    """
+    checks = []
+    for name, (dimension, key) in members.items():
+        found = dimension.select(key).distinct().withColumn("found", F.lit(True))
+        used = fact.groupBy(key).count().join(found, key, "left")
+        checks.append(used.agg(
+            F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("filas"),
+            F.count("found").cast("bigint").alias("miembros"),
+            F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("count"))), F.lit(0))
+            .cast("bigint").alias("huerfanas")).select(F.lit(name).alias("dimension"), "*"))
+    return reduce(DataFrame.unionByName, checks)
+
+
 def check_constraints(df: DataFrame, not_null: Sequence[str],
                       unique: Sequence[str] | None = None) -> DataFrame:
     """One row per check: (check_type, column_name, violations).

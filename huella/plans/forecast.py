@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from huella.session import checkpoint_dir
 from huella import constants as K
 from huella.functions.stats import t975
+from huella.operators.lookups import bounded_broadcast
 from huella.plans.series import ANNUAL_KEY, MONTHLY_KEY, month_index
 
 
@@ -156,6 +157,31 @@ def forecast_periods(forecasts: DataFrame) -> DataFrame:
     return forecasts.filter(~F.col("es_historico")).select("anio", "mes").distinct()
 
 
+def with_member_keys(forecasts: DataFrame, dim_time: DataFrame, dim_gas: DataFrame,
+                     dim_sector: DataFrame, dim_source: DataFrame) -> DataFrame:
+    """Forecast rows with the keys of their period, gas, sector and source members.
+
+    A series that pools the subsectors of a sector refers to the sector's member with a
+    blank subsector or, where there is none, to the first one.
+    """
+    codes = F.create_map(*[F.lit(x) for code, origin in K.ORIGIN.items() for x in (origin, code)])
+    members = dim_sector.select(
+        F.try_element_at(codes, "clasificacion_origen").alias("fuente_datos_codigo"),
+        "sector", "subsector", "sector_sk")
+    pooled = members.groupBy("fuente_datos_codigo", "sector").agg(
+        F.min_by("sector_sk", F.struct("subsector", "sector_sk")).alias("_pooled"))
+    return (forecasts
+            .join(bounded_broadcast(dim_time.select("anio", "mes", "id_tiempo")), ["anio", "mes"], "left")
+            .join(bounded_broadcast(dim_gas.select("gas_codigo", "gas_sk")), "gas_codigo", "left")
+            .join(bounded_broadcast(dim_source.select("fuente_datos_codigo", "fuente_datos_sk")),
+                  "fuente_datos_codigo", "left")
+            .join(bounded_broadcast(members), ["fuente_datos_codigo", "sector", "subsector"], "left")
+            .join(bounded_broadcast(pooled), ["fuente_datos_codigo", "sector"], "left")
+            .withColumn("sector_sk", F.when(F.col("subsector") == "", F.coalesce("sector_sk", "_pooled"))
+                        .otherwise(F.col("sector_sk")))
+            .drop("_pooled"))
+
+
 def forecast_backtest(grid: DataFrame, holdout: int = 24, n_arima: int = K.ARIMA_SERIES) -> DataFrame:
     """Held-out accuracy of the monthly forecasts.
 

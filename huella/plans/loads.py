@@ -6,12 +6,16 @@ The warehouse is a folder of Parquet tables (see :class:`Warehouse`).
   dimensions (stored members keep their keys), replaces both facts, the
   reject account and the forecasts, extends the calendar over the forecast
   horizon, and appends one audit row per step.
-* An **incremental load** applies one Climate Trace delivery: it replaces
-  that delivery's staging partition, merges dimension members, and appends
-  to both facts only grains that are not stored yet (a row whose grain is
-  already stored is a collision and changes nothing). Each step is
-  idempotent, so applying a delivery twice, or again after a stop part-way,
-  leaves the warehouse as one application does.
+* An **incremental load** applies one Climate Trace delivery, or the new
+  release of a national source: it stages the files that are not staged yet,
+  merges the dimension members that only they can bring, and appends to the
+  facts only grains that are not stored (a row whose grain is already stored is
+  a collision and changes nothing). Each step is idempotent, so applying a
+  delivery twice, or again after a stop part-way, leaves the warehouse as one
+  application does.
+
+Dimensions are written as new versions and then switched to, so a stop leaves
+either the old members or the new ones, never none: keys stay what facts refer to.
 """
 
 from __future__ import annotations
@@ -20,18 +24,23 @@ import time
 import uuid
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huella import constants as K
+from huella.operators.constraints import check_references
+from huella.operators.lookups import bounded_broadcast
 from huella.plans import dimensions as D
+from huella.plans import facts as FX
 from huella.plans.context import Build
 from huella.schemas import ACTIVITY_COLUMNS, ACTIVITY_GRAIN, EMISSIONS_COLUMNS, EMISSIONS_GRAIN
 from huella.schemas import INPUT_SCHEMAS
 from huella.sources import sinks
 from huella.sources import staging as S
-from huella.sources.inputs import Inputs, read_table
+from huella.sources.inputs import POSITION_COLUMNS, Inputs, read_table
 
 AUDIT_SCHEMA = ("audit_id string, load_type string, job_name string, step_name string, "
                 "status string, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
@@ -85,6 +94,8 @@ class Warehouse:
                                         "tipo_emision_sk"),
                   "dim_unit": ("dim_unidad", ["unidad_codigo"], "unidad_sk")}
 
+    VERSIONED = frozenset(table for table, _, _ in DIMENSIONS.values())
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -93,8 +104,14 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame | None:
+        if table in self.VERSIONED:
+            return sinks.read_version(self.spark, self.path(table))
         return sinks.read_table(self.spark, self.path(table))
 
+    def switch(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of a versioned table."""
+        sinks.write_version(rows, self.path(table))
+
 
 class StagingBuild(Build):
     """A build over the stored staging tables and mappings; dimensions are
@@ -194,27 +211,31 @@ def _stage_all(wh: Warehouse, inputs: Inputs, audit: Audit) -> None:
             c["skipped"] = c["read"] - c["inserted"]
 
 
-def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit) -> None:
-    """Merge every dimension built from staging into the stored one."""
+def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit,
+                      only: tuple[str, ...] = tuple(Warehouse.DIMENSIONS)) -> None:
+    """Merge the dimensions built from staging into the stored ones.
+
+    A dimension that gains and changes nothing keeps its stored version.
+    """
     from huella.operators.merge import assign_surrogate_keys, insert_if_absent, upsert
-    for attr, (table, keys, sk) in Warehouse.DIMENSIONS.items():
+    for attr in only:
+        table, keys, sk = Warehouse.DIMENSIONS[attr]
         with audit.step(f"merge {table}") as c:
             members = getattr(fresh, attr).drop(sk)
             stored = wh.read(table)
-            if stored is None:
-                merged = assign_surrogate_keys(members, keys, sk)
-                c["inserted"] = merged.count()
-            else:
-                insert_only = attr in ("dim_emission_type", "dim_source")
-                merged = (insert_if_absent(stored, members, keys, sk) if insert_only
-                          else upsert(stored, members, keys, sk))
-                merged = merged.checkpoint(eager=True)
-                before = stored.count()
-                c["inserted"] = merged.count() - before
-                c["updated"] = 0 if insert_only else stored.exceptAll(
-                    merged.select(stored.columns)).count()
             c["read"] = members.count()
-            sinks.replace_table(merged, wh.path(table))
+            if stored is None:
+                wh.switch(table, assign_surrogate_keys(members, keys, sk))
+                c["inserted"] = c["read"]
+                continue
+            insert_only = attr in ("dim_emission_type", "dim_source")
+            merge = insert_if_absent if insert_only else upsert
+            merged = merge(stored, members, keys, sk).checkpoint(eager=True)
+            c["inserted"] = merged.count() - stored.count()
+            c["updated"] = 0 if insert_only else stored.exceptAll(
+                merged.select(stored.columns)).count()
+            if c["inserted"] or c["updated"]:
+                wh.switch(table, merged)
 
 
 def keyed_fact(fact: DataFrame, build: Build, grain) -> DataFrame:
@@ -224,71 +245,84 @@ def keyed_fact(fact: DataFrame, build: Build, grain) -> DataFrame:
     return keyed.select(F.xxhash64(*grain).alias("fact_id"), *keyed.columns)
 
 
-def _write_facts(wh: Warehouse, build: Build, audit: Audit, mode: str,
-                 delta: DataFrame | None = None) -> None:
-    """Replace (full) or extend (incremental) both facts and the reject account."""
-    from huella.plans import facts as FX
-    specs = [
-        ("fact_emisiones", EMISSIONS_COLUMNS, EMISSIONS_GRAIN,
-         lambda obs: FX.settle(obs), FX.observations if delta is None
-         else (lambda b: FX.climate_trace_observations(b, delta)),
-         ["fuente_datos_codigo", "anio"], "cantidad_emisiones_co2eq"),
-        ("fact_actividad_emisora", ACTIVITY_COLUMNS, ACTIVITY_GRAIN,
-         lambda obs: FX.settle_activity(obs),
-         (lambda b: FX.activity_observations(b, delta)),
-         ["anio"], "cantidad_actividad"),
-    ]
-    for table, columns, grain, settle, observe, parts, measure in specs:
+def _same_grain(left: DataFrame, right: DataFrame, grain) -> Column:
+    """Equal grains, null parts included."""
+    return reduce(and_, (left[k].eqNullSafe(right[f"_{k}"]) for k in grain))
+
+
+def _write_facts(wh: Warehouse, build: Build, audit: Audit) -> None:
+    """Replace both facts and the reject account by those of a full load."""
+    specs = [("fact_emisiones", FX.settle(FX.observations(build)), EMISSIONS_COLUMNS,
+              EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"]),
+             ("fact_actividad_emisora", FX.settle_activity(FX.activity_observations(build)),
+              ("fuente_datos_codigo", *ACTIVITY_COLUMNS), ACTIVITY_GRAIN, ["anio"])]
+    for table, settled, columns, grain, parts in specs:
         with audit.step(f"load {table}") as c:
-            settled = settle(observe(build)).checkpoint(eager=True)
-            fact = FX.loaded(settled, columns)
-            if table == "fact_actividad_emisora":
-                fact = fact.withColumn("fuente_datos_codigo", F.lit("CT"))
-            account = FX.account(settled, measure)
+            settled = build.stored(settled)
+            keyed = keyed_fact(FX.loaded(settled, (*columns, "load_no")), build, grain)
+            sinks.replace_table(keyed, wh.path(table), parts)
             c["read"] = settled.agg(F.sum("_rows")).first()[0] or 0
-            stored = wh.read(table)
-            if mode == "full" or stored is None:
-                keyed = keyed_fact(fact, build, grain)
-                sinks.replace_table(keyed, wh.path(table), parts)
-                c["inserted"] = _rows_at(wh.spark, wh.path(table))
-                c["skipped"] = c["read"] - c["inserted"]
-            else:
-                # Only the partitions the delivery touches can hold its grains:
-                # its years (a calendar-bounded set) of Climate Trace.
-                years = [r[0] for r in fact.select("anio").distinct().collect()]
-                scope = stored.filter(F.col("anio").isin(years))
-                if "fuente_datos_codigo" in parts:
-                    scope = scope.filter(F.col("fuente_datos_codigo") == "CT")
-                fresh = fact.join(scope.select(*grain), list(grain), "left_anti")
-                keyed = keyed_fact(fresh, build, grain)
-                before = _rows_at(wh.spark, wh.path(table))
-                sinks.append_table(keyed, wh.path(table), parts)
-                c["inserted"] = _rows_at(wh.spark, wh.path(table)) - before
-                c["skipped"] = c["read"] - c["inserted"]
+            c["inserted"] = _rows_at(wh.spark, wh.path(table))
+            c["skipped"] = c["read"] - c["inserted"]
             if table == "fact_emisiones":
-                acct = account.withColumn("load_mode", F.lit(mode))
-                if mode == "full":
-                    acct = acct.unionByName(FX.edgar_filtered(build)
-                                            .withColumn("load_mode", F.lit(mode)))
-                    sinks.replace_table(acct, wh.path("cuenta_rechazos"))
-                else:
-                    sinks.append_table(acct, wh.path("cuenta_rechazos"))
+                account = FX.account(settled).unionByName(FX.edgar_filtered(build))
+                sinks.replace_table(_of_load(account, "FULL"), wh.path("cuenta_rechazos"), ["carga"])
+
+
+def _of_load(account: DataFrame, load: str) -> DataFrame:
+    """Account rows under the name of the load that they belong to."""
+    return account.withColumn("carga", F.lit(load))
+
+
+def _extend_fact(wh: Warehouse, build: Build, audit: Audit, table: str, settled: DataFrame,
+                 columns, grain, parts: list[str], source: str,
+                 load_no: int) -> DataFrame:
+    """Append the settled grains that are not stored yet; returns the settled rows
+    with ``won``: whether the grain's row came with this load.
+
+    Stored rows name the delivery they came with, so a load that is applied again
+    finds its own rows and reports the same account as the first time. Only the
+    partitions of the source and the years that ``settled`` holds are read.
+    """
+    with audit.step(f"load {table} from {source}") as c:
+        settled = build.stored(settled)
+        # Only these partitions can hold its grains; the calendar bounds their number.
+        years = [r[0] for r in settled.filter("anio is not null").select("anio").distinct().collect()]
+        stored = wh.read(table).filter(F.col("anio").isin(years)
+                                       & (F.col("fuente_datos_codigo") == source))
+        stored = stored.select(*[F.col(k).alias(f"_{k}") for k in grain], F.lit(True).alias("_stored"),
+                               (F.col("load_no") == load_no).alias("_mine"))
+        joined = build.stored(settled.join(stored, _same_grain(settled, stored, grain), "left")
+                              .select(settled["*"], F.coalesce("_stored", F.lit(False)).alias("_stored"),
+                                      F.coalesce("_mine", F.lit(True)).alias("won")))
+        fresh = FX.loaded(joined.filter(~F.col("_stored")), (*columns, "load_no"))
+        before = _rows_at(wh.spark, wh.path(table))
+        sinks.append_table(keyed_fact(fresh, build, grain), wh.path(table), parts)
+        c["read"] = settled.agg(F.sum("_rows")).first()[0] or 0
+        c["inserted"] = _rows_at(wh.spark, wh.path(table)) - before
+        c["skipped"] = c["read"] - c["inserted"]
+    return joined
 
 
 def _write_forecasts(wh: Warehouse, build: Build, audit: Audit) -> None:
+    """Replace the stored forecasts, with their periods in the calendar and the keys
+    of the members they refer to."""
     from huella.jobs import forecasts
-    from huella.plans.forecast import forecast_periods
-    with audit.step("load fact_predicciones") as c:
-        fc = forecasts(build).checkpoint(eager=True)
-        sinks.replace_table(fc, wh.path("fact_predicciones"))
-        c["inserted"] = _rows_at(wh.spark, wh.path("fact_predicciones"))
+    from huella.plans.forecast import forecast_periods, with_member_keys
+    fc = forecasts(build).checkpoint(eager=True)
     with audit.step("extend dim_tiempo") as c:
         stored = wh.read("dim_tiempo")
         periods = (D.calendar_extension(wh.spark)
                    .unionByName(forecast_periods(fc)).distinct())
         merged = D.extend_calendar(stored, periods).checkpoint(eager=True)
         c["inserted"] = merged.count() - stored.count()
-        sinks.replace_table(merged, wh.path("dim_tiempo"))
+        if c["inserted"]:
+            wh.switch("dim_tiempo", merged)
+    with audit.step("load fact_predicciones") as c:
+        keyed = with_member_keys(fc, wh.read("dim_tiempo"), build.dim_gas, build.dim_sector,
+                                 build.dim_source)
+        sinks.replace_table(keyed, wh.path("fact_predicciones"))
+        c["inserted"] = _rows_at(wh.spark, wh.path("fact_predicciones"))
 
 
 def _stored_fact(wh: Warehouse) -> DataFrame:
@@ -296,69 +330,141 @@ def _stored_fact(wh: Warehouse) -> DataFrame:
 
 
 def full_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
-              ct_max_load: int | None = None, forecast: bool = True) -> DataFrame:
+              ct_max_load: int | None = None, forecast: bool = True,
+              inputs: Inputs | None = None) -> DataFrame:
     """Rebuild the warehouse from the inputs; returns the emissions fact (natural keys)."""
     wh = Warehouse(spark, warehouse_dir)
     audit = Audit(wh, "FULL", "full_load")
-    inputs = Inputs(spark, input_dir, ct_max_load)
+    inputs = inputs or Inputs(spark, input_dir, ct_max_load)
     _stage_all(wh, inputs, audit)
     _merge_dimensions(wh, StagingBuild(wh), audit)
-    _write_facts(wh, StoredBuild(wh), audit, "full")
+    _write_facts(wh, StoredBuild(wh), audit)
     if forecast:
-        build = StoredBuild(wh)
-        build.__dict__["emissions"] = _stored_fact(wh)
-        _write_forecasts(wh, build, audit)
+        _write_forecasts(wh, _with_stored_fact(wh), audit)
     return _stored_fact(wh)
 
 
-def applied_loads(wh: Warehouse) -> set[int]:
-    """Delivery numbers recorded as applied."""
-    stored = wh.read("cargas_aplicadas")
-    if stored is None:
-        return set()
-    return {r[0] for r in stored.select("load_no").distinct().collect()}
+def _with_stored_fact(wh: Warehouse) -> StoredBuild:
+    """A build whose emissions fact is the stored one."""
+    build = StoredBuild(wh)
+    build.__dict__["emissions"] = _stored_fact(wh)
+    return build
+
+
+def _file_contents(rows: DataFrame, part: str) -> DataFrame:
+    """One row per file and part, with a fingerprint of its rows in any order."""
+    values = [c for c in rows.columns if c not in POSITION_COLUMNS]
+    return rows.groupBy("_file", part).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.xxhash64(*values).cast("decimal(38,0)")).alias("_hash"))
+
+
+def _not_staged(rows: DataFrame, stored: DataFrame, part: str) -> DataFrame:
+    """Rows of files that staging does not hold yet.
+
+    A file is known by its content, so a copy from another folder adds nothing, and
+    a delivery may arrive in several files. Rows of a file that was staged only in
+    part are known by their position.
+    """
+    stored = stored.select(rows.columns)
+    known = _file_contents(stored, part).select(part, "_n", "_hash")
+    new_files = _file_contents(rows, part).join(known, [part, "_n", "_hash"], "left_anti")
+    return (rows.join(new_files.select("_file", part), ["_file", part], "left_semi")
+            .join(stored.select(*POSITION_COLUMNS), list(POSITION_COLUMNS), "left_anti")
+            .select(rows.columns))
+
+
+def _stage_new(wh: Warehouse, audit: Audit, key: str, rows: DataFrame, part: str,
+               where: Column, read: int | None = None) -> None:
+    """Append the rows that are not staged yet; ``where`` bounds the stored rows to compare."""
+    table = Warehouse.STAGING[key]
+    with audit.step(f"stage {table}") as c:
+        c["read"] = rows.count() if read is None else read
+        new = _not_staged(rows, wh.read(table).filter(where), part).checkpoint(eager=True)
+        c["inserted"] = new.count()
+        c["skipped"] = c["read"] - c["inserted"]
+        if c["inserted"]:
+            sinks.append_table(new, wh.path(table), ["load_no"] if key == "ct" else None)
+
+
+def _members_of(wh: Warehouse, **staged: DataFrame) -> StagingBuild:
+    """A build whose staging is ``staged`` alone: members that only it can bring."""
+    fresh = StagingBuild(wh)
+    for key in ("ct", "edgar", "cw", "fao"):
+        name = f"stg_{key}"
+        fresh.__dict__[name] = staged.get(key, getattr(fresh, name).filter(F.lit(False)))
+    return fresh
 
 
 def apply_delivery(wh: Warehouse, rows: DataFrame, load_no: int, job: str = "incremental_load",
                    audit: Audit | None = None) -> None:
     """Apply staged-shape Climate Trace rows of delivery ``load_no``.
 
-    The delivery's staging partition becomes its stored rows plus ``rows``,
-    without repeating a file position, so a delivery may arrive in parts and
-    a part may be applied again. Facts gain only grains not stored yet.
-    Deliveries are expected in ``load_no`` order, as they are issued.
+    A delivery may arrive in parts, and a part may be applied again: files already
+    staged are left out, and facts gain only grains not stored yet. The reject
+    account of the delivery covers all its parts. Deliveries are expected in
+    ``load_no`` order, as they are issued.
     """
-    spark = wh.spark
     audit = audit or Audit(wh, "INCREMENTAL", job)
-    with audit.step(f"stage delivery {load_no}") as c:
-        stored = wh.read("stg_climate_trace")
-        part = rows.filter(F.col("load_no") == load_no)
-        c["read"] = part.count()
-        if stored is not None:
-            part = part.unionByName(stored.filter(F.col("load_no") == load_no)
-                                    .select(*part.columns))
-        part = part.dropDuplicates(["_file", "_row"]).checkpoint(eager=True)
-        before = 0 if stored is None else stored.filter(F.col("load_no") == load_no).count()
-        sinks.replace_partitions(part, wh.path("stg_climate_trace"), ["load_no"])
-        after = _rows_at(spark, wh.path("stg_climate_trace"), F.col("load_no") == load_no)
-        c["inserted"] = after - before
-        c["skipped"] = c["read"] - c["inserted"]
-    # Only this delivery can bring Climate Trace periods or units not stored
-    # yet, and a merge keeps every stored member, so the members are drawn
-    # from its partition alone rather than from the whole staging history.
-    fresh = StagingBuild(wh)
-    fresh.__dict__["stg_ct"] = fresh.stg_ct.filter(F.col("load_no") == load_no)
-    _merge_dimensions(wh, fresh, audit)
+    delivery = F.col("load_no") == load_no
+    _stage_new(wh, audit, "ct", rows.filter(delivery), "load_no", delivery)
+    staged = wh.read("stg_climate_trace").filter(delivery)
+    _merge_dimensions(wh, _members_of(wh, ct=staged), audit, ("dim_time", "dim_unit"))
     build = StoredBuild(wh)
-    staged = build.stg_ct.filter(F.col("load_no") == load_no)
-    _write_facts(wh, build, audit, "incremental", delta=staged)
+    settled = _extend_fact(
+        wh, build, audit, "fact_emisiones",
+        FX.settle(FX.climate_trace_observations(build, staged)), EMISSIONS_COLUMNS,
+        EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"], "CT", load_no)
+    account = FX.account(settled, won=F.col("won"))
+    sinks.replace_partitions(_of_load(account, f"CT {load_no}"), wh.path("cuenta_rechazos"), ["carga"])
+    _extend_fact(wh, build, audit, "fact_actividad_emisora",
+                 FX.settle_activity(FX.activity_observations(build, staged)),
+                 ("fuente_datos_codigo", *ACTIVITY_COLUMNS), ACTIVITY_GRAIN, ["anio"], "CT", load_no)
     with audit.step(f"record delivery {load_no}"):
         sinks.append_table(
-            spark.createDataFrame([(load_no, datetime.now())],
-                                  "load_no int, applied_at timestamp_ntz"),
+            wh.spark.createDataFrame([(load_no, datetime.now())],
+                                     "load_no int, applied_at timestamp_ntz"),
             wh.path("cargas_aplicadas"))
 
 
+#: National sources: staging key, how to stage them, dimensions they can extend.
+NATIONAL = {
+    "EDGAR": ("edgar", S.stage_edgar, ("dim_time", "dim_unit")),
+    "CW": ("cw", S.stage_climate_watch, ("dim_time", "dim_unit")),
+    "FAOSTAT": ("fao", S.stage_faostat, ("dim_time", "dim_unit", "dim_emission_type")),
+}
+
+
+def apply_release(wh: Warehouse, source: str, rows: DataFrame, audit: Audit | None = None) -> None:
+    """Add a national source's new ``rows`` (as its input table has them, with positions).
+
+    Years that the source reports for the first time and later additions to known
+    years are treated alike: a grain that is stored stays as it is.
+    """
+    audit = audit or Audit(wh, "INCREMENTAL", "national_release_load")
+    key, stage, dimensions = NATIONAL[source]
+    staged = stage(rows).checkpoint(eager=True)
+    years = [r[0] for r in staged.select("anio").distinct().collect()]
+    _stage_new(wh, audit, key, staged, "anio", F.col("anio").isin(years))
+    _merge_dimensions(wh, _members_of(wh, **{key: staged}), audit, dimensions)
+    build = StoredBuild(wh)
+    build.__dict__[f"stg_{key}"] = staged
+    _extend_fact(wh, build, audit, "fact_emisiones", FX.settle(FX.OBSERVATIONS[source](build)),
+                 EMISSIONS_COLUMNS, EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"], source, 0)
+
+
+def national_release_load(spark: SparkSession, releases: dict[str, DataFrame],
+                          warehouse_dir: str) -> DataFrame:
+    """Add new releases of national sources (``{"EDGAR": rows, ...}``) in any order and
+    bring the forecasts up to date; returns the emissions fact afterwards."""
+    wh = Warehouse(spark, warehouse_dir)
+    audit = Audit(wh, "INCREMENTAL", "national_release_load")
+    for source, rows in releases.items():
+        apply_release(wh, source, rows, audit)
+    _write_forecasts(wh, _with_stored_fact(wh), audit)
+    return _stored_fact(wh)
+
+
 def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
                      load_no: int) -> DataFrame:
     """Apply Climate Trace delivery ``load_no`` from the inputs; returns the
@@ -370,6 +476,59 @@ def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
     return _stored_fact(wh)
 
 
+#: The dimensions that each stored fact refers to.
+REFERENCES = {
+    "fact_emisiones": ("dim_time", "dim_geography", "dim_gas", "dim_sector", "dim_source",
+                       "dim_emission_type", "dim_unit"),
+    "fact_actividad_emisora": ("dim_time", "dim_geography", "dim_gas", "dim_sector", "dim_source",
+                               "dim_unit"),
+    "fact_predicciones": ("dim_time", "dim_gas", "dim_sector", "dim_source"),
+}
+
+
+def foreign_key_check(wh: Warehouse) -> DataFrame:
+    """Rows, members in use and orphaned rows per stored fact and dimension."""
+    checks = []
+    for fact, dimensions in REFERENCES.items():
+        tables = [Warehouse.DIMENSIONS[d] for d in dimensions]
+        checks.append(check_references(wh.read(fact), {t: (wh.read(t), sk) for t, _, sk in tables})
+                      .select(F.lit(fact).alias("tabla"), "*"))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def mining_load(build: Build, wh: Warehouse) -> DataFrame:
+    """Store clusters, anomalies, labelled points and tree rules of the annual series
+    with the keys of their members, in place of those of an earlier run.
+
+    Returns the rows of each stored table. Too few series or points for a model leave
+    its table empty.
+    """
+    from huella.plans import mining as M
+    from huella.plans.series import mining_series
+    series = build.small(mining_series(build.emissions))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        rows = M.with_feature_keys(rows, build.dim_gas, build.dim_sector).join(
+            bounded_broadcast(build.dim_source.select("fuente_datos_codigo", "fuente_datos_sk")),
+            "fuente_datos_codigo", "left")
+        if "anio" not in rows.columns:
+            return rows
+        years = build.dim_time.filter("mes = 0").select("anio", "id_tiempo")
+        return rows.join(bounded_broadcast(years), "anio", "left")
+
+    features = build.small(keyed(M.label_by_median(series)))
+    if features.isEmpty():
+        rules = wh.spark.createDataFrame([], M.RULES_SCHEMA)
+    else:
+        model, accuracy, _ = M.train_tree(features)
+        rules = M.rules_table(wh.spark, model, accuracy)
+    tables = {"mining_clusters": keyed(M.cluster_series(M.standardize(M.series_profile(series)))),
+              "mining_anomalies": keyed(M.detect_anomalies(series)),
+              "mining_features": features, "mining_rules": rules}
+    counts = [(name, sinks.replace_table(rows, wh.path(name)).count()) for name, rows in tables.items()]
+    return wh.spark.createDataFrame(counts, "tabla string, filas bigint")
+
+
 def audit_report(log: DataFrame, load_type: str) -> DataFrame:
     """Steps of one load type in order, with the running and total duration."""
     from pyspark.sql import Window

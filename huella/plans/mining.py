@@ -20,6 +20,7 @@ from huella.plans.series import ANNUAL_KEY, with_positions
 
 LABELS = ("ALTO", "BAJO")  # class 0 and class 1 of the classifier
 FEATURES = ("gas_sk", "sector_sk", "anio")
+RULES_SCHEMA = "rule_id int, rule_text string, accuracy decimal(5,2)"
 
 
 def series_profile(series: DataFrame, min_points: int = K.MIN_ANNUAL_POINTS) -> DataFrame:
@@ -168,7 +169,7 @@ def rules_table(spark: SparkSession, model, accuracy: float) -> DataFrame:
     from decimal import Decimal
     return spark.createDataFrame(
         [(1, tree_text(model), Decimal(str(round(accuracy, 2))))],
-        "rule_id int, rule_text string, accuracy decimal(5,2)")
+        RULES_SCHEMA)
 
 
 def importance_table(spark: SparkSession, model) -> DataFrame:

@@ -71,6 +71,12 @@ class Inputs:
         self.input_dir = input_dir
         self.ct_max_load = ct_max_load
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """These inputs with other rows for some tables (``edgar=...``, ``cw=...``)."""
+        other = Inputs(self.spark, self.input_dir, self.ct_max_load)
+        other.__dict__.update(tables)
+        return other
+
     def table(self, name: str, with_position: bool = False) -> DataFrame:
         return read_table(self.spark, self.input_dir, name, with_position)
 

@@ -4,6 +4,8 @@
   from the table itself (a dimension merge), it is checkpointed first, so
   the write never reads files it is replacing.
 * :func:`append_table` adds rows.
+* :func:`write_version` writes the whole table anew beside the old one and then
+  switches to it, for small tables that must never be missing.
 * :func:`replace_partitions` overwrites only the partitions present in the
   data (dynamic partition overwrite): re-applying a delivery replaces it.
 
@@ -16,6 +18,8 @@ file per value it happens to hold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
@@ -59,3 +63,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     """Overwrite only the partitions that ``df`` has rows for."""
     (_balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Make ``df`` the content of the versioned table at ``path``.
+
+    The rows are stored first; a one-row entry in the table's list of versions then
+    switches readers to them. A stop before that leaves the old version in place.
+    """
+    spark = df.sparkSession
+    listed = read_table(spark, f"{path}/versions")
+    number = 1 if listed is None else (listed.agg({"number": "max"}).first()[0] or 0) + 1
+    folder = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}")
+    (spark.createDataFrame([(number, folder)], "number bigint, folder string").coalesce(1)
+     .write.mode("append").parquet(f"{path}/versions"))
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of the table at ``path``, or None when there is none yet."""
+    listed = read_table(spark, f"{path}/versions")
+    latest = listed and listed.orderBy("number", ascending=False).first()
+    return spark.read.parquet(f"{path}/{latest['folder']}") if latest else None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from huella import jobs
 from huella.plans import dimensions as D
 from huella.plans.forecast import forecast_annual_linear
-from huella.plans.loads import full_load, incremental_load, roll_forward
+from huella.plans.loads import Warehouse, full_load, incremental_load, roll_forward
 from huella.plans.mining import cluster_series, label_by_median, series_profile
 
 
@@ -53,10 +53,10 @@ def test_incremental_equals_full_and_reapplying_changes_nothing(spark, smallest)
     assert twice == once
     rerun = tempfile.mkdtemp(prefix="run-")
     first = Counter(map(tuple, full_load(spark, smallest, rerun, forecast=False).collect()))
-    keys = {r.codigo_ubigeo: r.id_ubigeo for r in spark.read.parquet(f"{rerun}/dim_ubigeo").collect()}
+    keys = {r.codigo_ubigeo: r.id_ubigeo for r in Warehouse(spark, rerun).read("dim_ubigeo").collect()}
     second = Counter(map(tuple, full_load(spark, smallest, rerun, forecast=False).collect()))
     assert first == second
-    again = {r.codigo_ubigeo: r.id_ubigeo for r in spark.read.parquet(f"{rerun}/dim_ubigeo").collect()}
+    again = {r.codigo_ubigeo: r.id_ubigeo for r in Warehouse(spark, rerun).read("dim_ubigeo").collect()}
     assert again == keys
 
 
