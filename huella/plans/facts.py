@@ -318,24 +318,30 @@ def restatements(obs: DataFrame, grain=EMISSIONS_GRAIN,
     Loading keeps the first row of each grain, so a later delivery that
     restates a value is not in the fact. Per delivery number of the later
     row: rows that repeated a loaded grain, those whose tonnes CO2e differ
-    from the loaded row's, and the sum of those differences. The loaded row
-    of each grain is found by an aggregate (one row per grain) and joined
-    back on the grain, null-safe; adaptive execution splits a grain that
-    holds a large share of the rows.
+    from the loaded row's, and the sum of those differences. Rows of one
+    grain, delivery and value are counted together first, so what is joined
+    with the loaded values (on the grain, null-safe) holds each value once.
     """
-    ok = obs.filter(F.col("reject_reason").isNull())
-    loaded_rows = ok.groupBy(*[F.col(k).alias(f"_g_{k}") for k in grain]).agg(
-        F.min(F.struct(F.col("_order"), F.col(measure).alias("m"))).alias("_w"))
+    values = obs.filter(F.col("reject_reason").isNull()).groupBy(
+        *grain, F.col("_order.load_no").alias("load_no"), measure).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_order").alias("_first"))
+    loaded_rows = values.groupBy(*[F.col(k).alias(f"_g_{k}") for k in grain]).agg(
+        F.min(F.struct("_first", F.col(measure).alias("m"))).alias("_w"))
     on = None
     for k in grain:
         c = F.col(k).eqNullSafe(F.col(f"_g_{k}"))
         on = c if on is None else on & c
-    later = ok.join(loaded_rows, on).filter(F.col("_order") != F.col("_w._order"))
     diff = F.col(measure) - F.col("_w.m")
-    return later.groupBy(F.col("_order.load_no").alias("load_no")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("filas_posteriores"),
-        F.count(F.when(diff != 0, F.lit(1))).cast("bigint").alias("filas_reexpresadas"),
-        F.sum(F.when(diff != 0, diff)).cast("decimal(38,6)").alias("delta_co2eq"))
+    later = values.join(loaded_rows, on).select(
+        "load_no", diff.alias("_diff"),
+        # The loaded row itself is not a later one.
+        (F.col("_rows") - (F.col("_first") == F.col("_w._first")).cast("int")).alias("_rows"))
+    restated = F.col("_diff") != 0
+    return later.filter("_rows > 0").groupBy("load_no").agg(
+        F.sum("_rows").alias("filas_posteriores"),
+        F.sum(F.when(restated, F.col("_rows")).otherwise(0)).alias("filas_reexpresadas"),
+        F.sum(F.when(restated, F.col("_diff") * F.col("_rows"))).cast("decimal(38,6)")
+        .alias("delta_co2eq"))
 
 
 def edgar_filtered(build: Build) -> DataFrame:
