@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, input_dir)``: the documents that the stage before
 it kept, and the folder with the labels. All but the last return documents with
-the columns they came with.
+the columns they came with. Stages judge rows, not ids: documents that share an id,
+or have none, are each kept or left out for their own text.
 """
 
 from __future__ import annotations
@@ -20,35 +21,56 @@ from huella.llm.tables import stored
 from huella.llm.toxicity import toxicity_scores
 
 
-def _labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/labels.parquet")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for every row. It is stored, so a row
+    has the same key each time it is read."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
 
 
-def _chosen(docs: DataFrame, verdicts: DataFrame, condition: str) -> DataFrame:
-    """The rows of ``docs`` whose id has a verdict that meets ``condition``."""
-    ids = verdicts.filter(condition).select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == F.col("chosen_id"), "left_semi")
+def _labels(spark: SparkSession, rows: DataFrame, input_dir: str) -> DataFrame:
+    """The labels by ``row_key``: what marks an id marks every row that has it."""
+    labels = spark.read.parquet(f"{input_dir.rstrip('/')}/labels.parquet")
+    return rows.select("row_key", "doc_id").join(
+        labels.select("doc_id", "quality", "toxic").distinct(), "doc_id").drop("doc_id")
+
+
+def _chosen(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose key is the ``doc_id`` of a row in ``keys``."""
+    return rows.join(keys.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi").select(
+        [c for c in rows.columns if c != "row_key"])
 
 
 def quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents in the importance sample of good text."""
-    return _chosen(docs, importance_sample(docs, _labels(spark, input_dir)), "kept")
+    rows = _keyed(docs)
+    verdicts = importance_sample(rows, _labels(spark, rows, input_dir), id_column="row_key")
+    return _chosen(rows, verdicts.filter("kept"))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    return _chosen(docs, toxicity_scores(docs, _labels(spark, input_dir)), "predicted = 0")
+    rows = _keyed(docs)
+    verdicts = toxicity_scores(rows, _labels(spark, rows, input_dir), id_column="row_key")
+    return _chosen(rows, verdicts.filter("predicted = 0"))
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return _chosen(docs, near_duplicates(docs), "doc_id = component_id")
+    """One document, that with the smallest id, of each group of near duplicates.
+    Any id is smaller than none, and of rows with the same id the first one stays."""
+    rows = _keyed(docs)
+    groups = near_duplicates(rows, id_column="row_key").withColumnRenamed("doc_id", "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        first.alias("first"))
+    return _chosen(rows, kept.select(F.col("first.row_key").alias("doc_id")))
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere, too."""
-    left = remove_repeated_bytes(docs).withColumnsRenamed({"doc_id": "left_id", "text": "left_text"})
-    return docs.drop("text", "n_chars").join(left, docs["doc_id"] == left["left_id"]).withColumns({
+    rows = _keyed(docs)
+    left = remove_repeated_bytes(rows, id_column="row_key").withColumnsRenamed(
+        {"doc_id": "row_key", "text": "left_text"})
+    return rows.drop("text", "n_chars").join(left, "row_key").withColumns({
         "text": F.col("left_text"), "n_chars": F.length("left_text")}).select(docs.columns)
 
 
