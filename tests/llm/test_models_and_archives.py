@@ -120,8 +120,9 @@ def test_archive_round_trip(spark, file_bytes):
     last: dict[str, int] = {}
     for k, (_, html) in pages.items():
         last[html or ""] = max(k, last.get(html or "", k))
-    got = {r["page_id"]: r for r in warc.read_archive(manifest, folder).collect()}
-    assert got.keys() == pages.keys()
+    records = warc.read_archive(manifest, folder).collect()
+    got = {r["page_id"]: r for r in records}
+    assert got.keys() == {*pages, None} and len(records) == len(pages) + 2
     for k, (_, html) in pages.items():
         data, response = (html or "").encode(), last[html or ""]
         assert got[k]["payload_bytes"] == len(data)
@@ -129,4 +130,25 @@ def test_archive_round_trip(spark, file_bytes):
         assert got[k]["record_type"] == ("response" if response == k else "revisit")
         assert got[k]["refers_to"] == (None if response == k else response)
         assert got[k]["payload"] == (data if response == k else b"")
-    assert manifest.count() == (92 if file_bytes == 1 else manifest.count())
+    assert manifest.count() == (94 if file_bytes == 1 else manifest.count())
+
+
+@pytest.mark.parametrize("file_bytes", [1, 1 << 20])
+def test_archive_has_every_row(spark, file_bytes):
+    rows = [(1, "u", "first"), (1, "u", "second"), (1, "v", "first"), (1, "u", "first"), (2, "w", "second"),
+            (3, None, None), (3, None, None), (None, "u", "lost"), (None, "u", "found"), (None, None, "first")]
+    folder = tables.scratch_path(spark, "test-archive")
+    manifest = warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"),
+                                  folder, file_bytes=file_bytes)
+    got = warc.read_archive(manifest, folder).collect()
+    responses = {(r["page_id"], r["number"]): r for r in got if r["record_type"] == "response"}
+    assert len({(r["page_id"], r["number"]) for r in got}) == len(got) == len(rows)
+    assert len(responses) == len({html for _, _, html in rows})
+
+    def html(r):
+        source = r if r["record_type"] == "response" else responses[r["refers_to"], r["refers_to_number"]]
+        assert source["payload_digest"] == r["payload_digest"]
+        return source["payload"].decode()
+
+    assert sorted((r["page_id"] or 0, r["url"], html(r)) for r in got) == sorted(
+        (page or 0, url or "about:blank", text or "") for page, url, text in rows)
