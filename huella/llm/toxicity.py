@@ -120,7 +120,7 @@ def _count(rows: Iterator[tuple]) -> Iterator[tuple]:
     yield counts()
 
 
-def _fit(evidences: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_logistic(evidences: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic regression with a light penalty."""
     centre, spread = evidences.mean(axis=0), evidences.std(axis=0) + 1e-9
     x = np.column_stack([(evidences - centre) / spread, np.ones(len(toxic))])
@@ -183,7 +183,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     if sample["toxic"].nunique() < 2:
         slopes, intercept = np.array([0.0, 10.0, 0.0]), -10.0
     else:
-        slopes, intercept = _fit(sample[evidences].to_numpy(), sample["toxic"].to_numpy())
+        slopes, intercept = fit_logistic(sample[evidences].to_numpy(), sample["toxic"].to_numpy())
     total = F.lit(intercept)
     for name, slope in zip(evidences, slopes, strict=True):
         total = total + F.col(name) * F.lit(float(slope))

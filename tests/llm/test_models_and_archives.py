@@ -56,6 +56,24 @@ def test_importance_sample_keeps_good_text(marked):
     assert {r[0] for r in again} == {k for k, r in rows.items() if r["kept"]}
 
 
+def test_clean_text_of_a_mostly_bad_language_is_kept(spark):
+    """Made-up texts of two languages: a tenth of one is bad and three quarters of the other."""
+    rng = random.Random(3)
+    languages = (WORDS, ["ghyz", "wexu", "fajo", "qib", "cuvv", "yhg", "zzof", "jexa"])
+    docs, labels = [], []
+    for i in range(3000):
+        bad = rng.random() < (0.75 if i % 3 == 0 else 0.1)
+        words = ["".join(rng.choices(languages[i % 3 == 0], k=2)) for _ in range(rng.choice([15, 60, 600]))]
+        docs.append((i, " ".join(f"{w}$$$" if bad else w for w in words)))
+        labels.append((i, int(not bad)))
+    rows = resampling.importance_sample(spark.createDataFrame(docs, "doc_id long, text string"),
+                                        spark.createDataFrame(labels, "doc_id long, quality int"))
+    kept = {r["doc_id"] for r in rows.filter("kept").collect()}
+    for language in (True, False):
+        own = [(i, good) for i, good in labels if (i % 3 == 0) == language]
+        assert sum((i in kept) == good for i, good in own) >= 0.99 * len(own)
+
+
 def test_kth_largest(spark):
     values = [random.Random(k).gauss(0, 10.0 ** (k % 7)) for k in range(500)] + [3.0] * 50
     df = spark.createDataFrame([(v,) for v in values], "v double")
