@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huella.llm import bpe, packing, warc
+from huella.llm.languages import languages_of
 from huella.llm.neardup import near_duplicates
 from huella.llm.resampling import importance_sample
 from huella.llm.rules import quality_rules
@@ -19,6 +20,7 @@ from huella.llm.search import top_products
 from huella.llm.suffixes import removal_digests
 from huella.llm.tables import scratch_path
 from huella.llm.toxicity import toxicity_scores
+from huella.llm.whitening import whitened
 from huella.llm.windows import remove_repeated_windows
 
 
@@ -91,3 +93,13 @@ def repeated_bytes_removed(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_windows_removed(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is left of every document without the 13-word windows of earlier ones."""
     return remove_repeated_windows(_table(spark, input_dir, "documents"), digest=True)
+
+
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents that name theirs."""
+    return languages_of(_table(spark, input_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every embedding on the eight principal axes of all, scaled to variance 1."""
+    return whitened(_table(spark, input_dir, "embeddings"))
