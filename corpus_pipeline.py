@@ -22,8 +22,14 @@ from huella.llm.toxicity import toxicity_scores
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` of its own for every row. It is stored, so a row
-    has the same key each time it is read."""
+    """``docs`` with a ``row_key`` of its own for every row.
+
+    The id serves where every row has one of its own. Otherwise rows are numbered and
+    stored, so a row has the same key each time it is read.
+    """
+    shared = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if shared.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
     return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
 
 
