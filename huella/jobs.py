@@ -592,6 +592,42 @@ def national_release_load(spark: SparkSession, input_dir: str,
     return apply(spark, releases, warehouse_dir)
 
 
+def _with_last_delivery(spark: SparkSession, input_dir: str, warehouse_dir: str | None,
+                        load_no: int | None, **tables: bool) -> Warehouse:
+    """A warehouse with the last delivery applied; without one, it is first built from all
+    earlier deliveries, with the extra ``tables``."""
+    from huella.plans.loads import full_load as load, incremental_load as apply
+    n = load_no if load_no is not None else _last_delivery(spark, input_dir)
+    if warehouse_dir is None:
+        warehouse_dir = _scratch_warehouse(spark)
+        load(spark, input_dir, warehouse_dir, ct_max_load=n - 1, forecast=False, **tables)
+    apply(spark, input_dir, warehouse_dir, n)
+    return Warehouse(spark, warehouse_dir)
+
+
+def summed_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None,
+                load_no: int | None = None) -> DataFrame:
+    """Apply the last Climate Trace delivery to a warehouse that also adds up the plants and
+    fuels of a grain; the summed emissions fact afterwards."""
+    from huella.plans.loads import SUMMED
+    return _with_last_delivery(spark, input_dir, warehouse_dir, load_no, sums=True).read(SUMMED)
+
+
+def summary_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None,
+                 load_no: int | None = None) -> DataFrame:
+    """Apply the last Climate Trace delivery; the stored summary by source, year, department,
+    sector and gas afterwards."""
+    from huella.plans.loads import stored_summary
+    return stored_summary(_with_last_delivery(spark, input_dir, warehouse_dir, load_no, summaries=True))
+
+
+def reading_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of what Climate Trace reported per asset, gas and period, with the
+    deliveries between which it held."""
+    from huella.plans.sums import reading_versions
+    return reading_versions(_build(spark, input_dir).readings)
+
+
 def mining_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the clusters, anomalies, labelled points and tree rules of the annual series."""
     from huella.plans.loads import mining_load as load

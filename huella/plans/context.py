@@ -47,8 +47,8 @@ class Build:
         """Compute a small table once and cut its lineage."""
         return df.checkpoint(eager=True) if self._materialize else df
 
-    def stored(self, df: DataFrame) -> DataFrame:
-        """Compute a fact-sized table once, as Parquet by source in the checkpoint folder.
+    def stored(self, df: DataFrame, by_source: bool = True) -> DataFrame:
+        """Compute a fact-sized table once, as Parquet (by source) in the checkpoint folder.
 
         Reports read the columns and sources they need of the stored table instead
         of recomputing the load; the folder is shared, so the table survives a lost
@@ -57,8 +57,11 @@ class Build:
         if not self._materialize:
             return df
         path = f"{checkpoint_dir(self.spark).rstrip('/')}/settled-{uuid.uuid4().hex}"
-        (df.hint("rebalance", "fuente_datos_codigo").write.partitionBy("fuente_datos_codigo")
-         .parquet(path))
+        if by_source:
+            (df.hint("rebalance", "fuente_datos_codigo").write.partitionBy("fuente_datos_codigo")
+             .parquet(path))
+        else:
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     # settled facts ---------------------------------------------------------------
@@ -74,6 +77,20 @@ class Build:
         from huella.plans import facts
         return facts.loaded(self.settled_emissions)
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        """Climate Trace readings by delivery (see ``sums.climate_trace_readings``)."""
+        from huella.plans import sums
+        return self.stored(sums.climate_trace_readings(self))
+
+    @cached_property
+    def summed_emissions(self) -> DataFrame:
+        """The emissions fact with the readings of a grain added up, natural keys."""
+        from huella.plans import sums
+        return self.stored(sums.summed(sums.in_force(self.readings))
+                           .unionByName(sums.summed(sums.edgar_readings(self)))
+                           .unionByName(sums.annual_totals(self)))
+
     @cached_property
     def settled_activity(self) -> DataFrame:
         from huella.plans import facts
@@ -91,6 +108,15 @@ class Build:
     def stg_ct(self) -> DataFrame:
         return S.stage_climate_trace(self.inputs.ct)
 
+    #: Climate Trace rows with their period, place and sector, where they are stored.
+    located_ct: DataFrame | None = None
+
+    @cached_property
+    def ct_members(self) -> DataFrame:
+        """The periods and units of all Climate Trace rows, in one pass for both dimensions.
+        The calendar and the unit codes in use bound their number."""
+        return self.small(D.climate_trace_members(self.stg_ct))
+
     @cached_property
     def stg_edgar(self) -> DataFrame:
         return S.stage_edgar(self.inputs.edgar)
@@ -118,7 +144,7 @@ class Build:
     # dimensions ----------------------------------------------------------------
     @cached_property
     def dim_time(self) -> DataFrame:
-        return self.small(D.dim_time(self.stg_ct, self.stg_edgar, self.stg_cw, self.stg_fao))
+        return self.small(D.dim_time(self.ct_members, self.stg_edgar, self.stg_cw, self.stg_fao))
 
     @cached_property
     def dim_geography(self) -> DataFrame:
@@ -130,7 +156,7 @@ class Build:
 
     @cached_property
     def dim_unit(self) -> DataFrame:
-        return self.small(D.dim_unit(self.unit_map, self.stg_ct, self.stg_edgar, self.stg_cw,
+        return self.small(D.dim_unit(self.unit_map, self.ct_members, self.stg_edgar, self.stg_cw,
                                      self.stg_fao))
 
     @cached_property

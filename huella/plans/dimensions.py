@@ -24,6 +24,15 @@ TIME_KEY = ["anio", "mes"]
 
 # -- time ------------------------------------------------------------------
 
+def climate_trace_members(ct_staging: DataFrame) -> DataFrame:
+    """Distinct combinations of what the time and unit dimensions read of Climate Trace
+    rows: periods, and units of activity and of capacity above zero."""
+    present = F.col("capacity") > 0
+    return ct_staging.select("start_time", "temporal_granularity", "activity_units",
+                             F.when(present, F.lit(1.0)).alias("capacity"),
+                             F.when(present, F.col("capacity_units")).alias("capacity_units")).distinct()
+
+
 def periods_climate_trace(ct_staging: DataFrame) -> DataFrame:
     """(anio, mes) of each staged Climate Trace row; null year when unparsable."""
     year, month = parse_period(F.col("start_time"), F.col("temporal_granularity"))

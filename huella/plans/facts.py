@@ -93,6 +93,8 @@ def _observation(df: DataFrame, source: str, reason: Column, anio, mes, place, g
 
 def climate_trace_located(build: Build, ct_staging: DataFrame | None = None) -> DataFrame:
     """Staged Climate Trace rows with parsed period, place, gas and sector."""
+    if ct_staging is None and build.located_ct is not None:
+        return build.located_ct
     ct = build.stg_ct if ct_staging is None else ct_staging
     year, month = parse_period(F.col("start_time"), F.col("temporal_granularity"))
     df = ct.select("*", year.alias("_anio"), month.alias("_mes"),
@@ -102,6 +104,13 @@ def climate_trace_located(build: Build, ct_staging: DataFrame | None = None) ->
     return build.sectors.resolve(df, K.ORIGIN["CT"], F.col("sector"), F.col("subsector"), "_r_")
 
 
+#: Columns of located rows that the two facts and their sums are made of.
+LOCATED_COLUMNS = (
+    "source_id", "sector", "subsector", "emissions_quantity", "activity", "activity_units",
+    "emissions_factor", "capacity", "capacity_units", "created_date", "load_no", "_file", "_row",
+    "_anio", "_mes", "_gas", "_place", "_r_sector", "_r_subsector")
+
+
 def climate_trace_observations(build: Build, ct_staging: DataFrame | None = None,
                                extra: Sequence[str] = ()) -> DataFrame:
     """Climate Trace rows as district-level observations in tonnes, with ``extra``
@@ -134,8 +143,9 @@ def edgar_in_scope(edgar_staging: DataFrame) -> Column:
     return (F.col("codigo_pais") == K.COUNTRY) & F.col("gas").isin(*EDGAR_SUBSTANCES)
 
 
-def edgar_observations(build: Build) -> DataFrame:
-    """EDGAR national monthly rows in gigagrams (null counts as 0).
+def edgar_observations(build: Build, extra: Sequence[str] = ()) -> DataFrame:
+    """EDGAR national monthly rows in gigagrams (null counts as 0), with ``extra`` columns of
+    the staging table.
 
     Rows outside the country or the substances are filtered, not rejected.
     Rejects, in order: tiempo, sector.
@@ -155,7 +165,7 @@ def edgar_observations(build: Build) -> DataFrame:
         F.col("_r_sector"), F.col("_r_subsector"), F.lit(K.DEFAULT_EMISSION_TYPE[0]),
         F.lit(K.EDGAR_UNIT), F.col("_value"),
         to_co2e(F.col("_value"), F.col("_gas"), K.TONNES_PER_UNIT["EDGAR"]),
-        file_order(df), ("codigo_fuente_emisora", "nombre_fuente_emisora"))
+        file_order(df), ("codigo_fuente_emisora", "nombre_fuente_emisora"), extra)
 
 
 def climate_watch_observations(build: Build) -> DataFrame:
@@ -372,7 +382,8 @@ def activity_rows(build: Build, ct_staging: DataFrame | None = None) -> DataFram
     """Located Climate Trace rows with their activity, capacity and emission factor
     read as numbers, their units' factors and ``reject_reason``.
 
-    Numbers that are null, blank or unparsable count as 0. Rejects, in
+    Numbers that are null, blank or unparsable count as 0; one too large to be stored
+    stops the job. Rejects, in
     order: sin_datos (all three 0), tiempo, ubigeo, gas, sector, unidad (the
     activity unit is not a unit member). Activity converts by its unit's
     factor; capacity by its own unit's factor, unchanged when unknown.
@@ -382,7 +393,8 @@ def activity_rows(build: Build, ct_staging: DataFrame | None = None) -> DataFram
     df = df.select(
         "*",
         F.coalesce(parse_decimal(F.col("activity")), zero).alias("_act"),
-        F.coalesce(F.col("capacity").try_cast(PARSE_TYPE), zero).alias("_cap"),
+        F.when(F.abs("capacity") < float("inf"), F.col("capacity").cast(PARSE_TYPE))
+        .otherwise(zero).alias("_cap"),
         F.coalesce(parse_decimal(F.col("emissions_factor")), zero).alias("_ef"),
         strip(F.col("activity_units")).alias("_aunit"),
         strip(F.col("capacity_units")).alias("_cunit"))

@@ -22,10 +22,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
-from functools import reduce
+from decimal import Decimal
+from functools import partial, reduce
 from operator import and_
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +39,7 @@ from huella.operators.constraints import check_references
 from huella.operators.lookups import bounded_broadcast
 from huella.plans import dimensions as D
 from huella.plans import facts as FX
+from huella.plans import sums as SM
 from huella.plans.context import Build
 from huella.schemas import ACTIVITY_COLUMNS, ACTIVITY_GRAIN, EMISSIONS_COLUMNS, EMISSIONS_GRAIN
 from huella.schemas import INPUT_SCHEMAS
@@ -145,13 +150,13 @@ class StoredBuild(StagingBuild):
 # -- audit --------------------------------------------------------------------------
 
 class Audit:
-    """Collects one audit row per load step and appends them to the log."""
+    """Appends one audit row per load step to the log."""
 
     def __init__(self, warehouse: Warehouse, load_type: str, job_name: str):
         self.warehouse = warehouse
         self.load_type = load_type
         self.job_name = job_name
-        self.rows: list[tuple] = []
+        self._writing = Lock()
 
     @contextmanager
     def step(self, name: str):
@@ -165,19 +170,19 @@ class Audit:
             status, error = "ERROR", str(exc)
             raise
         finally:
-            from decimal import Decimal
-            self.rows.append((uuid.uuid4().hex, self.load_type, self.job_name, name, status,
-                              int(counts["read"]), int(counts["inserted"]),
-                              int(counts["updated"]), int(counts["skipped"]),
-                              Decimal(f"{time.monotonic() - t0:.2f}"), error, started,
-                              datetime.now()))
-            self.flush()
+            row = (uuid.uuid4().hex, self.load_type, self.job_name, name, status,
+                   int(counts["read"]), int(counts["inserted"]), int(counts["updated"]),
+                   int(counts["skipped"]), Decimal(f"{time.monotonic() - t0:.2f}"), error, started,
+                   datetime.now())
+            with self._writing:  # steps may run side by side
+                log = self.warehouse.spark.createDataFrame([row], AUDIT_SCHEMA)
+                sinks.append_log(log.coalesce(1), self.warehouse.path("etl_audit_log"))
 
-    def flush(self) -> None:
-        if self.rows:
-            df = self.warehouse.spark.createDataFrame(self.rows, AUDIT_SCHEMA)
-            sinks.append_table(df, self.warehouse.path("etl_audit_log"))
-            self.rows = []
+
+def _together(*steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on each other side by side: small jobs overlap."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [run.result() for run in [pool.submit(step) for step in steps]]
 
 
 def _rows_at(spark: SparkSession, path: str, where=None) -> int:
@@ -201,7 +206,8 @@ def _stage_all(wh: Warehouse, inputs: Inputs, audit: Audit) -> None:
                "gadm": lambda: S.stage_districts(inputs.gadm),
                "sector_map": lambda: inputs.sector_map,
                "unit_map": lambda: inputs.unit_map}
-    for key, make in stagers.items():
+
+    def stage(key: str, make: Callable[[], DataFrame]) -> None:
         table = Warehouse.STAGING[key]
         with audit.step(f"stage {table}") as c:
             part = ["load_no"] if key == "ct" else None
@@ -210,6 +216,8 @@ def _stage_all(wh: Warehouse, inputs: Inputs, audit: Audit) -> None:
             c["read"] = getattr(inputs, key).count()
             c["skipped"] = c["read"] - c["inserted"]
 
+    _together(*(partial(stage, key, make) for key, make in stagers.items()))
+
 
 def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit,
                       only: tuple[str, ...] = tuple(Warehouse.DIMENSIONS)) -> None:
@@ -218,7 +226,8 @@ def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit,
     A dimension that gains and changes nothing keeps its stored version.
     """
     from huella.operators.merge import assign_surrogate_keys, insert_if_absent, upsert
-    for attr in only:
+
+    def merge_one(attr: str) -> None:
         table, keys, sk = Warehouse.DIMENSIONS[attr]
         with audit.step(f"merge {table}") as c:
             members = getattr(fresh, attr).drop(sk)
@@ -227,7 +236,7 @@ def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit,
             if stored is None:
                 wh.switch(table, assign_surrogate_keys(members, keys, sk))
                 c["inserted"] = c["read"]
-                continue
+                return
             insert_only = attr in ("dim_emission_type", "dim_source")
             merge = insert_if_absent if insert_only else upsert
             merged = merge(stored, members, keys, sk).checkpoint(eager=True)
@@ -237,6 +246,10 @@ def _merge_dimensions(wh: Warehouse, fresh: Build, audit: Audit,
             if c["inserted"] or c["updated"]:
                 wh.switch(table, merged)
 
+    if {"dim_time", "dim_unit"} & set(only):
+        fresh.ct_members.schema  # both read them: find them before they start
+    _together(*(partial(merge_one, attr) for attr in only))
+
 
 def keyed_fact(fact: DataFrame, build: Build, grain) -> DataFrame:
     """A fact with ``fact_id`` (hash of its grain) and the members' surrogate keys."""
@@ -251,12 +264,18 @@ def _same_grain(left: DataFrame, right: DataFrame, grain) -> Column:
 
 
 def _write_facts(wh: Warehouse, build: Build, audit: Audit) -> None:
-    """Replace both facts and the reject account by those of a full load."""
+    """Replace both facts and the reject account by those of a full load.
+
+    Climate Trace rows are located once for both facts.
+    """
+    build.located_ct = build.stored(
+        FX.climate_trace_located(build).select(*FX.LOCATED_COLUMNS), by_source=False)
     specs = [("fact_emisiones", FX.settle(FX.observations(build)), EMISSIONS_COLUMNS,
               EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"]),
              ("fact_actividad_emisora", FX.settle_activity(FX.activity_observations(build)),
               ("fuente_datos_codigo", *ACTIVITY_COLUMNS), ACTIVITY_GRAIN, ["anio"])]
-    for table, settled, columns, grain, parts in specs:
+
+    def load(table: str, settled: DataFrame, columns, grain, parts: list[str]) -> None:
         with audit.step(f"load {table}") as c:
             settled = build.stored(settled)
             keyed = keyed_fact(FX.loaded(settled, (*columns, "load_no")), build, grain)
@@ -268,6 +287,8 @@ def _write_facts(wh: Warehouse, build: Build, audit: Audit) -> None:
                 account = FX.account(settled).unionByName(FX.edgar_filtered(build))
                 sinks.replace_table(_of_load(account, "FULL"), wh.path("cuenta_rechazos"), ["carga"])
 
+    _together(*(partial(load, *spec) for spec in specs))
+
 
 def _of_load(account: DataFrame, load: str) -> DataFrame:
     """Account rows under the name of the load that they belong to."""
@@ -331,14 +352,26 @@ def _stored_fact(wh: Warehouse) -> DataFrame:
 
 def full_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
               ct_max_load: int | None = None, forecast: bool = True,
-              inputs: Inputs | None = None) -> DataFrame:
-    """Rebuild the warehouse from the inputs; returns the emissions fact (natural keys)."""
+              inputs: Inputs | None = None, sums: bool = False,
+              summaries: bool = False) -> DataFrame:
+    """Rebuild the warehouse from the inputs; returns the emissions fact (natural keys).
+
+    ``sums`` and ``summaries`` also store the summed fact and the summaries; where the
+    warehouse has them already, they are always rebuilt.
+    """
     wh = Warehouse(spark, warehouse_dir)
     audit = Audit(wh, "FULL", "full_load")
     inputs = inputs or Inputs(spark, input_dir, ct_max_load)
     _stage_all(wh, inputs, audit)
     _merge_dimensions(wh, StagingBuild(wh), audit)
-    _write_facts(wh, StoredBuild(wh), audit)
+    build = StoredBuild(wh)
+    _write_facts(wh, build, audit)
+    if sums or wh.read(READINGS) is not None:
+        keep_sums(wh, build, audit)
+    if summaries or any(wh.read(table) is not None for table, _ in SUMMARIES.values()):
+        keep_summaries(wh, audit)
+    with audit.step("record deliveries") as c:
+        c["inserted"] = _record_deliveries(wh, wh.read("stg_climate_trace"))
     if forecast:
         _write_forecasts(wh, _with_stored_fact(wh), audit)
     return _stored_fact(wh)
@@ -351,36 +384,34 @@ def _with_stored_fact(wh: Warehouse) -> StoredBuild:
     return build
 
 
-def _file_contents(rows: DataFrame, part: str) -> DataFrame:
-    """One row per file and part, with a fingerprint of its rows in any order."""
-    values = [c for c in rows.columns if c not in POSITION_COLUMNS]
-    return rows.groupBy("_file", part).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.xxhash64(*values).cast("decimal(38,0)")).alias("_hash"))
+def _not_staged(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows that staging doesn't hold yet, in as many copies as it lacks.
 
+    Rows are known by their contents, so the same rows in other files add nothing, and a
+    delivery may arrive in parts. Copies of a row share the position of the first.
+    """
+    values = [c for c in rows.columns if c not in POSITION_COLUMNS]
 
-def _not_staged(rows: DataFrame, stored: DataFrame, part: str) -> DataFrame:
-    """Rows of files that staging does not hold yet.
+    def contents(df: DataFrame) -> DataFrame:
+        return df.select("*", F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit("b"), *values).alias("_b"))
 
-    A file is known by its content, so a copy from another folder adds nothing, and
-    a delivery may arrive in several files. Rows of a file that was staged only in
-    part are known by their position.
-    """
-    stored = stored.select(rows.columns)
-    known = _file_contents(stored, part).select(part, "_n", "_hash")
-    new_files = _file_contents(rows, part).join(known, [part, "_n", "_hash"], "left_anti")
-    return (rows.join(new_files.select("_file", part), ["_file", part], "left_semi")
-            .join(stored.select(*POSITION_COLUMNS), list(POSITION_COLUMNS), "left_anti")
+    offered = contents(rows).groupBy("_a", "_b").agg(
+        F.min(F.struct(*POSITION_COLUMNS, *values)).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    held = contents(stored.select(rows.columns)).groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_held"))
+    lacking = F.col("_copies") - F.coalesce("_held", F.lit(0))
+    return (offered.join(held, ["_a", "_b"], "left").filter(lacking > 0)
+            .select("_first", F.explode(F.sequence(F.lit(1), lacking))).select("_first.*")
             .select(rows.columns))
 
 
-def _stage_new(wh: Warehouse, audit: Audit, key: str, rows: DataFrame, part: str,
-               where: Column, read: int | None = None) -> None:
-    """Append the rows that are not staged yet; ``where`` bounds the stored rows to compare."""
+def _stage_new(wh: Warehouse, audit: Audit, key: str, rows: DataFrame, where: Column,
+               read: int | None = None) -> None:
+    """Append the rows that are not staged yet; ``where`` bounds the stored rows to compare.
+    ``read`` counts the rows before the country filter."""
     table = Warehouse.STAGING[key]
     with audit.step(f"stage {table}") as c:
         c["read"] = rows.count() if read is None else read
-        new = _not_staged(rows, wh.read(table).filter(where), part).checkpoint(eager=True)
+        new = _not_staged(rows, wh.read(table).filter(where)).checkpoint(eager=True)
         c["inserted"] = new.count()
         c["skipped"] = c["read"] - c["inserted"]
         if c["inserted"]:
@@ -397,34 +428,130 @@ def _members_of(wh: Warehouse, **staged: DataFrame) -> StagingBuild:
 
 
 def apply_delivery(wh: Warehouse, rows: DataFrame, load_no: int, job: str = "incremental_load",
-                   audit: Audit | None = None) -> None:
+                   audit: Audit | None = None, read: int | None = None) -> None:
     """Apply staged-shape Climate Trace rows of delivery ``load_no``.
 
-    A delivery may arrive in parts, and a part may be applied again: files already
+    A delivery may arrive in parts, and a part may be applied again: rows already
     staged are left out, and facts gain only grains not stored yet. The reject
     account of the delivery covers all its parts. Deliveries are expected in
-    ``load_no`` order, as they are issued.
+    ``load_no`` order, as they are issued. ``read`` is the number of rows before the country
+    filter, for the audit log. The summed fact and the summaries follow where they are kept.
     """
     audit = audit or Audit(wh, "INCREMENTAL", job)
     delivery = F.col("load_no") == load_no
-    _stage_new(wh, audit, "ct", rows.filter(delivery), "load_no", delivery)
+    _stage_new(wh, audit, "ct", rows.filter(delivery), delivery, read)
     staged = wh.read("stg_climate_trace").filter(delivery)
     _merge_dimensions(wh, _members_of(wh, ct=staged), audit, ("dim_time", "dim_unit"))
     build = StoredBuild(wh)
-    settled = _extend_fact(
-        wh, build, audit, "fact_emisiones",
-        FX.settle(FX.climate_trace_observations(build, staged)), EMISSIONS_COLUMNS,
-        EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"], "CT", load_no)
-    account = FX.account(settled, won=F.col("won"))
-    sinks.replace_partitions(_of_load(account, f"CT {load_no}"), wh.path("cuenta_rechazos"), ["carga"])
-    _extend_fact(wh, build, audit, "fact_actividad_emisora",
-                 FX.settle_activity(FX.activity_observations(build, staged)),
-                 ("fuente_datos_codigo", *ACTIVITY_COLUMNS), ACTIVITY_GRAIN, ["anio"], "CT", load_no)
-    with audit.step(f"record delivery {load_no}"):
-        sinks.append_table(
-            wh.spark.createDataFrame([(load_no, datetime.now())],
-                                     "load_no int, applied_at timestamp_ntz"),
-            wh.path("cargas_aplicadas"))
+
+    def emissions() -> None:
+        settled = _extend_fact(
+            wh, build, audit, "fact_emisiones",
+            FX.settle(FX.climate_trace_observations(build, staged)), EMISSIONS_COLUMNS,
+            EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"], "CT", load_no)
+        account = FX.account(settled, won=F.col("won"))
+        sinks.replace_partitions(_of_load(account, f"CT {load_no}"), wh.path("cuenta_rechazos"), ["carga"])
+
+    def activity() -> None:
+        _extend_fact(wh, build, audit, "fact_actividad_emisora",
+                     FX.settle_activity(FX.activity_observations(build, staged)),
+                     ("fuente_datos_codigo", *ACTIVITY_COLUMNS), ACTIVITY_GRAIN, ["anio"], "CT", load_no)
+
+    _together(emissions, activity, partial(_add_readings, wh, build, audit, staged, load_no))
+    _summarize(wh, audit, load_no)
+    with audit.step(f"record delivery {load_no}") as c:
+        c["inserted"] = _record_deliveries(wh, staged)
+
+
+def _record_deliveries(wh: Warehouse, staged: DataFrame) -> int:
+    """List the deliveries of ``staged`` as applied, each once; returns how many are new."""
+    numbers = staged.select("load_no").distinct()
+    listed = wh.read("cargas_aplicadas")
+    if listed is not None:
+        numbers = numbers.join(listed, "load_no", "left_anti")
+    new = numbers.select("load_no", F.lit(datetime.now()).cast("timestamp_ntz").alias("applied_at"))
+    new = wh.spark.createDataFrame(new.collect(), "load_no int, applied_at timestamp_ntz")
+    count = new.count()
+    if count:
+        sinks.append_table(new.coalesce(1), wh.path("cargas_aplicadas"))
+    return count
+
+
+# -- sums and summaries ------------------------------------------------------------------
+
+#: Tables that are kept on request, and stay current with every load once they exist.
+READINGS, SUMMED = "lecturas", "fact_emisiones_sumada"
+SUMMARIES = {"fact_emisiones": ("resumen_emisiones", SM.emissions_by_delivery),
+             "fact_actividad_emisora": ("resumen_actividad", SM.activity_by_delivery)}
+
+
+def keep_sums(wh: Warehouse, build: Build | None = None, audit: Audit | None = None) -> None:
+    """Store the summed fact beside the first-row-wins fact, with the Climate Trace readings
+    that it is made of; later loads keep both current."""
+    build, audit = build or StoredBuild(wh), audit or Audit(wh, "FULL", "keep_sums")
+    with audit.step(f"load {READINGS}") as c:
+        stored = sinks.replace_table(SM.climate_trace_readings(build), wh.path(READINGS),
+                                     ["anio", "load_no"])
+        c["read"], c["inserted"] = wh.read("stg_climate_trace").count(), stored.count()
+        c["skipped"] = c["read"] - c["inserted"]
+    with audit.step(f"load {SUMMED}") as c:
+        fact = SM.summed(SM.in_force(stored)).unionByName(SM.summed(SM.edgar_readings(build)))
+        c["inserted"] = sinks.replace_table(fact.unionByName(SM.annual_totals(build)), wh.path(SUMMED),
+                                            ["fuente_datos_codigo", "anio"]).count()
+
+
+def _add_readings(wh: Warehouse, build: Build, audit: Audit, staged: DataFrame, load_no: int) -> None:
+    """Add a delivery's readings and sum up anew the years that it reports on.
+
+    What is stored of this delivery is replaced, and years are summed from all readings
+    of theirs, so a delivery may be added again at any time, also after a stop.
+    """
+    if wh.read(READINGS) is None:
+        return
+    with audit.step(f"load {SUMMED} from CT") as c:
+        new = SM.climate_trace_readings(build, staged).checkpoint(eager=True)
+        years = [r[0] for r in new.select("anio").distinct().collect()]
+        before = wh.read(READINGS).filter(F.col("anio").isin(years))
+        after = before.filter(F.col("load_no") != load_no).unionByName(new)
+        known = SM.in_force(before).select(*SM.READING, F.struct("_order", *SM.CONTENT).alias("_before"))
+        latest = SM.in_force(after)
+        changes = latest.select(*SM.READING, F.struct("_order", *SM.CONTENT).alias("_after")).join(
+            known.withColumnsRenamed({k: f"_{k}" for k in SM.READING}),
+            reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SM.READING)), "left")
+        counts = changes.agg(F.count_if(F.col("_before").isNull()).alias("added"),
+                             F.count_if(F.col("_before") != F.col("_after")).alias("restated")).first()
+        c["read"], c["inserted"], c["updated"] = staged.count(), counts["added"], counts["restated"]
+        c["skipped"] = c["read"] - c["inserted"] - c["updated"]
+        sinks.replace_partitions(new, wh.path(READINGS), ["anio", "load_no"])
+        sinks.replace_partitions(SM.summed(latest), wh.path(SUMMED), ["fuente_datos_codigo", "anio"])
+
+
+def keep_summaries(wh: Warehouse, audit: Audit | None = None) -> None:
+    """Store the summaries that reports read; later loads keep them current."""
+    audit = audit or Audit(wh, "FULL", "keep_summaries")
+    for fact, (table, summarize) in SUMMARIES.items():
+        with audit.step(f"summarize {fact}") as c:
+            c["inserted"] = sinks.replace_table(summarize(wh.read(fact)), wh.path(table),
+                                                ["load_no"]).count()
+
+
+def _summarize(wh: Warehouse, audit: Audit, load_no: int) -> None:
+    """Replace what delivery ``load_no`` (0: the national sources) adds to the stored summaries.
+
+    Stored facts name the delivery of each row, so nothing else is read.
+    """
+    for fact, (table, summarize) in SUMMARIES.items():
+        if wh.read(table) is None:
+            continue
+        with audit.step(f"summarize {fact} of {load_no}") as c:
+            new = summarize(wh.read(fact).filter(F.col("load_no") == load_no)).checkpoint(eager=True)
+            sinks.replace_partitions(new, wh.path(table), ["load_no"])
+            c["inserted"] = new.count()
+
+
+def stored_summary(wh: Warehouse, fact: str = "fact_emisiones") -> DataFrame:
+    """The summary of a stored fact over all deliveries."""
+    return SM.over_deliveries(wh.read(SUMMARIES[fact][0]))
 
 
 #: National sources: staging key, how to stage them, dimensions they can extend.
@@ -445,12 +572,20 @@ def apply_release(wh: Warehouse, source: str, rows: DataFrame, audit: Audit | No
     key, stage, dimensions = NATIONAL[source]
     staged = stage(rows).checkpoint(eager=True)
     years = [r[0] for r in staged.select("anio").distinct().collect()]
-    _stage_new(wh, audit, key, staged, "anio", F.col("anio").isin(years))
+    _stage_new(wh, audit, key, staged, F.col("anio").isin(years))
     _merge_dimensions(wh, _members_of(wh, **{key: staged}), audit, dimensions)
     build = StoredBuild(wh)
     build.__dict__[f"stg_{key}"] = staged
     _extend_fact(wh, build, audit, "fact_emisiones", FX.settle(FX.OBSERVATIONS[source](build)),
                  EMISSIONS_COLUMNS, EMISSIONS_GRAIN, ["fuente_datos_codigo", "anio"], source, 0)
+    _summarize(wh, audit, 0)
+    if wh.read(SUMMED) is not None:
+        with audit.step(f"load {SUMMED} from {source}") as c:
+            whole = StoredBuild(wh)
+            fact = (SM.summed(SM.edgar_readings(whole)) if source == "EDGAR" else
+                    SM.annual_totals(whole).filter(F.col("fuente_datos_codigo") == source))
+            sinks.replace_partitions(fact, wh.path(SUMMED), ["fuente_datos_codigo", "anio"])
+            c["read"] = staged.count()
 
 
 def national_release_load(spark: SparkSession, releases: dict[str, DataFrame],
@@ -465,14 +600,24 @@ def national_release_load(spark: SparkSession, releases: dict[str, DataFrame],
     return _stored_fact(wh)
 
 
+def pending_deliveries(wh: Warehouse, inputs: Inputs) -> list[int]:
+    """Numbers of the Climate Trace deliveries that are not applied yet, in order."""
+    numbers = inputs.ct.select("load_no").distinct()
+    listed = wh.read("cargas_aplicadas")
+    if listed is not None:
+        numbers = numbers.join(listed, "load_no", "left_anti")
+    return sorted(r[0] for r in numbers.collect())
+
+
 def incremental_load(spark: SparkSession, input_dir: str, warehouse_dir: str,
-                     load_no: int) -> DataFrame:
-    """Apply Climate Trace delivery ``load_no`` from the inputs; returns the
-    emissions fact afterwards. Applying it again changes nothing."""
+                     load_no: int | None = None) -> DataFrame:
+    """Apply Climate Trace delivery ``load_no`` from the inputs, or all that are not applied
+    yet; returns the emissions fact afterwards. Applying one again changes nothing."""
     wh = Warehouse(spark, warehouse_dir)
     inputs = Inputs(spark, input_dir)
-    apply_delivery(wh, S.stage_climate_trace(inputs.ct.filter(F.col("load_no") == load_no)),
-                   load_no)
+    for number in pending_deliveries(wh, inputs) if load_no is None else [load_no]:
+        rows = inputs.ct.filter(F.col("load_no") == number)
+        apply_delivery(wh, S.stage_climate_trace(rows), number, read=rows.count())
     return _stored_fact(wh)
 
 

@@ -354,7 +354,7 @@ ed_obs AS (
     s.r_sector AS sector, s.r_subsector AS subsector, 'EMISIONES' AS tipo, 'Gg' AS unidad,
     CAST(coalesce(e.emission_gg, 0) AS DECIMAL(30,18)) AS v, 1000 AS scale,
     0 AS o1, NULL AS o2, 0 AS o3, e._pos AS o4, e.ipcc_code AS own_sector,
-    e.ipcc_code_name AS own_detail
+    e.ipcc_code_name AS own_detail, e.fossil_bio, e.substance
   FROM ed_pos e
   LEFT JOIN ed_sec s ON s.s_raw IS NOT DISTINCT FROM e.ipcc_code
     AND s.ss_raw IS NOT DISTINCT FROM e.ipcc_code_name
@@ -470,6 +470,50 @@ FROM ranked l JOIN ranked w
   AND l.tipo IS NOT DISTINCT FROM w.tipo
 GROUP BY 1""")
 
+# The last row of each Climate Trace asset and EDGAR line counts; those of a grain are added up.
+SUMMED = """
+, counted AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY src, CASE src WHEN 'CT' THEN o3 END, CASE src WHEN 'EDGAR' THEN own_sector END,
+      fossil_bio, substance, anio, mes, gas
+    ORDER BY o1 DESC, o2 DESC NULLS LAST, o4 DESC) AS from_last
+  FROM obs WHERE reason IS NULL AND src IN ('CT', 'EDGAR')
+),
+summed AS (
+  SELECT src AS fuente_datos_codigo, CAST(anio AS INTEGER) AS anio, CAST(mes AS INTEGER) AS mes,
+    codigo_ubigeo, gas AS gas_codigo, sector, subsector, tipo AS tipo_emision_codigo,
+    min(unidad) AS unidad_codigo, CAST(sum(cantidad) AS DECIMAL(38,6)) AS cantidad_emisiones,
+    CAST(sum(co2eq) AS DECIMAL(38,6)) AS cantidad_emisiones_co2eq
+  FROM counted WHERE from_last = 1 GROUP BY ALL
+  UNION ALL SELECT * FROM fact WHERE fuente_datos_codigo IN ('CW', 'FAOSTAT')
+)"""
+
+SUMMED_LOAD = _fact_query(SUMMED + "SELECT * FROM summed")
+
+SUMMARY_LOAD = _fact_query("""
+SELECT fuente_datos_codigo, anio, array_to_string(string_split(codigo_ubigeo, '.')[1:2], '.') AS departamento_codigo,
+  sector, subsector, gas_codigo, CAST(count(*) AS BIGINT) AS filas,
+  CAST(sum(cantidad_emisiones_co2eq) AS DECIMAL(38,6)) AS toneladas_co2eq
+FROM fact GROUP BY ALL""")
+
+READING_HISTORY = _fact_query("""
+, delivered AS (
+  SELECT *, row_number() OVER (PARTITION BY o3, anio, mes, gas, o1
+                               ORDER BY o2 DESC NULLS LAST, o4 DESC) AS from_last
+  FROM obs WHERE reason IS NULL AND src = 'CT'
+),
+compared AS (
+  SELECT *, lag(o1) OVER w IS NULL OR lag(codigo_ubigeo) OVER w IS DISTINCT FROM codigo_ubigeo
+    OR lag(sector) OVER w IS DISTINCT FROM sector OR lag(subsector) OVER w IS DISTINCT FROM subsector
+    OR lag(cantidad) OVER w IS DISTINCT FROM cantidad AS opens
+  FROM delivered WHERE from_last = 1 WINDOW w AS (PARTITION BY o3, anio, mes, gas ORDER BY o1)
+)
+SELECT CAST(o3 AS BIGINT) AS source_id, CAST(anio AS INTEGER) AS anio, CAST(mes AS INTEGER) AS mes,
+  gas AS gas_codigo, o1 AS desde_carga,
+  lead(o1) OVER (PARTITION BY o3, anio, mes, gas ORDER BY o1) AS hasta_carga,
+  codigo_ubigeo, sector, subsector, cantidad AS cantidad_emisiones, co2eq AS cantidad_emisiones_co2eq
+FROM compared WHERE opens""")
+
 UNPLACED_BY_REASON = _fact_query(f"""
 SELECT CASE WHEN geometry_ref IS NULL THEN 'sin_referencia'
             WHEN {_strip('geometry_ref')} = '' THEN 'referencia_vacia'

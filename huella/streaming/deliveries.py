@@ -38,7 +38,8 @@ def apply_batch(warehouse: Warehouse, country: str = COUNTRY):
         numbers = sorted(r[0] for r in staged.select("load_no").distinct().collect())
         audit = Audit(warehouse, "STREAM", f"delivery_stream batch {batch_id}")
         for load_no in numbers:
-            apply_delivery(warehouse, staged, load_no, audit=audit)
+            apply_delivery(warehouse, staged, load_no, audit=audit,
+                           read=batch.filter(F.col("load_no") == load_no).count())
     return run
 
 

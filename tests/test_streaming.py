@@ -37,5 +37,5 @@ def test_stream_applies_the_last_delivery_once(spark, smallest):
     again = deliveries.start(spark, inbox, warehouse, checkpoint)
     assert again.awaitTermination(600)
     assert _fact(spark, warehouse) == once
-    applied = spark.read.parquet(os.path.join(warehouse, "cargas_aplicadas"))
-    assert [r.load_no for r in applied.collect()] == [last]
+    applied = [r["load_no"] for r in Warehouse(spark, warehouse).read("cargas_aplicadas").collect()]
+    assert applied.count(last) == 1 and len(applied) == len(set(applied))
