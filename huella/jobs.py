@@ -377,6 +377,21 @@ def roll_forward(spark: SparkSession, input_dir: str) -> DataFrame:
     return project(Inputs(spark, input_dir).table("cw_annual"))
 
 
+# -- districts ------------------------------------------------------------------------
+
+def district_inventory(spark, input_dir):
+    """National inventories spread over districts in the pattern of the located emissions."""
+    from huella.plans.districts import district_inventory as spread
+    return spread(_build(spark, input_dir).summed_emissions)
+
+
+def emission_hotspots(spark, input_dir):
+    """Areas whose districts together emit significantly more or less than the country's, per year."""
+    from huella.plans.districts import emission_hotspots as hotspots
+    b = _build(spark, input_dir)
+    return hotspots(b.summed_emissions, b.districts)
+
+
 # -- series and forecasts ------------------------------------------------------------
 
 def monthly_series(spark, input_dir):

@@ -490,6 +490,51 @@ summed AS (
 
 SUMMED_LOAD = _fact_query(SUMMED + "SELECT * FROM summed")
 
+DISTRICT_INVENTORY = _fact_query(SUMMED + """
+, totals AS (
+  SELECT fuente_datos_codigo, anio, sector, gas_codigo, sum(cantidad_emisiones_co2eq) AS total
+  FROM summed WHERE fuente_datos_codigo <> 'CT' GROUP BY ALL
+),
+weights AS (
+  SELECT sector, gas_codigo, codigo_ubigeo, sum(cantidad_emisiones_co2eq) AS w FROM summed
+  WHERE fuente_datos_codigo = 'CT' AND codigo_ubigeo <> 'PER' GROUP BY ALL
+  HAVING sum(cantidad_emisiones_co2eq) > 0
+),
+shares AS (
+  SELECT *, CAST(w AS DOUBLE) / CAST(sum(w) OVER (PARTITION BY sector, gas_codigo) AS DOUBLE) AS parte
+  FROM weights
+)
+SELECT fuente_datos_codigo, anio, coalesce(codigo_ubigeo, 'PER') AS codigo_ubigeo, t.sector, t.gas_codigo,
+  coalesce(parte, 1.0) AS parte, CAST(total AS DOUBLE) * coalesce(parte, 1.0) AS toneladas_co2eq
+FROM totals t LEFT JOIN shares s ON t.sector = s.sector AND t.gas_codigo = s.gas_codigo""")
+
+# Every district is compared with every other one here.
+EMISSION_HOTSPOTS = _fact_query(SUMMED + """
+, members AS (SELECT codigo_ubigeo, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon FROM districts),
+grid AS (
+  SELECT y.anio, m.codigo_ubigeo, CAST(coalesce(sum(cantidad_emisiones_co2eq), 0) AS DECIMAL(38,6)) AS x
+  FROM members m CROSS JOIN (SELECT DISTINCT anio FROM summed WHERE fuente_datos_codigo = 'CT') y
+  LEFT JOIN summed s ON s.fuente_datos_codigo = 'CT' AND s.anio = y.anio AND s.codigo_ubigeo = m.codigo_ubigeo
+  GROUP BY ALL
+),
+near AS (
+  SELECT a.codigo_ubigeo, b.codigo_ubigeo AS vecino FROM members a CROSS JOIN members b
+  WHERE a.codigo_ubigeo = b.codigo_ubigeo OR 6371 * acos(least(1.0,
+    sin(radians(a.lat)) * sin(radians(b.lat))
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(b.lon - a.lon)))) <= 50
+),
+country AS (SELECT anio, count(*) AS n, avg(CAST(x AS DOUBLE)) AS m, stddev_pop(CAST(x AS DOUBLE)) AS s
+            FROM grid GROUP BY anio),
+around AS (SELECT g.anio, n.codigo_ubigeo, count(*) AS k, sum(CAST(x AS DOUBLE)) AS total
+           FROM near n JOIN grid g ON g.codigo_ubigeo = n.vecino GROUP BY ALL),
+scored AS (
+  SELECT anio, codigo_ubigeo, x AS toneladas_co2eq, k AS vecinos,
+    (total - k * m) / nullif(s * sqrt((n * k - k * k) / nullif(n - 1, 0)), 0) AS z
+  FROM grid JOIN around USING (anio, codigo_ubigeo) JOIN country USING (anio)
+)
+SELECT *, CASE WHEN z >= 1.96 THEN 'alto' WHEN z <= -1.96 THEN 'bajo' ELSE 'normal' END AS clase
+FROM scored""")
+
 SUMMARY_LOAD = _fact_query("""
 SELECT fuente_datos_codigo, anio, array_to_string(string_split(codigo_ubigeo, '.')[1:2], '.') AS departamento_codigo,
   sector, subsector, gas_codigo, CAST(count(*) AS BIGINT) AS filas,
