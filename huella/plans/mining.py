@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from huella import constants as K
 from huella.operators.lookups import bounded_broadcast
+from huella.operators.selection import exact_median
 from huella.plans.series import ANNUAL_KEY, with_positions
 
 LABELS = ("ALTO", "BAJO")  # class 0 and class 1 of the classifier
@@ -105,8 +106,8 @@ def label_by_median(series: DataFrame, min_rows: int = K.MIN_LABEL_ROWS) -> Data
     The median is exact (mean of the two middle values for an even count);
     fewer than ``min_rows`` points give no rows.
     """
-    n, median = series.agg(F.count(F.lit(1)), F.median(F.col("co2eq").cast("double"))).first()
-    out = series.filter(F.lit(n >= min_rows))
+    out = series.filter(F.lit(series.count() >= min_rows))
+    median = exact_median(series, "co2eq")
     return out.select(
         *ANNUAL_KEY, "anio", F.col("co2eq").cast("decimal(18,6)").alias("emision_co2eq"),
         F.when(F.col("co2eq").cast("double") > F.lit(median), F.lit(LABELS[0]))

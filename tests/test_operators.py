@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import statistics
 from collections import Counter
 
+import pytest
+
 from huella.operators.lookups import bounded_broadcast
+from huella.operators.selection import exact_median
 from huella.sources.inputs import spread
 
 
@@ -39,3 +43,17 @@ def test_command_line_stores_a_job_result(spark, smallest):
     stored = spark.read.parquet(out)
     assert Counter(map(tuple, stored.collect())) == Counter(
         map(tuple, jobs.top_emitters(spark, smallest).collect()))
+
+
+@pytest.mark.parametrize("values", [
+    [3.0], [1.0, 2.0], [5.0, 5.0, 5.0, 9.0], [1.0, 1.0, 2.0, 2.0], [0.0, -7.5, 1e-9, 1e300, -1e300, 4.0, 4.0],
+    [float(v) for v in range(101)] * 3 + [1e12] * 40, [1.5 ** k for k in range(-200, 200)],
+])
+def test_exact_median(spark, values):
+    rows = [(v,) for v in values] + [(None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "v double").repartition(3)
+    assert exact_median(df, "v") == statistics.median(values)
+
+
+def test_median_of_nothing(spark):
+    assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
