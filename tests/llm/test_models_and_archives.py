@@ -12,6 +12,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from huella.llm import resampling, rules, search, tables, toxicity, warc
 
@@ -48,6 +49,67 @@ def test_toxicity_on_held_out_documents(marked):
     assert all(0 <= r["score"] <= 1 for r in rows.values()) and rows[9001]["predicted"] == 0
 
 
+@pytest.mark.parametrize(("first", "last", "gap"), [
+    ("a", "z", " "), ("а", "я", " "), ("一", "帀", " "), ("一", "帀", "")])
+def test_toxicity_in_every_script(spark, first, last, gap):
+    """Made-up texts of 20,000 words; toxic ones have a few of 20 made-up insults."""
+    rng = random.Random(1)
+    sizes = (4, 9) if first < "一" else (2, 4)
+
+    def word() -> str:
+        return "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(rng.randint(*sizes)))
+
+    ordinary, insults, rows = [word() for _ in range(20_000)], [word() for _ in range(20)], []
+    for i in range(5000):
+        words = rng.choices(ordinary, k=rng.randint(20, 120))
+        if toxic := int(rng.random() < 0.2):
+            for _ in range(rng.randint(2, 5)):
+                words.insert(rng.randrange(len(words)), rng.choice(insults))
+        rows.append((i, gap.join(words), toxic))
+    marked = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = toxicity.toxicity_scores(marked.drop("toxic"), marked.drop("text")).filter("held_out").join(
+        marked, "doc_id").select("toxic", "predicted").collect()
+    for toxic, allowed in ((1, 0.05), (0, 0.02)):
+        own = [r["predicted"] != toxic for r in held if r["toxic"] == toxic]
+        assert sum(own) <= allowed * len(own)
+
+
+@pytest.mark.parametrize("frequent", [0.0, 0.01, 2.0])
+def test_toxic_evidence_equals_plain_counts(spark, monkeypatch, frequent):
+    """Whether words are looked up in the task or joined, the ratios are those of a dictionary."""
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+    rng = random.Random(5)
+    texts = {i: " ".join(rng.choices("abcdefghij", weights=range(1, 11), k=rng.randint(0, 9)))
+             for i in range(60)}
+    classes = {i: (None, 0, 1)[i % 3] for i in texts}
+    having = {mark: {w: sum(w in texts[i].split() for i in texts if mark in ("all", classes[i]))
+                     for w in "abcdefghij"} for mark in ("all", 0, 1)}
+    sums = {mark: sum(of.values()) for mark, of in having.items()}
+    taken = {mark: sum(min(n, toxicity.DISCOUNT) for n in having[mark].values()) for mark in (0, 1)}
+
+    def ratio(w: str) -> float:
+        chance = [(max(having[mark][w] - toxicity.DISCOUNT, 0)
+                   + taken[mark] * having["all"][w] / sums["all"]) / sums[mark] for mark in (0, 1)]
+        return math.log(chance[1] / chance[0])
+
+    numbers = {w: int(toxicity._numbers({w: 1})[0]) for w in "abcdefghij"}
+    counted = spark.createDataFrame([(numbers[w], having["all"][w], having[1][w], having[0][w])
+                                     for w in numbers], "word long, documents long, toxic long, ordinary long")
+    totals = {"documents": sums["all"], "toxic": sums[1], "ordinary": sums[0],
+              "toxic_rest": taken[1], "ordinary_rest": taken[0]}
+    docs = spark.createDataFrame([(i, t.encode()) for i, t in texts.items()], "doc_id long, text binary")
+    rows = toxicity._evidence(docs, counted, totals).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        each = [ratio(w) for w in texts[row["doc_id"]].split()]
+        if each:
+            assert row["overall"] == pytest.approx(sum(each) / len(each), abs=1e-5)
+            assert row["strong"] == pytest.approx(sum(max(r, 0) ** 2 for r in each) / len(each), abs=1e-5)
+            assert row["strongest"] == pytest.approx(max(each), abs=1e-5)
+        else:
+            assert row["overall"] is row["strongest"] is None
+
+
 def test_importance_sample_keeps_good_text(marked):
     rows = {r["doc_id"]: r for r in resampling.importance_sample(*marked).collect()}
     right = sum(rows[i]["kept"] == (i % 4 != 0) for i in range(3000))
@@ -126,6 +188,16 @@ def test_search_is_exact(spark):
     assert search.top_products(df.limit(0), df, 5).count() == 0
 
 
+def test_archive_is_read_in_parallel(spark, tmp_path):
+    pages = spark.range(300).selectExpr("id as page_id", "'u' as url", "cast(id as string) as html")
+    folder = str(tmp_path / "archive")
+    manifest = warc.write_archive(pages, folder, file_bytes=1)
+    assert manifest.count() == 300
+    records = warc.read_archive(manifest, folder)
+    assert records.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+    assert records.count() == 300
+
+
 @pytest.mark.parametrize("file_bytes", [1, 1 << 20])
 def test_archive_round_trip(spark, file_bytes):
     pages = {i: (f"http://a.example/{i} b", f"<p>{i % 9}é</p>\r\n\r\n" * (i % 9)) for i in range(90)}
