@@ -220,7 +220,10 @@ def read_archive(manifest: DataFrame, folder: str, with_payload: bool = True) ->
                            kind, length, digest, *_page_and_number(fields.get("WARC-Refers-To")))
                     yield (*row, payload) if with_payload else row
 
-    files = manifest.select("file").repartition("file")
+    # With a stated number, adaptive execution does not merge the short lists of names.
+    context = manifest.sparkSession.sparkContext
+    files = manifest.select("file").repartition(max(
+        context.defaultParallelism, int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "file")
     return map_tasks(files, read, "page_id long, number long, url string, record_type string, "
                      "payload_bytes long, payload_digest string, refers_to long, refers_to_number long"
                      + ", payload binary" * with_payload)
