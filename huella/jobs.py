@@ -392,6 +392,13 @@ def emission_hotspots(spark, input_dir):
     return hotspots(b.summed_emissions, b.districts)
 
 
+def change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each year's change in emissions, split into more activity and more emissions per unit of it."""
+    from huella.plans.drivers import change_drivers as drivers, yearly_activity
+    build = _build(spark, input_dir)
+    return drivers(build.small(yearly_activity(build)))
+
+
 # -- series and forecasts ------------------------------------------------------------
 
 def monthly_series(spark, input_dir):

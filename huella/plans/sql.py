@@ -508,6 +508,32 @@ SELECT fuente_datos_codigo, anio, coalesce(codigo_ubigeo, 'PER') AS codigo_ubige
   coalesce(parte, 1.0) AS parte, CAST(total AS DOUBLE) * coalesce(parte, 1.0) AS toneladas_co2eq
 FROM totals t LEFT JOIN shares s ON t.sector = s.sector AND t.gas_codigo = s.gas_codigo""")
 
+CHANGE_DRIVERS = _fact_query(SUMMED + """
+, yearly AS (
+  SELECT sector, subsector, gas AS gas_codigo, act_unit AS unidad_codigo, CAST(anio AS INTEGER) AS anio,
+    CAST(CAST(sum(act) AS VARCHAR) AS DOUBLE) AS a, CAST(sum(co2eq) AS DECIMAL(38,6)) AS e
+  FROM counted WHERE src = 'CT' AND from_last = 1 AND act > 0
+    AND act_unit IN (SELECT unidad_codigo FROM units)
+  GROUP BY ALL
+),
+pairs AS (
+  SELECT sector, subsector, gas_codigo, unidad_codigo, anio, n.a AS a1, p.a AS a0,
+    coalesce(n.e, 0) AS e1, coalesce(p.e, 0) AS e0
+  FROM yearly n FULL JOIN (SELECT * REPLACE (anio + 1 AS anio) FROM yearly) p
+    USING (sector, subsector, gas_codigo, unidad_codigo, anio)
+  WHERE anio IN (SELECT anio FROM yearly) AND anio - 1 IN (SELECT anio FROM yearly)
+),
+effects AS (
+  SELECT *, CAST(e1 - e0 AS DOUBLE) AS moved, CASE WHEN e0 > 0 AND e1 > 0 AND a0 > 0 AND a1 > 0 THEN
+    ln(a1 / a0) * CASE WHEN e1 = e0 THEN CAST(e1 AS DOUBLE)
+      ELSE CAST(e1 - e0 AS DOUBLE) / ln(CAST(e1 AS DOUBLE) / CAST(e0 AS DOUBLE)) END END AS activity
+  FROM pairs
+)
+SELECT sector, subsector, gas_codigo, unidad_codigo, anio, CAST(e1 - e0 AS DECIMAL(38,6)) AS cambio,
+  CAST(activity AS DECIMAL(38,3)) AS efecto_actividad,
+  CAST(moved - activity AS DECIMAL(38,3)) AS efecto_intensidad
+FROM effects""")
+
 # Every district is compared with every other one here.
 EMISSION_HOTSPOTS = _fact_query(SUMMED + """
 , members AS (SELECT codigo_ubigeo, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon FROM districts),
