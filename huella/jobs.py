@@ -650,6 +650,27 @@ def reading_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return reading_versions(_build(spark, input_dir).readings)
 
 
+def withdraw_delivery(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None,
+                      load_no: int = 8) -> DataFrame:
+    """Take a recalled Climate Trace delivery out of a warehouse; the emissions fact afterwards.
+
+    Without a warehouse, one is first built from every delivery.
+    """
+    from huella.plans.corrections import withdraw_delivery as withdraw
+    from huella.plans.loads import full_load as load
+    if warehouse_dir is None:
+        warehouse_dir = _scratch_warehouse(spark)
+        load(spark, input_dir, warehouse_dir, forecast=False)
+    return withdraw(spark, warehouse_dir, load_no)
+
+
+def crosswalk_load(spark: SparkSession, input_dir: str, warehouse_dir: str) -> DataFrame:
+    """Apply the inputs' sector crosswalk to a warehouse that was loaded with another one; the
+    emissions fact afterwards."""
+    from huella.plans.corrections import apply_crosswalk
+    return apply_crosswalk(Warehouse(spark, warehouse_dir), Inputs(spark, input_dir).sector_map)
+
+
 def mining_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the clusters, anomalies, labelled points and tree rules of the annual series."""
     from huella.plans.loads import mining_load as load

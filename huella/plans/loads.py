@@ -27,7 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import and_
 from threading import Lock
 
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from huella import constants as K
 from huella.operators.constraints import check_references
-from huella.operators.lookups import bounded_broadcast
+from huella.operators.lookups import SectorResolver, bounded_broadcast
 from huella.plans import dimensions as D
 from huella.plans import facts as FX
 from huella.plans import sums as SM
@@ -146,6 +146,12 @@ class StoredBuild(StagingBuild):
         for attr, (table, _, _) in Warehouse.DIMENSIONS.items():
             self.__dict__[attr] = warehouse.read(table)
 
+    @cached_property
+    def sectors(self) -> SectorResolver:
+        """Source sectors resolve to members of the stored crosswalk alone, as in a full load;
+        the stored dimension also keeps members of earlier crosswalks."""
+        return SectorResolver(self.sector_map, D.dim_sector(self.sector_map), self.small)
+
 
 # -- audit --------------------------------------------------------------------------
 

@@ -430,6 +430,8 @@ def _fact_query(select: str) -> str:
 
 
 FACT_EMISSIONS = _fact_query("SELECT * FROM fact")
+WITHDRAW_DELIVERY = FACT_EMISSIONS.replace(
+    "FROM ct_source_emissions)", "FROM ct_source_emissions WHERE load_no <> 8)")
 EMISSIONS_CLIMATE_TRACE = _fact_query("SELECT * FROM fact WHERE fuente_datos_codigo = 'CT'")
 EMISSIONS_EDGAR = _fact_query("SELECT * FROM fact WHERE fuente_datos_codigo = 'EDGAR'")
 EMISSIONS_CLIMATE_WATCH = _fact_query("SELECT * FROM fact WHERE fuente_datos_codigo = 'CW'")

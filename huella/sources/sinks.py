@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -101,9 +102,21 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     _commit(df, path, partition_by, lambda folder, new: True)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions that ``df`` has rows for."""
-    _commit(df, path, partition_by, lambda folder, new: _partition(folder) not in new)
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
+                       among: Mapping[str, Collection] | None = None) -> None:
+    """Replace only the partitions that ``df`` has rows for.
+
+    With ``among``, all partitions with one of the given values in each given column are
+    replaced, so those that ``df`` has no rows for are emptied.
+    """
+    def emptied(folder: str) -> bool:
+        if among is None:
+            return False
+        values = dict(part.split("=", 1) for part in _partition(folder).split("/"))
+        return all(values[c] in map(str, given) for c, given in among.items())
+
+    _commit(df, path, partition_by,
+            lambda folder, new: _partition(folder) not in new and not emptied(folder))
 
 
 def append_log(df: DataFrame, path: str) -> None:
