@@ -14,19 +14,26 @@ def check_references(fact: DataFrame, members: Mapping[str, tuple[DataFrame, str
 
     ``members`` has each dimension's table and key column, which the fact has too. One
     row per dimension: ``dimension``, ``filas`` (fact rows), ``miembros`` (members that
-    rows refer to) and ``huerfanas`` (rows whose key is null or no member's). Each check
-    reads one column of the fact and counts its keys before it looks them up.
+    rows refer to) and ``huerfanas`` (rows whose key is null or no member's). One scan
+    of the fact's key columns counts the rows of every key for all dimensions together.
     """
-    checks = []
-    for name, (dimension, key) in members.items():
-        found = dimension.select(key).distinct().withColumn("found", F.lit(True))
-        used = fact.groupBy(key).count().join(found, key, "left")
-        checks.append(used.agg(
-            F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("filas"),
-            F.count("found").cast("bigint").alias("miembros"),
-            F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("count"))), F.lit(0))
-            .cast("bigint").alias("huerfanas")).select(F.lit(name).alias("dimension"), "*"))
-    return reduce(DataFrame.unionByName, checks)
+    keys = [key for _, key in members.values()]
+    # Bit i of the grouping id, from the left, is 0 for the key that was grouped on.
+    every = 2 ** len(keys) - 1
+    names = fact.sparkSession.createDataFrame(
+        [(name, every - 2 ** (len(keys) - 1 - i)) for i, name in enumerate(members)],
+        "dimension string, grouped bigint")
+    used = fact.select(*(F.col(k).cast("bigint").alias(k) for k in keys)).groupingSets(
+        [[k] for k in keys], *keys).agg(F.grouping_id().alias("grouped"), F.count(F.lit(1)).alias("rows"))
+    used = used.select("grouped", F.coalesce(*keys).alias("key"), "rows")
+    known = reduce(DataFrame.unionByName, (
+        table.select(F.lit(name).alias("dimension"), F.col(key).cast("bigint").alias("key"),
+                     F.lit(True).alias("found")).distinct() for name, (table, key) in members.items()))
+    rows = F.coalesce("rows", F.lit(0))
+    return (names.join(used, "grouped", "left").join(known, ["dimension", "key"], "left")
+            .groupBy("dimension").agg(
+                F.sum(rows).cast("bigint").alias("filas"), F.count("found").cast("bigint").alias("miembros"),
+                F.sum(F.when(F.col("found").isNull(), rows).otherwise(0)).cast("bigint").alias("huerfanas")))
 
 
 def check_constraints(df: DataFrame, not_null: Sequence[str],

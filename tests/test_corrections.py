@@ -21,8 +21,8 @@ def _rows(df) -> Counter:
     return Counter(map(tuple, df.collect()))
 
 
-def _last_step(wh, start: str) -> dict:
-    log = wh.read("etl_audit_log").filter(F.col("step_name").startswith(start))
+def _last_step(wh, name: str) -> dict:
+    log = wh.read("etl_audit_log").filter(F.col("step_name") == name)
     return log.orderBy(F.desc("started_at")).first().asDict()
 
 
@@ -68,7 +68,7 @@ def test_new_crosswalk_equals_a_full_load(spark, smallest, warehouse, monkeypatc
 
 
 def test_withdrawn_delivery_equals_a_full_load_without_it(spark, smallest, warehouse):
-    """Follows the test above, which leaves the whole crosswalk applied."""
+    corrections.apply_crosswalk(warehouse, Inputs(spark, smallest).sector_map, forecast=False)
     stays = warehouse.read("fact_emisiones").filter("load_no != 8").select("fact_id", "id_ubigeo", "sector_sk")
     ids = _rows(stays)
     want = frames.sql_rows(frames.duck(smallest), sql.WITHDRAW_DELIVERY)

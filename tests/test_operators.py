@@ -57,3 +57,17 @@ def test_exact_median(spark, values):
 
 def test_median_of_nothing(spark):
     assert exact_median(spark.createDataFrame([(None,)], "v double"), "v") is None
+
+
+def test_keys_of_all_dimensions_are_checked_together(spark):
+    from huella.operators.constraints import check_references
+    fact = spark.createDataFrame([(1, 1, 5), (1, 2, None), (2, 9, 5), (2, 9, 6)], "a int, b int, c int")
+    members = {"da": (spark.createDataFrame([(1,), (2,), (3,)], "a int"), "a"),
+               "db": (spark.createDataFrame([(1,), (2,)], "b int"), "b"),
+               "dc": (spark.createDataFrame([(5,)], "c int"), "c"),
+               "dd": (spark.createDataFrame([], "b2 int"), "b2")}
+    fact = fact.selectExpr("*", "b as b2")
+    found = {tuple(r) for r in check_references(fact, members).collect()}
+    assert found == {("da", 4, 2, 0), ("db", 4, 2, 2), ("dc", 4, 1, 2), ("dd", 4, 0, 4)}
+    none = {tuple(r) for r in check_references(fact.limit(0), members).collect()}
+    assert none == {(name, 0, 0, 0) for name in members}
