@@ -188,6 +188,22 @@ def test_search_is_exact(spark):
     assert search.top_products(df.limit(0), df, 5).count() == 0
 
 
+def test_search_compares_bounded_parts_and_sends_none_to_every_task(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(900, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>")
+    for name, value in {"BLOCK": 40, "QUERIES": 7, "PART": 800}.items():
+        monkeypatch.setattr(search, name, value)
+    got = search.top_products(df, df.filter("vec_id % 10 = 0"), 3)
+    assert "Broadcast" not in got._jdf.queryExecution().toString()
+    whole = np.floor(256 * vectors).astype(int)
+    want = {(q, rank, k, -s) for q in range(0, 900, 10) for rank, (s, k) in enumerate(sorted(
+        (-int(whole[q] @ whole[k]), k) for k in range(900) if k != q)[:3], 1)}
+    rows = got.collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+
+
 def test_archive_is_read_in_parallel(spark, tmp_path):
     pages = spark.range(300).selectExpr("id as page_id", "'u' as url", "cast(id as string) as html")
     folder = str(tmp_path / "archive")
