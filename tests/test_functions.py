@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from huella.functions import (first_vertex, infer_gas, month_number, parse_decimal,
                               parse_period, round_measure, to_co2e)
+from huella.functions.geo import source_province
 from huella.functions.stats import t_quantile
+from huella.functions.text import strip
 from huella.operators.dedup import first_per_grain
 from huella.operators.nearest import nearest_in_province, nearest_overall, province_candidates
 from huella.operators.rejects import first_failure
@@ -106,3 +108,14 @@ def test_first_per_grain_keeps_first_and_counts_collisions(spark):
 def test_t_quantiles_match_tables():
     assert abs(t_quantile(0.975, 3) - 3.182446305284) < 1e-9
     assert abs(t_quantile(0.975, 30) - 2.042272456301) < 1e-9
+
+
+def test_edge_whitespace_and_province_references(spark):
+    texts = {" \t\n\x0b\f\ra b \r\n": "a b", " a": " a", " \t": "", "": "", None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip("t").alias("s"))
+    assert {r["t"]: r["s"] for r in rows.collect()} == texts
+    refs = {"gadm_PER.1.2_1": "PER.1.2", "PER.1.2_1": "PER.1.2", "gadm_": "", "xgadm_P": "xgadm",
+            " \t": None, None: None}
+    rows = spark.createDataFrame([(r,) for r in refs], "r string").select(
+        "r", source_province("r").alias("p"))
+    assert {r["r"]: r["p"] for r in rows.collect()} == refs

@@ -50,3 +50,13 @@ def test_changed_inputs_change_the_results(spark, smallest, tmp_path):
     spark.createDataFrame([], INPUT_SCHEMAS["cw_annual"]).write.parquet(f"{tmp_path}/cw_annual.parquet")
     after = jobs.rows_by_source(spark, str(tmp_path)).collect()
     assert {tuple(r) for r in after} == {tuple(r) for r in before if r["fuente_datos_codigo"] != "CW"}
+
+
+def test_settling_sorts_by_one_number_and_trims_without_patterns(spark, smallest, capsys):
+    build = build_from_inputs(spark, smallest)
+    for settled in (facts.settle(facts.observations(build)),
+                    facts.settle_activity(facts.activity_observations(build))):
+        plan = _plan(settled, capsys)
+        sorts = re.findall(r"\) Sort\b.*?\nInput.*?\nArguments: \[(\w+)#", plan, re.DOTALL)
+        assert sorts and set(sorts) == {"_groupingexpression"}  # not a text column
+        assert "regexp_replace" not in settled._jdf.queryExecution().optimizedPlan().toString()
