@@ -55,14 +55,20 @@ class TextIds:
     A text is taken apart at single spaces, where this kind of tokenizer always
     starts a new word. Texts with runs of white space, and parts that hold one of
     the tokenizer's special tokens, go to the tokenizer as they are.
+
+    Nothing that it keeps refers back to it, so the ids at hand are freed with it at
+    once: a worker process runs many tasks, and each has an encoder of its own.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_str(definition)
         special = regex.compile("|".join(
-            regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+            regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         symbols = str.maketrans({chr(b): c for b, c in byte_symbols().items()})
-        pieces_of = self.tokenizer.model.tokenize
+        pieces_of = tokenizer.model.tokenize
+
+        def whole(text: str) -> bytes:
+            return array.array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
         def word(text: str) -> bytes:
             text = text.encode("utf-8").decode("latin-1").translate(symbols)
@@ -76,14 +82,10 @@ class TextIds:
             if not text or text[0].isspace() or text[-1].isspace():
                 raise ValueError("white space beside a space")
             if special.search(text):
-                return self.whole(" " + text)
+                return whole(" " + text)
             return b"".join(map(words.__getitem__, WORDS.findall(" " + text)))
 
-        self.parts = _Ids(part)
-
-    def whole(self, text: str) -> bytes:
-        ids = array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return ids.tobytes()
+        self.whole, self.parts = whole, _Ids(part)
 
     def __call__(self, text: str) -> bytes:
         first, *rest = text.split(" ")

@@ -7,10 +7,12 @@ blanks, repeated rows, long texts and extra columns.
 from __future__ import annotations
 
 import array
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 
 import pytest
@@ -186,3 +188,15 @@ def test_exact_encoding(spark, texts):
         ids = reference.encode(every[r["doc_id"]] or "", add_special_tokens=False).ids
         assert r["ids"] == " ".join(map(str, ids)) and r["n_tokens"] == len(ids)
         assert r["decoded"] == reference.decode(ids, skip_special_tokens=False)
+
+
+def test_an_encoder_leaves_no_memory_behind():
+    ids_of = packing.TextIds(Tokenizer.from_file(tokenizer("byte_bpe_50k.json")).to_str())
+    ids_of("ka lo mi")
+    kept = weakref.ref(ids_of.parts)
+    gc.disable()  # the collector may come late: a task's ids must go with its encoder
+    try:
+        del ids_of
+        assert kept() is None
+    finally:
+        gc.enable()
