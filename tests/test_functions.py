@@ -82,6 +82,15 @@ def test_nearest_within_province(spark):
                    5: "PER", 6: "PER", 7: "PER"}
 
 
+def test_a_district_without_a_point_comes_first(spark):
+    districts = _districts(spark).union(
+        spark.createDataFrame([("PER.1.1.3_1", None, None)], "c string, a double, o double"))
+    pts = spark.createDataFrame([(-12.0, -75.0), (float("nan"), -75.0)], "lat double, lon double")
+    out = nearest_in_province(pts.withColumn("ref", F.lit("gadm_PER.1.1_1")), province_candidates(districts),
+                              "ref", "lat", "lon", "code", "PER")
+    assert [r.code for r in out.collect()] == ["PER.1.1.3_1", "PER.1.1.3_1"]
+
+
 def test_nearest_overall(spark):
     pts = spark.createDataFrame([(-13.9, -75.0)], "lat double, lon double")
     row = nearest_overall(pts, _districts(spark)).first()

@@ -5,10 +5,12 @@ from __future__ import annotations
 import statistics
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from huella.operators.lookups import bounded_broadcast
 from huella.operators.selection import exact_median
+from huella.sources import sinks
 from huella.sources.inputs import spread
 
 
@@ -24,6 +26,18 @@ def test_spread_leaves_an_input_with_enough_splits_alone(spark):
     assert spread(df, 8) is df
 
 
+def test_stored_tables_keep_no_dictionary_of_varied_columns(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id % 2 AS load_no", "cast(id AS string) AS created_date", "'CO2' AS gas")
+    sinks.replace_table(rows, str(tmp_path), ["load_no"])
+    files = list(tmp_path.glob("rows/*/*/*.parquet"))
+    assert files
+    for file in files:
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        encoded = {group.column(i).path_in_schema: "DICTIONARY" in "".join(group.column(i).encodings)
+                   for i in range(group.num_columns)}
+        assert encoded == {"created_date": False, "gas": True}
+
+
 def test_broadcast_only_below_the_row_limit(spark):
     small = spark.range(3)
     assert bounded_broadcast(small, max_rows=2) is small
