@@ -5,8 +5,13 @@ from __future__ import annotations
 from decimal import Decimal as Dec
 
 import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from huella import jobs
+from huella.plans import facts
+from huella.plans.context import Build
+from huella.schemas import INPUT_SCHEMAS
+from huella.sources.inputs import Inputs
 from made_tables import write_inputs
 
 DISTRICT = "PER.1.1.1_1"
@@ -86,3 +91,27 @@ def test_reports(spark, made):
     usage = {r["unidad_codigo"]: r["unidad_nombre"] for r in
              jobs.activity_unit_usage(spark, made).collect()}
     assert usage == {"MWh": "MWh name", "t": "t name", "speck": "speck name"}
+
+
+def test_both_facts_from_one_pass_over_the_rows(spark, made, odd):
+    # Rows that only one fact accepts, and one grain of emissions with two units of activity.
+    mixed = [*ROWS, LOADED | {"emissions_quantity": None}, LOADED | {"activity_units": "t", "load_no": 3},
+             LOADED | {"start_time": "2020-05-01 00:00:00", "activity_units": None}]
+    build = Build(Inputs(spark, made).replacing(ct=_positioned(spark, mixed)))
+    for build in (build, Build(Inputs(spark, odd))):
+        groups = build.stored(facts.climate_trace_groups(build), by_source=False)
+        emissions, activity = facts.settle_both(build, groups)
+        assert rows_as_text(emissions) == rows_as_text(facts.settle(facts.observations(build)))
+        assert rows_as_text(activity) == rows_as_text(
+            facts.settle_activity(facts.activity_observations(build)))
+
+
+def _positioned(spark, made_rows):
+    schema = StructType([*INPUT_SCHEMAS["ct_source_emissions"].fields,
+                         StructField("_file", StringType()), StructField("_row", LongType())])
+    return spark.createDataFrame([(*(r.get(c) for c in schema.names[:-2]), "f", i)
+                                  for i, r in enumerate(made_rows)], schema)
+
+
+def rows_as_text(df):
+    return sorted(str(tuple(r)) for r in df.collect())
