@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from collections import Counter
 from decimal import Decimal
@@ -52,6 +53,7 @@ def test_the_same_rows_in_other_files_add_nothing(spark, smallest, last, loaded,
         "fact_emisiones_sumada", "lecturas", "resumen_emisiones", "resumen_actividad", "cargas_aplicadas")}
     copy = str(tmp_path / "copy")
     shutil.copytree(smallest, copy, ignore=shutil.ignore_patterns("ct_source*"))
+    os.chmod(copy, 0o755)  # the copy of a read-only folder is read-only, too
     rows = spark.read.parquet(f"{smallest}/ct_source_emissions.parquet")
     delivered = rows.filter(F.col("load_no") == last)
     abroad = delivered.limit(1).withColumn("iso3_country", F.lit("CHL"))
